@@ -34,7 +34,12 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 )
 WS_TOKEN_RE = rf"[^{WHITESPACE_CLASS}]+"
-WHITESPACE_RUN_RE = rf"[{WHITESPACE_CLASS}]+"
+
+# The same characters as a literal string, for character mapping and trimming,
+# which are much cheaper than a regular expression with a large class.
+WHITESPACE_CODEPOINTS = [*range(0x09, 0x0E), *range(0x1C, 0x20), 0x20, 0x85, 0xA0, 0x1680,
+                         *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+WHITESPACE_CHARS = "".join(chr(c) for c in WHITESPACE_CODEPOINTS)
 
 # ASCII white space as Java's \s defines it: space, \t, \n, \x0B, \f, \r.
 ASCII_SPACE_CLASS = r"\x{09}-\x{0D}\x{20}"
@@ -74,14 +79,24 @@ def long_words(c: Column | str, min_len: int) -> Column:
     return F.filter(words(c), lambda w: F.length(w) >= min_len)
 
 
+def spaces_only(c: Column | str) -> Column:
+    """Every white-space character mapped to a plain space."""
+    return F.translate(_col(c), WHITESPACE_CHARS, " " * len(WHITESPACE_CHARS))
+
+
+def trim_ws(c: Column | str) -> Column:
+    """Remove white space (as defined above) from both ends."""
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
+
+
 def ws_tokens(c: Column | str) -> Column:
-    """Array of white-space separated tokens, case and punctuation kept."""
-    return F.regexp_extract_all(_col(c), F.lit(WS_TOKEN_RE), 0)
+    """Array of white-space separated tokens, case and punctuation kept; NULL for NULL."""
+    return F.array_remove(F.split(spaces_only(c), " "), "")
 
 
 def ws_token_count(c: Column | str) -> Column:
     """Number of white-space separated tokens; 0 for NULL text."""
-    return F.coalesce(F.regexp_count(_col(c), F.lit(WS_TOKEN_RE)), F.lit(0)).cast("long")
+    return F.when(_col(c).isNull(), F.lit(0)).otherwise(F.size(ws_tokens(c))).cast("long")
 
 
 def ascii_words(c: Column | str) -> Column:

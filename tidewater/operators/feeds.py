@@ -7,10 +7,12 @@ silently and a bad line never fails the job.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.text import WHITESPACE_CLASS
+from tidewater.functions.text import trim_ws
 
 _INT_RE = r"^[+-]?[0-9]+$"
 _DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -18,19 +20,46 @@ _DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 def _fields(value: Column, sep: str = ",") -> Column:
     """Fields split on ``sep``, each with surrounding white space removed."""
-    edges = rf"^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+$"
-    return F.transform(F.split(value, sep), lambda f: F.regexp_replace(f, edges, ""))
+    return F.transform(F.split(value, re.escape(sep)), trim_ws)
+
+
+def once(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add column ``name`` computed once per row.
+
+    The optimizer inlines a projected expression into every later reference
+    (several filter and projection terms here), which would repeat the split
+    each time; a one-element generator is evaluated exactly once.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
+def split_checked(typed: DataFrame, valid_cols: list, bad_cols: list) -> tuple[DataFrame, DataFrame]:
+    """(rows without a ``reason``, rows with one), each with its own columns."""
+    valid = typed.filter(F.col("reason").isNull()).select(*valid_cols)
+    bad = typed.filter(F.col("reason").isNotNull()).select(*bad_cols)
+    return valid, bad
+
+
+WEATHER_COLUMNS = ["line_no", "station", "obs_date", "entry_type", "value"]
+PURCHASE_COLUMNS = ["line_no", "customer_id", "item_id", "price"]
+QUARANTINE_COLUMNS = ["line_no", "value", "reason"]
 
 
 def parse_weather(lines: DataFrame, key: str = "line_no", value: str = "value") -> tuple[DataFrame, DataFrame]:
-    """Split ``STATION,YYYYMMDD,TYPE,VALUE,...`` lines into (valid, quarantine).
+    """Split ``STATION,YYYYMMDD,TYPE,VALUE,...`` lines into (valid, quarantine)."""
+    return split_checked(check_weather(lines, key, value),
+                         [key, "station", "obs_date", "entry_type", F.col("value_tenths").alias("value")],
+                         [key, value, "reason"])
+
+
+def check_weather(lines: DataFrame, key: str = "line_no", value: str = "value") -> DataFrame:
+    """Weather lines with their typed fields and a ``reason`` (NULL when the line is valid).
 
     Valid lines have at least 4 comma-separated fields (trimmed), a real
     calendar date in field 1, a non-empty type in field 2 and an integer (tenths)
     in field 3.
     """
-    f = _fields(F.col(value))
-    staged = lines.select(key, value, f.alias("_f"))
+    staged = once(lines.select(key, value), "_f", _fields(F.col(value)))
     n = F.size("_f")
     date_text = F.get("_f", 1)
     obs_date = F.when(date_text.rlike(r"^[0-9]{8}$"), F.try_to_date(date_text, "yyyyMMdd"))
@@ -40,23 +69,24 @@ def parse_weather(lines: DataFrame, key: str = "line_no", value: str = "value")
                .when(obs_date.isNull(), F.lit("bad date"))
                .when(F.get("_f", 2) == "", F.lit("empty type"))
                .when(reading.isNull(), F.lit("bad value")))
-    typed = staged.select(key, value, reason.alias("reason"),
-                          F.get("_f", 0).alias("station"), obs_date.alias("obs_date"),
-                          F.get("_f", 2).alias("entry_type"), reading.alias("value_tenths"))
-    valid = typed.filter(F.col("reason").isNull()).select(
-        key, "station", "obs_date", "entry_type", F.col("value_tenths").alias("value"))
-    bad = typed.filter(F.col("reason").isNotNull()).select(key, value, "reason")
-    return valid, bad
+    return staged.select(key, value, reason.alias("reason"),
+                         F.get("_f", 0).alias("station"), obs_date.alias("obs_date"),
+                         F.get("_f", 2).alias("entry_type"), reading.alias("value_tenths"))
 
 
 def parse_purchases(lines: DataFrame, key: str = "line_no", value: str = "value") -> tuple[DataFrame, DataFrame]:
-    """Split ``customer_id,item_id,price`` lines into (valid, quarantine).
+    """Split ``customer_id,item_id,price`` lines into (valid, quarantine)."""
+    return split_checked(check_purchases(lines, key, value), [key, "customer_id", "item_id", "price"],
+                         [key, value, "reason"])
+
+
+def check_purchases(lines: DataFrame, key: str = "line_no", value: str = "value") -> DataFrame:
+    """Purchase lines with their typed fields and a ``reason`` (NULL when the line is valid).
 
     Valid lines have exactly 3 fields (trimmed): two integers and a signed
     decimal; the price is rounded half up to 2 places as ``decimal(18,2)``.
     """
-    f = _fields(F.col(value))
-    staged = lines.select(key, value, f.alias("_f"))
+    staged = once(lines.select(key, value), "_f", _fields(F.col(value)))
     cust = F.when(F.get("_f", 0).rlike(_INT_RE), F.get("_f", 0).try_cast("long"))
     item = F.when(F.get("_f", 1).rlike(_INT_RE), F.get("_f", 1).try_cast("long"))
     raw_price = F.when(F.get("_f", 2).rlike(_DECIMAL_RE), F.get("_f", 2).try_cast("decimal(38,18)"))
@@ -66,11 +96,8 @@ def parse_purchases(lines: DataFrame, key: str = "line_no", value: str = "value"
                .when(cust.isNull(), F.lit("bad customer id"))
                .when(item.isNull(), F.lit("bad item id"))
                .when(price.isNull(), F.lit("bad price")))
-    typed = staged.select(key, value, reason.alias("reason"), cust.alias("customer_id"),
-                          item.alias("item_id"), price.alias("price"))
-    valid = typed.filter(F.col("reason").isNull()).select(key, "customer_id", "item_id", "price")
-    bad = typed.filter(F.col("reason").isNotNull()).select(key, value, "reason")
-    return valid, bad
+    return staged.select(key, value, reason.alias("reason"), cust.alias("customer_id"),
+                         item.alias("item_id"), price.alias("price"))
 
 
 def max_reading(readings: DataFrame, key: str = "station", kind: str = "TMAX",

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.text import WS_TOKEN_RE
+from tidewater.functions.text import ws_tokens
 
 LONG_MAX = 9223372036854775807
 
@@ -278,8 +278,10 @@ def node_degrees(lines: DataFrame, value: str = "value") -> DataFrame:
     Lines split on any run of white space; blank lines are skipped and a lone id
     has degree 0.  Ids seen only as neighbours get no row.
     """
-    pieces = F.regexp_extract_all(F.col(value), F.lit(WS_TOKEN_RE), 0)
-    return (lines.select(pieces.alias("_p"))
+    # A one-element generator computes the split once; a plain alias would be
+    # inlined into each of the three references below.
+    pieces = ws_tokens(value)
+    return (lines.select(F.explode(F.array(pieces)).alias("_p"))
                  .filter(F.size("_p") > 0)
                  .select(F.get("_p", 0).cast("long").alias("node_id"), (F.size("_p") - 1).alias("_d"))
                  .groupBy("node_id").agg(F.sum("_d").cast("long").alias("degree")))

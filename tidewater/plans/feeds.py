@@ -6,9 +6,8 @@ did not parse (with the reason) below the shared checkpoint folder.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.functions.text import WHITESPACE_CLASS
 from tidewater.operators import feeds
@@ -16,18 +15,33 @@ from tidewater.session import work_path
 from tidewater.sources import load_table
 
 
-def _write_parsed(spark: SparkSession, name: str, valid: DataFrame, bad: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _write_checked(spark: SparkSession, name: str, checked: DataFrame,
+                   valid_cols: list) -> tuple[DataFrame, DataFrame]:
+    """Write checked lines once, partitioned into ``status=parsed`` and
+    ``status=quarantine``; return both parts read back with their own columns."""
     out = work_path(spark, name)
-    valid.write.parquet(os.path.join(out, "parsed"))
-    bad.write.parquet(os.path.join(out, "quarantine"))
-    return spark.read.parquet(os.path.join(out, "parsed")), spark.read.parquet(os.path.join(out, "quarantine"))
+    status = F.when(F.col("reason").isNull(), F.lit("parsed")).otherwise(F.lit("quarantine"))
+    checked.withColumn("status", status).write.partitionBy("status").parquet(out)
+    stored = spark.read.parquet(out)
+    parsed = stored.filter(F.col("status") == "parsed").select(*valid_cols)
+    quarantine = stored.filter(F.col("status") == "quarantine").select(*feeds.QUARANTINE_COLUMNS)
+    return parsed, quarantine
+
+
+def _weather(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    checked = feeds.check_weather(load_table(spark, base, "weather_lines"))
+    valid_cols = ["line_no", "station", "obs_date", "entry_type", F.col("value_tenths").alias("value")]
+    return _write_checked(spark, "weather", checked, valid_cols)
+
+
+def _purchases(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    checked = feeds.check_purchases(load_table(spark, base, "purchase_lines"))
+    return _write_checked(spark, "purchases", checked, feeds.PURCHASE_COLUMNS)
 
 
 def parse_weather_lines(spark: SparkSession, base: str) -> DataFrame:
     """Typed station readings from CSV lines; malformed lines go to quarantine."""
-    valid, bad = feeds.parse_weather(load_table(spark, base, "weather_lines"))
-    parsed, _ = _write_parsed(spark, "weather", valid, bad)
-    return parsed
+    return _weather(spark, base)[0]
 
 
 _TRIM = f"lambda x: regexp_replace(x, '^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+$', '', 'g')"
@@ -53,10 +67,7 @@ def max_temperature_by_station(spark: SparkSession, base: str) -> DataFrame:
 
     Unparseable lines are written to a quarantine table.
     """
-    valid, bad = feeds.parse_weather(load_table(spark, base, "weather_lines"))
-    parsed, _ = _write_parsed(spark, "weather", valid, bad)
-    result = feeds.max_reading(parsed, "station", "TMAX", 0.1)
-    return result
+    return feeds.max_reading(_weather(spark, base)[0], "station", "TMAX", 0.1)
 
 
 MAX_TEMPERATURE_BY_STATION_SQL = f"""
@@ -67,9 +78,7 @@ SELECT station, max(value)::DOUBLE * 0.1 AS max_temp FROM valid WHERE contains(e
 
 def parse_purchase_lines(spark: SparkSession, base: str) -> DataFrame:
     """Typed order lines (price rounded half up to cents); bad lines go to quarantine."""
-    valid, bad = feeds.parse_purchases(load_table(spark, base, "purchase_lines"))
-    parsed, _ = _write_parsed(spark, "purchases", valid, bad)
-    return parsed
+    return _purchases(spark, base)[0]
 
 
 _PURCHASE_FIELDS = f"""
@@ -87,9 +96,7 @@ PARSE_PURCHASE_LINES_SQL = f"WITH {_PURCHASE_FIELDS} SELECT * FROM valid"
 
 def total_spent_by_customer(spark: SparkSession, base: str) -> DataFrame:
     """Exact spending per customer, highest first; unparseable lines are quarantined."""
-    valid, bad = feeds.parse_purchases(load_table(spark, base, "purchase_lines"))
-    parsed, _ = _write_parsed(spark, "purchases", valid, bad)
-    return feeds.total_by_key(parsed, "customer_id", "price", "total_spent")
+    return feeds.total_by_key(_purchases(spark, base)[0], "customer_id", "price", "total_spent")
 
 
 TOTAL_SPENT_BY_CUSTOMER_SQL = f"""

@@ -218,3 +218,15 @@ def merge_viewed_edges(spark: SparkSession, base: str,
     new_graph, report = gr.merge_edge_counter(_graph(spark, base), pairs or [(HOT_PERSON, "Salt Over Lindow")])
     _write_graph(spark, "merge_viewed_edges", new_graph, nodes=False)
     return report
+
+
+MERGE_VIEWED_EDGES_SQL = f"""
+WITH p AS (SELECT s.node_id AS src, m.node_id AS dst, 1 AS n FROM graph_nodes s, graph_nodes m
+           WHERE list_contains(s.labels, 'Person') AND s.name = '{HOT_PERSON}'
+             AND list_contains(m.labels, 'Movie') AND m.title = 'Salt Over Lindow'),
+e AS (SELECT src, dst, view_count FROM graph_edges WHERE type = 'VIEWED')
+SELECT e.src, e.dst, (e.view_count + p.n)::BIGINT AS view_count, false AS created FROM e JOIN p USING (src, dst)
+UNION ALL
+SELECT p.src, p.dst, p.n::BIGINT AS view_count, true AS created FROM p
+WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.src = p.src AND e.dst = p.dst)
+"""
