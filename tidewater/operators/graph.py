@@ -111,18 +111,21 @@ def create_linked(g: Graph, src_label: str, src_where: Column, label: str, props
                   edge_type: str, edge_props: dict | None = None) -> tuple[Graph, DataFrame]:
     """For every matched source node, create a new node and an edge to it.
 
-    New ids come after the largest existing id, offset by the source's id, so
-    they are unique, collide with nothing and need no global numbering.  Not
-    idempotent: every run creates further copies.  Returns the new graph and
-    ``(person_id, movie_id, <props>)`` for the created pairs.
+    Node and edge ids share one id space: new ids come after the largest
+    existing node or edge id, offset by the source's id (odd for the node, even
+    for the edge), so they are unique, collide with nothing and need no global
+    numbering.  Not idempotent: every run creates further copies.  Returns the
+    new graph and ``(person_id, movie_id, <props>)`` for the created pairs.
     """
     sources = with_label(g.nodes, src_label).filter(src_where).select(F.col("node_id").alias("person_id"))
-    bounds = _id_bounds(g.nodes, "node_id", "n").crossJoin(_id_bounds(g.edges, "edge_id", "e"))
+    bounds = (_id_bounds(g.nodes, "node_id", "n").crossJoin(_id_bounds(g.edges, "edge_id", "e"))
+              .select("n_min", F.greatest("n_max", "e_max").alias("top")))
     offset = F.col("person_id") - F.col("n_min") + 1
+    # ``bounds`` is a single aggregate row.
     created = (sources.crossJoin(F.broadcast(bounds))
                       .select("person_id",
-                              (F.col("n_max") + offset).alias("movie_id"),
-                              (F.col("e_max") + offset).alias("edge_id"),
+                              (F.col("top") + 2 * offset - 1).alias("movie_id"),
+                              (F.col("top") + 2 * offset).alias("edge_id"),
                               *[F.lit(v).alias(k) for k, v in props.items()]))
     node_cols = {c: F.lit(None).cast(t) for c, t in g.nodes.dtypes}
     node_cols.update({"node_id": F.col("movie_id"), "labels": F.array(F.lit(label))})

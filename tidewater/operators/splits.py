@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import checkpoint_root
+
 EXPAND_CHUNK = 4096
 
 
@@ -56,8 +58,10 @@ def holdout_per_key(df: DataFrame, key: str, order: list[str], start: int, stop:
         test = test.orderBy(*ordering).limit(max_test)
     test_counts = test.groupBy(*cols).agg(F.count(F.lit(1)).alias("_t"))
     all_counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_a"))
-    both = all_counts.join(test_counts, cols, "left").select(
-        *cols, F.coalesce("_t", F.lit(0)).alias("_t"), "_a")
+    a, t = all_counts.alias("a"), test_counts.alias("t")
+    same = [F.col(f"a.{c}").eqNullSafe(F.col(f"t.{c}")) for c in cols]
+    both = a.join(t, same, "left").select(
+        *[F.col(f"a.{c}").alias(c) for c in cols], F.coalesce(F.col("t._t"), F.lit(0)).alias("_t"), "a._a")
     tagged = both.select(*cols, F.explode(F.array(
         F.struct(F.lit("test").alias("s"), F.col("_t").alias("c")),
         F.struct(F.lit("base").alias("s"), (F.col("_a") - F.col("_t")).alias("c")),
@@ -66,27 +70,34 @@ def holdout_per_key(df: DataFrame, key: str, order: list[str], start: int, stop:
 
 
 def positions(df: DataFrame, order: list[str], partitions: int | None = None) -> DataFrame:
-    """Distinct rows of ``df`` with their multiplicity ``_c`` and 0-based start ``_pos``.
+    """Distinct rows of ``df`` with multiplicity ``_c``, 0-based start ``_pos`` and total ``_n``.
 
     ``_pos`` is the number of rows that sort before the row in ``order`` (all
-    columns of ``df``).  Computed without a global single-task window: rows are
-    range-partitioned on the order, each range numbers its own rows, and the
-    range totals become offsets (one small row per range) that are broadcast.
+    columns of ``df``).  Computed without a single-task window over rows:
+    distinct rows are range-partitioned on the order and checkpointed (so the
+    aggregate and the range shuffle run once), each range numbers its own rows,
+    and the range totals become offsets (one small row per range) that are
+    broadcast.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
+    ordering = [F.col(c).asc() for c in order]
     distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
-    ranged = (distinct.repartitionByRange(n_parts, *[F.col(c).asc() for c in order])
-                      .withColumn("_part", F.spark_partition_id()))
-    in_part = Window.partitionBy("_part").orderBy(*[F.col(c).asc() for c in order]).rowsBetween(
-        Window.unboundedPreceding, -1)
+    ranged = (distinct.repartitionByRange(n_parts, *ordering)
+                      .withColumn("_part", F.spark_partition_id())
+                      .checkpoint())
+    in_part = Window.partitionBy("_part").orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.coalesce(F.sum("_c").over(in_part), F.lit(0)))
     totals = ranged.groupBy("_part").agg(F.sum("_c").alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    everything = Window.partitionBy()
+    # One row per range partition: small and bounded by the partition count.
+    offsets = totals.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
+                            F.sum("_size").over(everything).alias("_n"))
     return (local.join(F.broadcast(offsets), "_part")
-                 .select(*cols, "_c", (F.col("_offset") + F.col("_local")).alias("_pos")))
+                 .select(*cols, "_c", (F.col("_offset") + F.col("_local")).alias("_pos"), "_n"))
 
 
 def kfold(df: DataFrame, order: list[str], k: int = 5, label: str = "fold") -> DataFrame:
@@ -96,14 +107,12 @@ def kfold(df: DataFrame, order: list[str], k: int = 5, label: str = "fold") -> D
     so fold sizes differ by at most one.  Copies of one row may straddle a fold
     boundary; each fold gets its share of the copies.
     """
-    placed = positions(df, order)
-    n_rows = df.agg(F.count(F.lit(1)).alias("_n"))
     cols = df.columns
-    with_n = placed.crossJoin(F.broadcast(n_rows))
+    placed = positions(df, order)
     # Fold f holds 0-based positions [ceil((f-1) n / k), ceil(f n / k)).
     first = F.floor(F.col("_pos") * k / F.col("_n")) + 1
     last = F.floor((F.col("_pos") + F.col("_c") - 1) * k / F.col("_n")) + 1
-    spans = with_n.select(*cols, "_pos", "_c", "_n", F.explode(F.sequence(first, last)).alias(label))
+    spans = placed.select(*cols, "_pos", "_c", "_n", F.explode(F.sequence(first, last)).alias(label))
 
     def fold_start(f: Column) -> Column:
         return F.ceil((f - 1) * F.col("_n") / k)
