@@ -74,9 +74,28 @@ def word_char_count(c: Column | str) -> Column:
     ).cast("long")
 
 
+def long_word_re(min_len: int) -> str:
+    """Pattern of words with at least ``min_len`` characters.
+
+    Matching is leftmost and greedy, so a match always spans a whole run of word
+    characters, and runs shorter than ``min_len`` never match.
+    """
+    return rf"[{WORD_CLASS}]{{{int(min_len)},}}"
+
+
 def long_words(c: Column | str, min_len: int) -> Column:
     """Words of at least ``min_len`` code points."""
-    return F.filter(words(c), lambda w: F.length(w) >= min_len)
+    return F.regexp_extract_all(F.lower(_col(c)), F.lit(long_word_re(min_len)), 0)
+
+
+def long_word_count(c: Column | str, min_len: int) -> Column:
+    """Number of words of at least ``min_len`` code points; 0 for NULL text."""
+    return F.coalesce(F.regexp_count(F.lower(_col(c)), F.lit(long_word_re(min_len))), F.lit(0)).cast("long")
+
+
+def long_word_chars(c: Column | str, min_len: int) -> Column:
+    """Total length of the words of at least ``min_len`` code points; 0 for NULL text."""
+    return F.coalesce(F.length(F.array_join(long_words(c, min_len), "")), F.lit(0)).cast("long")
 
 
 def spaces_only(c: Column | str) -> Column:
@@ -101,7 +120,7 @@ def ws_token_count(c: Column | str) -> Column:
 
 def ascii_words(c: Column | str) -> Column:
     """Lowercase, keep only ASCII letters and white space, split, drop empties."""
-    kept = F.regexp_replace(F.lower(_col(c)), rf"[^a-z{ASCII_SPACE_CLASS}]", "")
+    kept = F.regexp_replace(F.lower(_col(c)), rf"[^a-z{ASCII_SPACE_CLASS}]+", "")
     return F.array_remove(F.split(kept, rf"[{ASCII_SPACE_CLASS}]+"), "")
 
 

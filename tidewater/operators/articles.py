@@ -152,15 +152,16 @@ def top_mentions(df: DataFrame, pattern: str = "covid-?19", k: int = 3,
     return top_k(counted, k, [F.col("mentions").desc(), F.col(order).asc()])
 
 
+def word_stats(col: str = "text") -> dict[str, Column]:
+    """Expressions for the word count and the mean word length (NULL without words)."""
+    n = text.word_count(col)
+    return {"n_words": n,
+            "mean_word_length": F.when(n > 0, text.word_char_count(col).cast("double") / n)}
+
+
 def document_stats(df: DataFrame, col: str = "text", order: str = "article_id") -> DataFrame:
     """Word count and mean word length (NULL without words) per row."""
-    n = text.word_count(col)
-    chars = text.word_char_count(col)
-    return df.select(
-        order,
-        n.alias("n_words"),
-        F.when(n > 0, chars.cast("double") / n).alias("mean_word_length"),
-    )
+    return df.select(order, *[e.alias(name) for name, e in word_stats(col).items()])
 
 
 def length_extremes(df: DataFrame, col: str = "text", order: str = "article_id") -> DataFrame:
@@ -185,10 +186,8 @@ def mean_word_length(df: DataFrame, col: str = "text", min_len: int = 6) -> Data
 
     The result is rounded to an integer with halves to even.
     """
-    long = text.long_words(col, min_len)
-    n = F.size(long)
-    total = F.aggregate(long, F.lit(0).cast("long"), lambda acc, w: acc + F.length(w))
-    per_row = F.when(n > 0, total.cast("double") / n).otherwise(F.lit(0.0))
+    n = text.long_word_count(col, min_len)
+    per_row = F.when(n > 0, text.long_word_chars(col, min_len).cast("double") / n).otherwise(F.lit(0.0))
     return df.agg(F.bround(F.avg(per_row), 0).cast("long").alias("mean_length"))
 
 
@@ -202,16 +201,24 @@ def length_vs_comments(df: DataFrame, col: str = "text", order: str = "article_i
     return df.select(order, text.ws_token_count(col).alias("n_tokens"), "comments_num")
 
 
-def term_trend(df: DataFrame, terms: list[str], col: str = "text", ts: str = "published") -> DataFrame:
+def term_columns(terms: list[str], col: str = "text") -> dict[str, Column]:
+    """Per-row whole-word mention counts of each term, as columns ``_t0``, ``_t1``, ..."""
+    return {f"_t{i}": text.term_count(col, t) for i, t in enumerate(terms)}
+
+
+def term_trend(df: DataFrame, terms: list[str], col: str | None = "text", ts: str = "published") -> DataFrame:
     """Whole-word mentions of each term per UTC year; 0 for a year without any.
 
     One aggregate computes every term's yearly sum, then the columns are
     turned into rows, so each text is scanned once per term and shuffled once.
+    With ``col=None`` the per-row counts must already be in ``_t0``, ``_t1``, ...
+    (see ``term_columns``), which lets a caller count before a shuffle.
     """
-    sums = [F.sum(text.term_count(col, t)).alias(f"_t{i}") for i, t in enumerate(terms)]
-    yearly = (df.filter(F.col(ts).isNotNull())
-                .groupBy(F.year(ts).alias("year"))
-                .agg(*sums))
+    counts = df if col is None else df.select(ts, *[e.alias(n) for n, e in term_columns(terms, col).items()])
+    sums = [F.sum(f"_t{i}").alias(f"_t{i}") for i in range(len(terms))]
+    yearly = (counts.filter(F.col(ts).isNotNull())
+                    .groupBy(F.year(ts).alias("year"))
+                    .agg(*sums))
     pairs = F.array(*[F.struct(F.lit(t).alias("term"), F.col(f"_t{i}").alias("n"))
                       for i, t in enumerate(terms)])
     return (yearly.select("year", F.explode(pairs).alias("p"))

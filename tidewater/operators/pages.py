@@ -90,9 +90,9 @@ def link_frontier(links: DataFrame, pages: DataFrame) -> DataFrame:
     ``links`` must hold distinct (page_id, href) pairs, as ``page_links`` gives.
     """
     stored = pages.select(F.col("url").alias("href"))
-    return (links.filter(is_crawlable("href"))
-                 .join(stored, "href", "left_anti")
-                 .groupBy("href").agg(F.count(F.lit(1)).alias("n_pages")))
+    # Count first: a link found on very many pages becomes one row before the join.
+    counted = links.filter(is_crawlable("href")).groupBy("href").agg(F.count(F.lit(1)).alias("n_pages"))
+    return counted.join(stored, "href", "left_anti")
 
 
 def latest_per_key(df: DataFrame, key: str, ts: str = "fetched_at", tiebreak: str = "page_id") -> DataFrame:

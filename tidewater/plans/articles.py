@@ -43,6 +43,17 @@ def _dedup_parsed(spark: SparkSession, base: str) -> DataFrame:
     return art.normalize_articles(_dedup(spark, base))
 
 
+def _dedup_narrow(spark: SparkSession, base: str, *cols: str, **derived) -> DataFrame:
+    """Deduplicated articles with only ``cols`` and values ``derived`` from each row.
+
+    Text-derived values are computed before the dedup shuffle, so the shuffle
+    carries a few numbers per article instead of its text.
+    """
+    rows = _articles(spark, base)
+    narrow = rows.select("article_id", "title", *cols, *[e.alias(n) for n, e in derived.items()])
+    return art.dedup_first(narrow, "title", "article_id")
+
+
 # -- whole collection -----------------------------------------------------------
 
 def normalize_articles(spark: SparkSession, base: str) -> DataFrame:
@@ -358,7 +369,8 @@ GROUP BY word ORDER BY n DESC, word LIMIT 5
 
 def total_words(spark: SparkSession, base: str) -> DataFrame:
     """All words in the texts of deduplicated articles."""
-    return corpus.total_words(_dedup(spark, base), "text")
+    counted = _dedup_narrow(spark, base, n_words=text.word_count("text"))
+    return counted.agg(F.coalesce(F.sum("n_words"), F.lit(0)).cast("long").alias("total_words"))
 
 
 TOTAL_WORDS_SQL = f"""
@@ -369,7 +381,8 @@ SELECT coalesce(sum({q.n_words('text')}), 0)::BIGINT AS total_words FROM dedup
 
 def length_vs_comments(spark: SparkSession, base: str) -> DataFrame:
     """White-space token count and comment count per deduplicated article."""
-    return art.length_vs_comments(_dedup(spark, base))
+    counted = _dedup_narrow(spark, base, "comments_num", n_tokens=text.ws_token_count("text"))
+    return counted.select("article_id", "n_tokens", "comments_num")
 
 
 LENGTH_VS_COMMENTS_SQL = f"""
@@ -380,13 +393,13 @@ SELECT article_id, coalesce(len({q.ws_tokens('text')}), 0)::BIGINT AS n_tokens,
 
 def word_count_histogram(spark: SparkSession, base: str) -> DataFrame:
     """Deduplicated articles binned by word count into max(1, rows // 100) bins."""
-    stats = art.document_stats(_dedup(spark, base))
+    stats = _dedup_narrow(spark, base, n_words=text.word_count("text"))
     return equal_width_histogram(stats, "n_words")
 
 
 def word_length_histogram(spark: SparkSession, base: str) -> DataFrame:
     """Deduplicated articles binned by mean word length into 100 bins."""
-    stats = art.document_stats(_dedup(spark, base))
+    stats = _dedup_narrow(spark, base, mean_word_length=art.word_stats("text")["mean_word_length"])
     return equal_width_histogram(stats, "mean_word_length", bins=100)
 
 
@@ -416,7 +429,9 @@ WORD_LENGTH_HISTOGRAM_SQL = _histogram_sql(
 
 def term_trend(spark: SparkSession, base: str, terms: list[str] | None = None, col: str = "text") -> DataFrame:
     """Yearly whole-word mentions of each term in deduplicated articles (0 when none)."""
-    return art.term_trend(_dedup_parsed(spark, base), terms or TREND_TERMS, col)
+    terms = terms or TREND_TERMS
+    counted = _dedup_narrow(spark, base, "date", **art.term_columns(terms, col))
+    return art.term_trend(art.normalize_articles(counted), terms, col=None)
 
 
 TERM_TREND_SQL = f"""
@@ -432,22 +447,30 @@ def article_report(spark: SparkSession, base: str) -> DataFrame:
     """The main one-row summary: sizes, duplicates, oldest date, top article, images,
     categories and words.
 
-    Four small aggregates (each a single row) are combined with cross joins
-    of one-row frames.
+    Word counts are taken before the dedup shuffle, and every statistic of the
+    deduplicated rows comes from a single aggregate; the row count is a second
+    one-row aggregate joined to it.
     """
     rows = _articles(spark, base)
-    dedup = art.normalize_articles(art.dedup_first(rows, "title", "article_id"))
-    sizes = rows.agg(F.count(F.lit(1)).alias("n_articles"), F.count_distinct("title").alias("n_unique"))
-    main = dedup.agg(
+    narrow = _dedup_narrow(spark, base, "date", "comments_num", "img_count", "categories",
+                           n_words=text.word_count("text"))
+    dedup = art.normalize_articles(narrow)
+    # One row per category (or one row for an empty list): min, max and max_by
+    # are unaffected by the repetition, and sums count only the first row.
+    spread = dedup.select("*", F.posexplode_outer("categories").alias("_pos", "_category"))
+    first = F.coalesce(F.col("_pos"), F.lit(0)) == 0
+    main = spread.agg(
+        F.count_if(first).alias("n_unique"),
         F.min("published").alias("oldest"),
         F.max_by(F.struct("title", "comments_num"),
                  F.when(F.col("comments_num").isNotNull(),
                         F.struct(F.col("comments_num"), -F.col("article_id")))).alias("_top"),
         F.max("img_count").alias("max_images"),
-        F.coalesce(F.sum(text.word_count("text")), F.lit(0)).cast("long").alias("total_words"),
+        F.count_distinct("_category").alias("n_categories"),
+        F.coalesce(F.sum(F.when(first, F.col("n_words"))), F.lit(0)).cast("long").alias("total_words"),
     )
-    cats = art.distinct_categories(dedup)
-    return (sizes.crossJoin(main).crossJoin(cats)
+    sizes = rows.agg(F.count(F.lit(1)).alias("n_articles"))
+    return (sizes.crossJoin(main)
                  .select(F.col("n_articles").cast("long"),
                          (F.col("n_articles") - F.col("n_unique")).cast("long").alias("n_duplicates"),
                          F.col("n_unique").cast("long"), "oldest",

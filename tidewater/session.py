@@ -21,6 +21,13 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Stored pages are up to tens of kilobytes each; smaller Arrow batches keep
+    # the HTML pass's Python memory bounded.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    # Streaming state lives in RocksDB, which spills to local disk instead of
+    # holding every key of a long-running aggregation on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
