@@ -8,8 +8,6 @@ them into the scan and ships fewer pages to Python.
 
 from __future__ import annotations
 
-import os
-import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -18,39 +16,51 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.operators.html_fields import extract_fields
+from tidewater.sources.commits import CommitLog
 
 PLACEHOLDER_TITLES = ["Example Domain"]
 
-FIELDS_SCHEMA = T.StructType([
-    T.StructField("page_id", T.LongType()),
-    T.StructField("title", T.StringType()),
-    T.StructField("text", T.StringType()),
-    T.StructField("img_count", T.IntegerType()),
-    T.StructField("categories", T.ArrayType(T.StringType())),
-    T.StructField("date", T.StringType()),
-    T.StructField("comments_num", T.IntegerType()),
-    T.StructField("links", T.ArrayType(T.StringType())),
-])
+FIELD_TYPES = [
+    ("title", T.StringType()),
+    ("text", T.StringType()),
+    ("img_count", T.IntegerType()),
+    ("categories", T.ArrayType(T.StringType())),
+    ("date", T.StringType()),
+    ("comments_num", T.IntegerType()),
+    ("links", T.ArrayType(T.StringType())),
+]
 
 ARTICLE_COLUMNS = ["page_id", "title", "text", "img_count", "categories", "date",
                    "comments_num", "link"]
 
 
-def _extract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    names = [f.name for f in FIELDS_SCHEMA.fields if f.name != "page_id"]
-    for batch in batches:
-        rows = [extract_fields(h) for h in batch["html"]]
-        out = pd.DataFrame({name: [r[name] for r in rows] for name in names})
-        out.insert(0, "page_id", batch["page_id"].to_numpy())
-        out["img_count"] = out["img_count"].astype("int32")
-        out["comments_num"] = pd.array(out["comments_num"].tolist(), dtype="Int32")
-        yield out
+def _extractor(carry: list[str]):
+    names = [name for name, _ in FIELD_TYPES]
 
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [extract_fields(h) for h in batch["html"]]
+            out = batch[carry].reset_index(drop=True)
+            for name in names:
+                out[name] = [r[name] for r in rows]
+            out["img_count"] = out["img_count"].astype("int32")
+            out["comments_num"] = pd.array(out["comments_num"].tolist(), dtype="Int32")
+            yield out
+    return run
 
-def page_fields(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
-    """Parse every page's HTML into article fields and art-link hrefs (one Python pass)."""
-    src = pages.select(F.col(id_col).alias("page_id"), F.col(html_col).alias("html"))
-    return src.mapInPandas(_extract_batches, FIELDS_SCHEMA)
+
+def page_fields(pages: DataFrame, carry: list[str] | None = None, html_col: str = "html") -> DataFrame:
+    """Parse every page's HTML into article fields and art-link hrefs (one Python pass).
+
+    ``carry`` columns (default ``page_id``) pass through unchanged, so callers
+    need no join back to the page table; the parse runs where the pages are
+    read, and only the parsed fields, never the HTML, reach any shuffle.
+    """
+    carry = list(carry or ["page_id"])
+    src = pages.select(*carry, F.col(html_col).alias("html"))
+    schema = T.StructType([src.schema[c] for c in carry]
+                          + [T.StructField(name, dtype) for name, dtype in FIELD_TYPES])
+    return src.mapInPandas(_extractor(carry), schema)
 
 
 def is_crawlable(url: Column | str) -> Column:
@@ -69,19 +79,18 @@ def extract_articles(pages: DataFrame, keep: list[str] | None = None) -> DataFra
     """One article per valid page: url starts with 'http', has an h1, no placeholder title.
 
     ``keep`` lists extra page columns (e.g. ``fetched_at``) carried to the output.
+    The url test runs before the Python stage, so it is pushed into the scan.
     """
     keep = list(keep or [])
-    candidates = pages.filter(is_crawlable("url"))
-    fields = page_fields(candidates)
-    side = candidates.select("page_id", F.col("url").alias("link"), *keep)
-    joined = fields.filter(valid_title("title")).join(side, "page_id")
-    return joined.select(*ARTICLE_COLUMNS, *keep)
+    fields = page_fields(pages.filter(is_crawlable("url")), carry=["page_id", "url", *keep])
+    return (fields.filter(valid_title("title"))
+                  .withColumnRenamed("url", "link")
+                  .select(*ARTICLE_COLUMNS, *keep))
 
 
 def page_links(pages: DataFrame) -> DataFrame:
     """Distinct art-link hrefs per page, for every page (valid or not)."""
-    return (page_fields(pages.select("page_id", "html"))
-            .select("page_id", F.explode("links").alias("href")))
+    return page_fields(pages).select("page_id", F.explode("links").alias("href"))
 
 
 def link_frontier(links: DataFrame, pages: DataFrame) -> DataFrame:
@@ -116,23 +125,33 @@ def upsert_by_link(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return latest_per_key(stored.unionByName(batch.select(*cols)), "link")
 
 
-def link_graph(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Crawl inputs: the current page per url and the edges it may expand.
+def current_pages(pages: DataFrame) -> DataFrame:
+    """``(url, page_id)`` of the latest fetch of every url (ties to the larger page id)."""
+    return latest_per_key(pages.select("url", "page_id", "fetched_at"), "url").select("url", "page_id")
 
-    Returns ``(current, edges)``: ``current(url, page_id)`` holds the latest
-    fetch of each url; ``edges(url, target)`` holds, for current pages that are
-    valid articles, their crawlable art-link hrefs that are stored urls.
+
+def link_edges(pages: DataFrame, current: DataFrame) -> DataFrame:
+    """``(url, target)`` for current pages that are valid articles and their crawlable
+    art-link hrefs that are stored urls.
+
+    Every page is parsed where it is read (older fetches included), and only
+    the small parsed result is joined to the current page ids, so no HTML is
+    shuffled.
     """
-    current = latest_per_key(pages.select("url", "page_id", "fetched_at", "html"), "url")
-    fields = page_fields(current.select("page_id", "html"))
-    current_ids = current.select("url", "page_id")
-    valid = fields.filter(valid_title("title")).select("page_id", "links")
-    expandable = current_ids.filter(is_crawlable("url")).join(valid, "page_id")
-    edges = (expandable.select("url", F.explode("links").alias("target"))
-                       .filter(is_crawlable("target"))
-                       .join(current_ids.select(F.col("url").alias("target")), "target", "left_semi")
-                       .distinct())
-    return current_ids, edges
+    parsed = (page_fields(pages.select("page_id", "html"))
+              .filter(valid_title("title")).select("page_id", "links"))
+    expandable = current.filter(is_crawlable("url")).join(parsed, "page_id")
+    stored = current.select(F.col("url").alias("target"))
+    return (expandable.select("url", F.explode("links").alias("target"))
+                      .filter(is_crawlable("target"))
+                      .join(stored, "target", "left_semi")
+                      .distinct())
+
+
+def link_graph(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Crawl inputs ``(current, edges)``; see ``current_pages`` and ``link_edges``."""
+    current = current_pages(pages)
+    return current, link_edges(pages, current)
 
 
 def reachable_pages(current: DataFrame, edges: DataFrame, seeds: DataFrame, state_dir: str,
@@ -150,67 +169,41 @@ def reachable_pages(current: DataFrame, edges: DataFrame, seeds: DataFrame, stat
     """
     spark = current.sparkSession
     schema = "url string, page_id bigint, depth int"
-    fs = _Fs(spark, state_dir)
+    log = CommitLog(spark, state_dir)
     rounds: list[str] = []
 
-    def finished_round(d: int) -> str | None:
-        marker = os.path.join(state_dir, f"_round_{d}_done")
-        if not fs.exists(marker):
-            return None
-        return spark.read.text(marker).first()[0]
-
-    def write_round(d: int, found: DataFrame, room: int) -> str:
-        # Each attempt writes a folder of its own; the marker names the finished one.
-        path = os.path.join(state_dir, f"round_{d}-{uuid.uuid4().hex[:8]}")
+    def run_round(d: int, found: DataFrame, room: int) -> str:
+        done = log.committed(f"round_{d}")
+        if done is not None:
+            return done
+        path = log.new_folder(f"round_{d}")
         found.write.parquet(path)
         if spark.read.parquet(path).count() > room:
             # The budget ends inside this round: keep its first urls in url order.
             trimmed = path + "-within-budget"
             spark.read.parquet(path).orderBy("url").limit(room).write.parquet(trimmed)
             path = trimmed
-        spark.createDataFrame([(path,)], "value string").coalesce(1).write.text(
-            os.path.join(state_dir, f"_round_{d}_done"))
-        return path
+        return log.commit(f"round_{d}", path)
 
     def read_reached() -> DataFrame:
         return spark.read.schema(schema).parquet(*rounds)
 
-    path = finished_round(0)
-    if path is None:
-        level0 = (seeds.select("url").distinct()
-                       .join(current, "url")
-                       .select("url", "page_id", F.lit(0).alias("depth")))
-        path = write_round(0, level0, budget)
-    rounds.append(path)
+    level0 = (seeds.select("url").distinct()
+                   .join(current, "url")
+                   .select("url", "page_id", F.lit(0).alias("depth")))
+    rounds.append(run_round(0, level0, budget))
     depth = 0
-    total = new_count = spark.read.parquet(path).count()
+    total = new_count = spark.read.parquet(rounds[-1]).count()
     while depth < max_depth and new_count > 0 and total < budget:
         nxt = depth + 1
-        path = finished_round(nxt)
-        if path is None:
-            frontier = spark.read.parquet(rounds[-1]).select("url")
-            found = (frontier.join(edges, "url")
-                             .select(F.col("target").alias("url")).distinct()
-                             .join(read_reached().select("url"), "url", "left_anti")
-                             .join(current, "url")
-                             .select("url", "page_id", F.lit(nxt).alias("depth")))
-            path = write_round(nxt, found, budget - total)
-        rounds.append(path)
-        new_count = spark.read.parquet(path).count()
+        frontier = spark.read.parquet(rounds[-1]).select("url")
+        found = (frontier.join(edges, "url")
+                         .select(F.col("target").alias("url")).distinct()
+                         .join(read_reached().select("url"), "url", "left_anti")
+                         .join(current, "url")
+                         .select("url", "page_id", F.lit(nxt).alias("depth")))
+        rounds.append(run_round(nxt, found, budget - total))
+        new_count = spark.read.parquet(rounds[-1]).count()
         total += new_count
         depth = nxt
     return read_reached()
-
-
-class _Fs:
-    """Existence checks through Hadoop's FileSystem, so markers work on any shared store."""
-
-    def __init__(self, spark, base: str):
-        jvm = spark.sparkContext._jvm
-        self._jvm = jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._fs = jvm.org.apache.hadoop.fs.Path(base).getFileSystem(conf)
-
-    def exists(self, path: str) -> bool:
-        return bool(self._fs.exists(self._jvm.org.apache.hadoop.fs.Path(path)))
-

@@ -70,18 +70,17 @@ def reachable_pages(spark: SparkSession, base: str, seeds: list[str] | None = No
     stopped crawl resumes from its last complete round.
     """
     pages = _pages(spark, base)
-    current, edges = pg.link_graph(pages)
     if seeds is None:
         seed_df = pages.select("url").distinct().orderBy("url").limit(20)
     else:
         seed_df = spark.createDataFrame([(s,) for s in seeds], "url string")
     state = state_dir or work_path(spark, "crawl")
     log = CommitLog(spark, state)
-    # The link graph is parsed from HTML once and kept for all rounds.
-    graph_dir = log.write_once("link_graph", edges)
-    current_dir = log.write_once("current_pages", current)
-    return pg.reachable_pages(spark.read.parquet(current_dir), spark.read.parquet(graph_dir), seed_df,
-                              state, max_depth, budget)
+    # The current pages and the link graph (parsed from HTML once) are kept
+    # for all rounds.
+    current = spark.read.parquet(log.write_once("current_pages", pg.current_pages(pages)))
+    edges = spark.read.parquet(log.write_once("link_graph", pg.link_edges(pages, current)))
+    return pg.reachable_pages(current, edges, seed_df, state, max_depth, budget)
 
 
 def upsert_articles_by_link(spark: SparkSession, base: str, cutoff: str = UPSERT_CUTOFF) -> DataFrame:
