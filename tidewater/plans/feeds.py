@@ -62,12 +62,16 @@ valid AS (SELECT line_no, station, obs_date, entry_type, value FROM t
 PARSE_WEATHER_LINES_SQL = f"WITH {_WEATHER_FIELDS} SELECT * FROM valid"
 
 
-def max_temperature_by_station(spark: SparkSession, base: str) -> DataFrame:
-    """Each station's highest TMAX reading in degrees; prints it to 2 decimals.
+def max_temperature_by_station(spark: SparkSession, base: str, report: bool = True) -> DataFrame:
+    """Each station's highest TMAX reading in degrees; with ``report``, prints every
+    station with its maximum to 2 decimals.
 
     Unparseable lines are written to a quarantine table.
     """
-    return feeds.max_reading(_weather(spark, base)[0], "station", "TMAX", 0.1)
+    result = feeds.max_reading(_weather(spark, base)[0], "station", "TMAX", 0.1)
+    if report:
+        print_station_maxima(result)
+    return result
 
 
 MAX_TEMPERATURE_BY_STATION_SQL = f"""
@@ -116,9 +120,10 @@ SELECT age, avg(friends)::DOUBLE AS mean_friends FROM friends WHERE age IS NOT N
 """
 
 
-def print_station_maxima(df: DataFrame, n: int = 1000) -> None:
-    """Print ``station<TAB>temperatureC`` lines with 2 decimals."""
-    for row in feeds.format_readings(df.orderBy("station"), "station", "max_temp").take(n):
+def print_station_maxima(df: DataFrame) -> None:
+    """Print ``station<TAB>temperatureC`` lines with 2 decimals, streamed to the driver
+    one partition at a time."""
+    for row in feeds.format_readings(df.orderBy("station"), "station", "max_temp").toLocalIterator():
         print(row[0])
 
 

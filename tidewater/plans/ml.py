@@ -47,9 +47,10 @@ def _train_test(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     return labelled.filter("split = 'train'").drop("split"), labelled.filter("split = 'test'").drop("split")
 
 
-def house_price_tree(spark: SparkSession, base: str, show: bool = False) -> DataFrame:
+def house_price_tree(spark: SparkSession, base: str, show: bool = True) -> DataFrame:
     """Regression tree (depth 5, 32 bins, variance) trained on the training sales;
-    predictions for the test sales.  With ``show``, prints the test RMSE and ten pairs."""
+    predictions for the test sales.  With ``show``, prints the test RMSE and ten
+    prediction and label pairs."""
     train, test = _train_test(spark, base)
     model = ml.fit_tree(train)
     predictions = ml.predict(model, test, "sale_no")
