@@ -76,3 +76,10 @@ def test_parse_article_date(spark, text, expected):
         F.date_format(parse_article_date("d"), "yyyy-MM-dd HH:mm:ss").alias("r"))
     got = df.first()["r"]
     assert got == (expected.strftime("%Y-%m-%d %H:%M:%S") if expected else None)
+
+
+def test_first_rows_by_unique_order(spark):
+    from tidewater.operators.articles import first_rows
+    df = spark.createDataFrame([(i, f"t{i}") for i in [5, 3, 9, 1, 7]], "article_id long, title string")
+    assert sorted(r["article_id"] for r in first_rows(df, "article_id", 3).collect()) == [1, 3, 5]
+    assert first_rows(df, "article_id", 10).count() == 5

@@ -236,6 +236,18 @@ def preview_articles(df: DataFrame, n: int = 5, order: str = "article_id", width
     )
 
 
+def first_rows(df: DataFrame, order: str, n: int) -> DataFrame:
+    """The ``n`` rows with the smallest values of the unique column ``order``.
+
+    Only the order column goes through the single-task top-n; the rows
+    themselves are kept by a distributed filter on the cut-off value, so wide
+    rows (whole texts) never gather in one task.
+    """
+    cut = df.select(order).orderBy(F.col(order).asc()).limit(n).agg(F.max(order).alias("_cut"))
+    # ``cut`` is a single aggregate row.
+    return df.crossJoin(F.broadcast(cut)).filter(F.col(order) <= F.col("_cut")).drop("_cut")
+
+
 def corpus_records(df: DataFrame, order: str = "article_id") -> DataFrame:
     """Per row: the title in double quotes, a newline, the text, three newlines."""
     record = F.concat(F.lit('"'), F.coalesce("title", F.lit("")), F.lit('"\n'),

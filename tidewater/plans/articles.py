@@ -230,9 +230,7 @@ def export_corpus_text(spark: SparkSession, base: str, limit: int | None = None)
     The corpus is written below the shared checkpoint folder; the returned
     rows are read back from the written files' source records.
     """
-    df = _articles(spark, base)
-    if limit is not None:
-        df = df.orderBy("article_id").limit(limit)
+    df = art.first_rows(_articles(spark, base), "article_id", limit) if limit is not None else _articles(spark, base)
     records = art.corpus_records(df)
     export_corpus(records, work_path(spark, "corpus"))
     return records
