@@ -338,6 +338,23 @@ SELECT category, n, round(n * 100.0 / sum(n) OVER (), 1)::DOUBLE AS share_pct FR
 """
 
 
+def category_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Category occurrences per UTC publication year over deduplicated articles,
+    the dataset behind a category trend chart (undated articles left out)."""
+    dated = _dedup_narrow(spark, base, "date", "categories")
+    parsed = art.normalize_articles(dated).filter(F.col("published").isNotNull())
+    return (parsed.select(F.year("published").alias("year"), F.explode("categories").alias("category"))
+                  .groupBy("year", "category").agg(F.count(F.lit(1)).alias("n")))
+
+
+CATEGORY_TREND_SQL = f"""
+WITH {q.DEDUP_ARTICLES}, {q.PARSED_DEDUP}
+SELECT year(published)::INTEGER AS year, category, count(*)::BIGINT AS n
+FROM (SELECT published, unnest(categories) AS category FROM parsed_dedup WHERE published IS NOT NULL)
+GROUP BY 1, 2
+"""
+
+
 def most_commented(spark: SparkSession, base: str) -> DataFrame:
     """The deduplicated article with most comments (ties to the first)."""
     return art.most_commented(_dedup(spark, base))
