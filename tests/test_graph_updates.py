@@ -84,3 +84,11 @@ def test_degrees_from_lines(spark):
                                   "line_no long, value string")
     got = {r["node_id"]: r["degree"] for r in gr.node_degrees(lines).collect()}
     assert got == {5: 4, 8: 0}
+
+
+def test_scan_nodes_on_tables(spark, sf001):
+    from tidewater.plans import graph as plans
+    got = plans.scan_nodes(spark, sf001).collect()
+    movies = spark.read.parquet(f"{sf001}/graph_nodes.parquet").filter(F.array_contains("labels", "Movie")).count()
+    assert len(got) == min(10, movies)
+    assert all("Movie" in r["labels"] for r in got)

@@ -1,5 +1,6 @@
 """Pages to articles, links, frontier, crawl and upserts on small made-up pages."""
 
+import collections
 import datetime as dt
 
 import pytest
@@ -103,3 +104,26 @@ def test_upsert_is_idempotent_and_order_free(pages):
     key = lambda df: sorted(tuple(r) for r in df.select("link", "page_id").collect())
     assert key(once) == key(twice) == key(all_at_once)
     assert dict(key(once))["https://n.test/b"] == 9
+
+
+def test_crawl_year_report_against_brute_force(spark, sf001):
+    import pyarrow.parquet as pq
+
+    from tidewater.functions import parse_article_date
+    from tidewater.operators.html_fields import extract_fields
+    from tidewater.plans import web
+
+    got = {r["year"]: r["n_articles"] for r in web.crawl_year_report(spark, sf001).collect()}
+    pages = pq.read_table(f"{sf001}/web_pages.parquet", columns=["page_id", "url", "html"]).to_pylist()
+    first_by_title = {}
+    for p in sorted(pages, key=lambda p: p["page_id"]):
+        if not p["url"].startswith("http"):
+            continue
+        f = extract_fields(p["html"])
+        if f["title"] is None or f["title"] == "Example Domain":
+            continue
+        first_by_title.setdefault(f["title"], f["date"])
+    dates = spark.createDataFrame([(d,) for d in first_by_title.values()], "d string")
+    years = collections.Counter(r["y"] for r in dates.select(F.year(parse_article_date("d")).alias("y")).collect()
+                                if r["y"] is not None)
+    assert got == dict(years)
