@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import articles as art
 from tidewater.operators import pages as pg
-from tidewater.session import use_utc, work_path
+from tidewater.session import limit_arrow_batches, use_utc, work_path
 from tidewater.sources import load_table, write_articles_json
 from tidewater.sources.files import read_articles_json
 from tidewater.sources.commits import CommitLog
@@ -24,6 +24,7 @@ ARTICLE_JSON_SCHEMA = ("page_id bigint, title string, text string, img_count int
 
 def _pages(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
+    limit_arrow_batches(spark)
     return load_table(spark, base, "web_pages")
 
 

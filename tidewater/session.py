@@ -68,6 +68,15 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
+def limit_arrow_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Cap the rows per Arrow batch sent to Python workers (for wide rows such as
+    stored HTML), keeping a smaller cap the session already has."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    current = spark.conf.get(key, None)
+    if current is None or int(current) <= 0 or int(current) > rows:
+        spark.conf.set(key, str(rows))
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
