@@ -83,3 +83,15 @@ def test_first_rows_by_unique_order(spark):
     df = spark.createDataFrame([(i, f"t{i}") for i in [5, 3, 9, 1, 7]], "article_id long, title string")
     assert sorted(r["article_id"] for r in first_rows(df, "article_id", 3).collect()) == [1, 3, 5]
     assert first_rows(df, "article_id", 10).count() == 5
+
+
+@pytest.mark.parametrize("text,expected", [
+    ("2022-03-01T10:00:00-0500", "2022-03-01 15:00:00"),
+    ("2022-03-01T10:00+0100", "2022-03-01 09:00:00"),
+    ("2022-03-01T10:00:00.5", "2022-03-01 10:00:00"),
+    ("  2022-03-01 10:00:00Z ", "2022-03-01 10:00:00"),
+])
+def test_parse_more_offsets(spark, text, expected):
+    df = spark.createDataFrame([(text,)], "d string").select(
+        F.date_format(parse_article_date("d"), "yyyy-MM-dd HH:mm:ss").alias("r"))
+    assert df.first()["r"] == expected

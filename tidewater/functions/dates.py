@@ -26,8 +26,10 @@ def parse_article_date(c: Column | str) -> Column:
     for suffix, offset in ZONE_SUFFIXES.items():
         s = F.regexp_replace(s, rf"\s*{suffix}$", offset)
     s = F.regexp_replace(s, r"[zZ]$", "+00:00")
+    # An offset written without a colon gets one.
+    s = F.regexp_replace(s, r"(T[0-9:.]+[+-]\d{2})(\d{2})$", "$1:$2")
     # Minutes without seconds get ':00'.
     s = F.regexp_replace(s, r"(T\d{2}:\d{2})([+-]\d{2}:\d{2})?$", "$1:00$2")
     # No offset means UTC.
-    s = F.when(s.rlike(r"[+-]\d{2}:?\d{2}$"), s).otherwise(F.concat(s, F.lit("+00:00")))
+    s = F.when(s.rlike(r"[+-]\d{2}:\d{2}$"), s).otherwise(F.concat(s, F.lit("+00:00")))
     return F.try_to_timestamp(s, F.lit(CANONICAL_FORMAT))

@@ -42,8 +42,8 @@ def published(expr: str = "date") -> str:
     s = rf"regexp_replace({s}, '\s*CEST$', '+02:00')"
     s = rf"regexp_replace({s}, '\s*CET$', '+01:00')"
     s = rf"regexp_replace({s}, '[zZ]$', '+00:00')"
+    s = rf"regexp_replace({s}, '(T[0-9:.]+[+-]\d{{2}})(\d{{2}})$', '\1:\2')"
     s = rf"regexp_replace({s}, '(T\d{{2}}:\d{{2}})([+-]\d{{2}}:\d{{2}})?$', '\1:00\2')"
-    s = rf"regexp_replace({s}, '([+-]\d{{2}})(\d{{2}})$', '\1:\2')"
     s = rf"CASE WHEN regexp_matches({s}, '[+-]\d{{2}}:\d{{2}}$') THEN {s} ELSE {s} || '+00:00' END"
     return (f"(try_strptime({s}, ['%Y-%m-%dT%H:%M:%S%z', '%Y-%m-%dT%H:%M:%S.%f%z']) "
             f"AT TIME ZONE 'UTC')")
