@@ -47,6 +47,21 @@ def duplicate_summary(df: DataFrame, key: str = "title") -> DataFrame:
     )
 
 
+def duplicate_bodies(df: DataFrame, col: str = "text", key: str = "title", order: str = "article_id") -> DataFrame:
+    """Texts stored more than once, grouped by the text's MD5.
+
+    Per such text: ``n_articles`` rows, ``n_titles`` distinct titles and the
+    first ``order`` value.  The texts are hashed where they are read, so the
+    shuffle carries 16-byte digests, and a text repeated very often collapses
+    in the partial aggregate.
+    """
+    hashed = df.select(F.md5(F.col(col)).alias("text_md5"), key, order).filter(F.col("text_md5").isNotNull())
+    return (hashed.groupBy("text_md5")
+                  .agg(F.count(F.lit(1)).alias("n_articles"), F.count_distinct(key).alias("n_titles"),
+                       F.min(order).alias(f"first_{order}"))
+                  .filter(F.col("n_articles") > 1))
+
+
 def article_summary(df: DataFrame, ts: str = "published") -> DataFrame:
     """Oldest date, most images, total comments and mean images, in one pass."""
     return df.agg(

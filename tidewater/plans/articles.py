@@ -87,6 +87,19 @@ FROM articles
 """
 
 
+def duplicate_bodies(spark: SparkSession, base: str) -> DataFrame:
+    """Article texts stored more than once (re-scraped or re-published content), with
+    how many rows and distinct titles carry each."""
+    return art.duplicate_bodies(_articles(spark, base))
+
+
+DUPLICATE_BODIES_SQL = """
+SELECT md5(text) AS text_md5, count(*)::BIGINT AS n_articles, count(DISTINCT title)::BIGINT AS n_titles,
+       min(article_id) AS first_article_id
+FROM articles WHERE text IS NOT NULL GROUP BY 1 HAVING count(*) > 1
+"""
+
+
 def article_summary(spark: SparkSession, base: str) -> DataFrame:
     """Oldest date, most images, total comments and mean images over all rows."""
     return art.article_summary(_parsed(spark, base))
