@@ -23,7 +23,7 @@ def test_dedup_jobs_read_only_needed_columns(spark, sf001):
 def test_text_is_counted_before_the_dedup_shuffle(spark, sf001):
     text = plan(articles.total_words(spark, sf001))
     # Children print below their parents: the word count sits under the exchange.
-    assert text.index("regexp_count") > text.index("Exchange hashpartitioning(title")
+    assert text.index("regexp_extract_all") > text.index("Exchange hashpartitioning(title")
 
 
 def test_aggregates_combine_on_the_map_side(spark, sf001):
