@@ -92,3 +92,15 @@ def test_scan_nodes_on_tables(spark, sf001):
     movies = spark.read.parquet(f"{sf001}/graph_nodes.parquet").filter(F.array_contains("labels", "Movie")).count()
     assert len(got) == min(10, movies)
     assert all("Movie" in r["labels"] for r in got)
+
+
+def test_fresh_ids_skip_taken_ones(spark):
+    rows = spark.createDataFrame([("Movie", "title", "X"), ("Person", "name", "Y")], "label string, key string, value string")
+    first = {r["value"]: r["_id"] for r in gr.with_fresh_ids(rows, ["label", "key", "value"],
+                                                             spark.createDataFrame([(1,)], "node_id long"),
+                                                             "node_id", "_id").collect()}
+    # Pretend the first choice for X is already used by an existing node.
+    taken = spark.createDataFrame([(first["X"],)], "node_id long")
+    second = {r["value"]: r["_id"] for r in gr.with_fresh_ids(rows, ["label", "key", "value"], taken,
+                                                              "node_id", "_id").collect()}
+    assert second["Y"] == first["Y"] and second["X"] != first["X"] and second["X"] >= 0

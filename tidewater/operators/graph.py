@@ -189,13 +189,37 @@ def derived_id(*parts: Column) -> Column:
     return F.pmod(F.xxhash64(*parts), F.lit(LONG_MAX))
 
 
+ID_SALTS = 4
+
+
+def with_fresh_ids(rows: DataFrame, parts: list[str], existing: DataFrame, id_col: str, out: str) -> DataFrame:
+    """Give each of a small set of ``rows`` an id derived from ``parts`` that is not in
+    ``existing.<id_col>``.
+
+    The id is the hash of the parts; should it be taken, the hash of the parts
+    with a salt 1, 2, ... is used instead, so ids stay stable across reruns and
+    never collide.  Only the candidate ids (a few per row) are broadcast; the
+    existing ids are filtered against them where they are read.
+    """
+    salts = F.array(*[F.lit(i) for i in range(ID_SALTS)])
+    candidates = rows.select(*parts, F.explode(salts).alias("_salt")).select(
+        *parts, "_salt", F.when(F.col("_salt") == 0, derived_id(*[F.col(p) for p in parts]))
+                          .otherwise(derived_id(*[F.col(p) for p in parts], F.col("_salt"))).alias("_id"))
+    # The candidates are a few per parameter row, so broadcasting them is bounded.
+    taken = (existing.select(F.col(id_col).alias("_id"))
+             .join(F.broadcast(candidates.select("_id").distinct()), "_id", "left_semi"))
+    free = candidates.join(taken, "_id", "left_anti")
+    chosen = free.groupBy(*parts).agg(F.min_by("_id", "_salt").alias(out))
+    return rows.join(chosen, parts, "left")
+
+
 def merge_nodes(g: Graph, rows: list[tuple[str, str, str]]) -> tuple[Graph, DataFrame]:
     """Match nodes by (label, key property, value) or create them.
 
     ``rows`` is a list of ``(label, key, value)``.  Every matching node comes
     back with ``created`` false; a missing one is created with labels
     ``[label]``, only that property set, and an id derived from label, key and
-    value, so a rerun creates nothing more.  Returns the new graph and the
+    value (see ``with_fresh_ids``), so a rerun creates nothing more.  Returns the new graph and the
     matched or created nodes.
     """
     spark = g.nodes.sparkSession
@@ -216,13 +240,13 @@ def merge_nodes(g: Graph, rows: list[tuple[str, str, str]]) -> tuple[Graph, Data
     new_cols = []
     for c, t in g.nodes.dtypes:
         if c == "node_id":
-            new_cols.append(derived_id(F.col("label"), F.col("key"), F.col("value")).alias(c))
+            new_cols.append(F.col("_new_id").alias(c))
         elif c == "labels":
             new_cols.append(F.array(F.col("label")).alias(c))
         else:
             new_cols.append(F.when(F.col("key") == c, F.col("value").cast(node_types[c]))
                              .otherwise(F.lit(None).cast(t)).alias(c))
-    created = missing.select(*new_cols)
+    created = with_fresh_ids(missing, ["label", "key", "value"], g.nodes, "node_id", "_new_id").select(*new_cols)
     result = (matched.select(*g.nodes.columns, F.lit(False).alias("created"))
                      .unionByName(created.select(*g.nodes.columns, F.lit(True).alias("created"))))
     return Graph(g.nodes.unionByName(created), g.edges), result
@@ -254,12 +278,14 @@ def merge_edge_counter(g: Graph, pairs: list[tuple[str, str]], edge_type: str =
         F.when(hit, F.col(counter) + F.col("_n")).otherwise(F.col(counter)).alias(counter)
         if c == counter else F.col(c) for c in g.edges.columns], hit.alias("_hit"))
     existing_pairs = g.edges.filter(typed).select("src", "dst").distinct()
-    missing = wanted.join(existing_pairs, ["src", "dst"], "left_anti")
+    missing = with_fresh_ids(wanted.join(existing_pairs, ["src", "dst"], "left_anti")
+                             .withColumn("_type", F.lit(edge_type)),
+                             ["src", "dst", "_type"], g.edges, "edge_id", "_new_id")
     edge_types = dict(g.edges.dtypes)
     new_cols = []
     for c, t in g.edges.dtypes:
         if c == "edge_id":
-            new_cols.append(derived_id(F.col("src"), F.col("dst"), F.lit(edge_type)).alias(c))
+            new_cols.append(F.col("_new_id").alias(c))
         elif c in ("src", "dst"):
             new_cols.append(F.col(c))
         elif c == "type":
