@@ -27,10 +27,13 @@ def approx_quantiles(df: DataFrame, col: str, probs: list[float], accuracy: int
                      value_type: str = "long") -> DataFrame:
     """One row per probability with an approximate quantile of ``col``.
 
-    The rank error is at most ``1 / accuracy`` of the row count.
+    The rank error is at most ``1 / accuracy`` of the row count.  The sketches
+    are built per task and merged, so no task sees more than its own rows.
     """
     q = df.agg(F.percentile_approx(F.col(col), list(probs), accuracy).alias("_q"))
-    pairs = F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("q"), F.col("_q").alias("v"))
+    # One row per probability; the value is NULL when there are no rows at all.
+    pairs = F.array(*[F.struct(F.lit(float(p)).alias("q"), F.get("_q", i).alias("v"))
+                      for i, p in enumerate(probs)])
     return (q.select(F.explode(pairs).alias("_p"))
              .select(F.col("_p.q").alias("q"), F.col("_p.v").cast(value_type).alias(col)))
 
