@@ -45,20 +45,36 @@ def holdout_per_key(df: DataFrame, key: str, order: list[str], start: int, stop:
     ``global_order`` qualify.  Returns every input row once with ``label`` set
     to 'test' or 'base'.
 
-    The numbering only needs each key's first ``stop`` rows, so it is a window
-    with a group limit: every map task keeps at most ``stop`` rows per key
-    before the shuffle, which keeps a hot key cheap.
+    The log is read once and collapsed to distinct rows with their multiplicity
+    (copies meet in the map-side partial aggregate).  Only each key's first
+    ``stop`` distinct rows can hold positions up to ``stop``, so the numbering
+    is a window with a group limit, which Spark applies before the shuffle as
+    well: a key with a huge share of the rows ships at most ``stop`` rows per
+    task.  Copies of one row may straddle the test range; each side gets its
+    share.
     """
     cols = df.columns
-    w = Window.partitionBy(key).orderBy(*[F.col(c).asc() for c in order])
-    test = (df.withColumn("_rn", F.row_number().over(w))
-              .filter((F.col("_rn") <= stop) & (F.col("_rn") >= start)))
+    ordering = [F.col(c).asc() for c in order] + [F.col(c).asc() for c in cols if c not in order and c != key]
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_a"))
+    by_key = Window.partitionBy(key).orderBy(*ordering)
+    head = counted.withColumn("_rn", F.row_number().over(by_key)).filter(F.col("_rn") <= stop)
+    before = F.coalesce(F.sum("_a").over(by_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = head.withColumn("_before", before)
+    first = F.greatest(F.col("_before") + 1, F.lit(start))
+    last = F.least(F.col("_before") + F.col("_a"), F.lit(stop))
+    test = (placed.select(*cols, (last - first + 1).alias("_t"))
+                  .filter(F.col("_t") > 0))
     if max_test > 0:
-        ordering = [F.col(c).asc() for c in (global_order or order)] + [F.col(key).asc(), F.col("_rn").asc()]
-        test = test.orderBy(*ordering).limit(max_test)
-    test_counts = test.groupBy(*cols).agg(F.count(F.lit(1)).alias("_t"))
-    all_counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_a"))
-    a, t = all_counts.alias("a"), test_counts.alias("t")
+        overall = [F.col(c).asc() for c in (global_order or order)] + [F.col(c).asc() for c in cols]
+        # At most ``max_test`` rows: each carries at least one test copy.
+        leading = test.orderBy(*overall).limit(max_test)
+        ahead = F.coalesce(F.sum("_t").over(Window.orderBy(*overall).rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0))
+        test = (leading.withColumn("_ahead", ahead)
+                       .select(*cols, F.least(F.col("_t"), F.greatest(F.lit(max_test) - F.col("_ahead"), F.lit(0)))
+                               .alias("_t"))
+                       .filter(F.col("_t") > 0))
+    a, t = counted.alias("a"), test.alias("t")
     same = [F.col(f"a.{c}").eqNullSafe(F.col(f"t.{c}")) for c in cols]
     both = a.join(t, same, "left").select(
         *[F.col(f"a.{c}").alias(c) for c in cols], F.coalesce(F.col("t._t"), F.lit(0)).alias("_t"), "a._a")
