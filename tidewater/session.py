@@ -66,6 +66,8 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     if current is None or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(key, ROCKSDB_PROVIDER)
         spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+        # Counting state rows costs a lookup per update; it only feeds a metric.
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
 
 
 def limit_arrow_batches(spark: SparkSession, rows: int = 1000) -> None:
