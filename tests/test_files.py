@@ -41,3 +41,15 @@ def test_count_lines(spark, scratch):
     write_counts(df, out, "initial")
     got = sorted(r["value"] for r in spark.read.text(out).collect())
     assert got == ["a: 3", "č: 1"]
+
+
+def test_delimited_and_csv_readers_strip_a_byte_order_mark(spark, scratch):
+    from tidewater.sources import read_csv, read_delimited
+    with open(os.path.join(scratch, "items.txt"), "w", encoding="utf-8-sig") as f:
+        f.write("1|Tïtle, with comma|x\n2|B|y\n")
+    with open(os.path.join(scratch, "h.csv"), "w", encoding="utf-8-sig") as f:
+        f.write("No,Name,Price\n1,A,2.5\n")
+    rows = read_delimited(spark, os.path.join(scratch, "items.txt"), "movie_id int, title string", "|").collect()
+    assert [tuple(r) for r in rows] == [(1, "Tïtle, with comma"), (2, "B")]
+    df = read_csv(spark, os.path.join(scratch, "h.csv"))
+    assert df.columns == ["No", "Name", "Price"] and tuple(df.first()) == (1, "A", 2.5)
