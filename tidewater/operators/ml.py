@@ -35,7 +35,12 @@ def fit_tree(train: DataFrame, max_depth: int = 5, max_bins: int = 32, seed: int
     data = train.select(array_to_vector("features").alias("features"), "label")
     tree = DecisionTreeRegressor(featuresCol="features", labelCol="label", maxDepth=max_depth,
                                  maxBins=max_bins, impurity="variance", seed=seed)
-    return tree.fit(data)
+    # Training makes one pass per tree level; keep the rows instead of rescanning.
+    data.persist()
+    try:
+        return tree.fit(data)
+    finally:
+        data.unpersist()
 
 
 def predict(model: DecisionTreeRegressionModel, rows: DataFrame, key: str) -> DataFrame:
