@@ -132,6 +132,35 @@ def weather_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return feeds.parse_weather(load_table(spark, base, "weather_lines"))[1]
 
 
+WEATHER_QUARANTINE_SQL = f"""
+WITH {_WEATHER_FIELDS},
+r AS (SELECT w.line_no, w.value,
+             CASE WHEN w.value IS NULL THEN 'null line'
+                  WHEN t.nf < 4 THEN 'fewer than 4 fields'
+                  WHEN NOT regexp_full_match(t.d, '[0-9]{{8}}') OR t.obs_date IS NULL THEN 'bad date'
+                  WHEN t.entry_type = '' THEN 'empty type'
+                  WHEN t.value IS NULL THEN 'bad value' END AS reason
+      FROM weather_lines w LEFT JOIN t ON t.line_no = w.line_no)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+
 def purchase_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """The purchase lines that fail parsing, with the reason."""
     return feeds.parse_purchases(load_table(spark, base, "purchase_lines"))[1]
+
+
+PURCHASE_QUARANTINE_SQL = f"""
+WITH f AS (SELECT line_no, value, list_transform(string_split(value, ','), {_TRIM}) AS p FROM purchase_lines)
+SELECT line_no, value, reason FROM (
+  SELECT line_no, value,
+         CASE WHEN value IS NULL THEN 'null line'
+              WHEN len(p) <> 3 THEN 'not 3 fields'
+              WHEN NOT regexp_full_match(p[1], '[+-]?[0-9]+') OR TRY_CAST(p[1] AS BIGINT) IS NULL
+                THEN 'bad customer id'
+              WHEN NOT regexp_full_match(p[2], '[+-]?[0-9]+') OR TRY_CAST(p[2] AS BIGINT) IS NULL
+                THEN 'bad item id'
+              WHEN NOT regexp_full_match(p[3], '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN 'bad price' END AS reason
+  FROM f)
+WHERE reason IS NOT NULL
+"""
