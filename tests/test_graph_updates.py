@@ -104,3 +104,21 @@ def test_fresh_ids_skip_taken_ones(spark):
     second = {r["value"]: r["_id"] for r in gr.with_fresh_ids(rows, ["label", "key", "value"], taken,
                                                               "node_id", "_id").collect()}
     assert second["Y"] == first["Y"] and second["X"] != first["X"] and second["X"] >= 0
+
+
+def test_match_falls_back_to_a_join_beyond_the_id_limit(g, monkeypatch):
+    def match():
+        return gr.match_edges(g, "ACTED_IN", "Person", "Movie", src_where=F.col("name") == "Ann")
+
+    def rows(m):
+        return sorted((r["src_node_id"], r["edge_id"], r["dst_title"]) for r in m.collect())
+
+    def filters_edges_by_id(m):
+        return " IN (" in m._jdf.queryExecution().optimizedPlan().toString()
+
+    narrow = match()
+    assert filters_edges_by_id(narrow)
+    monkeypatch.setattr(gr, "KEY_LIST_LIMIT", 1)
+    joined = match()
+    assert not filters_edges_by_id(joined)
+    assert rows(joined) == rows(narrow) == [(1, 100, "Film A"), (1, 101, "Film A"), (3, 103, "Film B")]

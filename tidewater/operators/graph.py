@@ -40,19 +40,49 @@ def _side(nodes: DataFrame, label: str | None, where: Column | None, prefix: str
     return picked.select(*[F.col(c).alias(f"{prefix}{c}") for c in nodes.columns])
 
 
+# Most predicates pick a handful of nodes (a name, a title).  Up to this many
+# matched ids are fetched and turned into an edge filter that reaches the scan;
+# beyond it the match falls back to a plain distributed join.
+KEY_LIST_LIMIT = 10000
+
+
+def bounded_ids(df: DataFrame, col: str, limit: int | None = None) -> list | None:
+    """The values of ``col`` when there are at most ``limit`` rows (default
+    ``KEY_LIST_LIMIT``), else None.  At most ``limit + 1`` values reach the driver.
+    """
+    limit = KEY_LIST_LIMIT if limit is None else limit
+    values = [r[0] for r in df.select(col).limit(limit + 1).collect()]
+    return values if len(values) <= limit else None
+
+
+def _narrow_edges(edges: DataFrame, side: DataFrame, side_id: str, edge_col: str) -> tuple[DataFrame, DataFrame]:
+    """Restrict edges to the ids of a small filtered node side, and mark that side
+    for broadcast; leave both as they are when the side is not small."""
+    ids = bounded_ids(side, side_id)
+    if ids is None:
+        return edges, side
+    # ``side`` holds at most KEY_LIST_LIMIT rows here, so broadcasting it is bounded.
+    return edges.filter(F.col(edge_col).isin(ids)), F.broadcast(side)
+
+
 def match_edges(g: Graph, edge_type: str, src_label: str | None = None, dst_label: str | None = None,
                 src_where: Column | None = None, dst_where: Column | None = None,
                 edge_where: Column | None = None) -> DataFrame:
     """Rows of (src node, edge, dst node) for edges of ``edge_type``.
 
     Node columns come back prefixed ``src_`` and ``dst_``; predicates are written
-    on the unprefixed node columns.
+    on the unprefixed node columns.  When a predicate selects few nodes, their
+    ids filter the edges in the scan and no edge is shuffled for that join.
     """
     edges = g.edges.filter(F.col("type") == edge_type)
     if edge_where is not None:
         edges = edges.filter(edge_where)
     src = _side(g.nodes, src_label, src_where, "src_")
     dst = _side(g.nodes, dst_label, dst_where, "dst_")
+    if src_where is not None:
+        edges, src = _narrow_edges(edges, src, "src_node_id", "src")
+    elif dst_where is not None:
+        edges, dst = _narrow_edges(edges, dst, "dst_node_id", "dst")
     if src_where is not None or dst_where is None:
         joined = src.join(edges, src["src_node_id"] == edges["src"]).join(dst, edges["dst"] == dst["dst_node_id"])
     else:
@@ -91,8 +121,8 @@ def match_two_hop(g: Graph, start_label: str, start_where: Column, first_type: s
     start = _side(g.nodes, start_label, start_where, "start_")
     mid = _side(g.nodes, mid_label, mid_where, "mid_")
     end = _side(g.nodes, end_label, None, "end_")
-    e1 = g.edges.filter(F.col("type") == first_type).select(
-        *[F.col(c).alias(f"e1_{c}") for c in g.edges.columns])
+    first_edges, start = _narrow_edges(g.edges.filter(F.col("type") == first_type), start, "start_node_id", "src")
+    e1 = first_edges.select(*[F.col(c).alias(f"e1_{c}") for c in g.edges.columns])
     e2 = g.edges.filter(F.col("type") == second_type)
     if second_where is not None:
         e2 = e2.filter(second_where)
