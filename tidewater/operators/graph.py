@@ -349,9 +349,12 @@ def node_degrees(lines: DataFrame, value: str = "value") -> DataFrame:
 def most_connected(degrees: DataFrame, nodes: DataFrame, name: str = "name") -> DataFrame:
     """The id with the largest degree (ties to the smaller id) and its name, if any."""
     top = degrees.orderBy(F.col("degree").desc(), F.col("node_id").asc()).limit(1)
-    # The top row is a single row, so broadcasting it is bounded.
-    return (F.broadcast(top).join(nodes.select("node_id", name), "node_id", "left")
-            .select("node_id", name, "degree"))
+    # Fetch the one id and look its node up with a filter that reaches the scan;
+    # the node table is neither shuffled nor broadcast for a single row.
+    ids = bounded_ids(top, "node_id", 1) or []
+    named = nodes.filter(F.col("node_id").isin(ids)).select("node_id", name)
+    # ``named`` holds at most one row per id, one id here.
+    return top.join(F.broadcast(named), "node_id", "left").select("node_id", name, "degree")
 
 
 def least_connected(degrees: DataFrame, nodes: DataFrame, name: str = "name") -> DataFrame:
