@@ -96,3 +96,14 @@ def test_holdout_job_writes_both_sets(spark, sf001):
     assert got.count() == total
     assert set(r["split"] for r in got.select("split").distinct().collect()) == {"base", "test"}
     assert got.filter(F.col("split") == "test").count() > 0
+
+
+def test_kfold_job_sets_per_fold(spark, sf001, scratch):
+    from tidewater.plans import ratings
+    out = scratch + "/folds"
+    labelled = ratings.kfold_split(spark, sf001, 5, out=out)
+    total = labelled.count()
+    for i in range(1, 6):
+        train, test = ratings.fold_sets(spark, out, i)
+        assert train.count() + test.count() == total
+        assert test.filter(F.col("fold") != i).count() == 0

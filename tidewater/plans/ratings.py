@@ -53,16 +53,17 @@ def approx_distinct_raters_per_movie(spark: SparkSession, base: str) -> DataFram
 
 
 def holdout_split(spark: SparkSession, base: str, start: int = 1, stop: int = 10,
-                  max_test: int = 0) -> DataFrame:
+                  max_test: int = 0, out: str | None = None) -> DataFrame:
     """Per user, ratings numbered start..stop (by time, movie, rating) are test, the rest base.
 
-    Writes the base and test sets as separate outputs below the shared
-    checkpoint folder and returns the labelled rows read back from them.
+    Writes the base and test sets as separate outputs (``split=base`` and
+    ``split=test`` below ``out``, by default a new folder below the shared
+    checkpoint folder) and returns the labelled rows read back from them.
     """
     ratings = load_table(spark, base, "movie_ratings")
     labelled = splits.holdout_per_key(ratings, "user_id", RATING_ORDER, start, stop,
                                       global_order=["rated_at", "user_id", "movie_id"], max_test=max_test)
-    out = work_path(spark, f"holdout_{start}_{stop}")
+    out = out or work_path(spark, f"holdout_{start}_{stop}")
     labelled.write.partitionBy("split").parquet(out)
     return (spark.read.parquet(out)
                  .select("user_id", "movie_id", "rating", "rated_at", "split"))
@@ -76,16 +77,18 @@ FROM movie_ratings
 """
 
 
-def kfold_split(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+def kfold_split(spark: SparkSession, base: str, k: int = 5, out: str | None = None) -> DataFrame:
     """Ratings in user, movie order cut into k contiguous folds.
 
-    Writes the labelled rows partitioned by fold: fold i's test set is
+    Writes the labelled rows partitioned by fold below ``out`` (by default a
+    new folder below the shared checkpoint folder): fold i's test set is
     partition i and its training set the other partitions, so every fold's pair
-    of sets is read with partition pruning instead of being copied k times.
+    of sets is read with partition pruning (``fold_sets``) instead of being
+    copied k times.
     """
     ratings = load_table(spark, base, "movie_ratings")
     labelled = splits.kfold(ratings, KFOLD_ORDER, k)
-    out = work_path(spark, f"kfold_{k}")
+    out = out or work_path(spark, f"kfold_{k}")
     labelled.write.partitionBy("fold").parquet(out)
     return (spark.read.parquet(out)
                  .select("user_id", "movie_id", "rating", "rated_at", "fold"))
