@@ -362,4 +362,9 @@ def least_connected(degrees: DataFrame, nodes: DataFrame, name: str = "name") ->
     positive = degrees.filter(F.col("degree") > 0)
     lowest = positive.agg(F.min("degree").alias("degree"))
     at_min = positive.join(F.broadcast(lowest), "degree", "left_semi")
-    return at_min.join(nodes.select("node_id", name), "node_id").select("node_id", name, "degree")
+    named = nodes.select("node_id", name)
+    ids = bounded_ids(at_min, "node_id")
+    if ids is not None:
+        # Few ids: filter the node table in the scan and broadcast the matches.
+        named = F.broadcast(named.filter(F.col("node_id").isin(ids)))
+    return at_min.join(named, "node_id").select("node_id", name, "degree")
