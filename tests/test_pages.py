@@ -127,3 +127,19 @@ def test_crawl_year_report_against_brute_force(spark, sf001):
     years = collections.Counter(r["y"] for r in dates.select(F.year(parse_article_date("d")).alias("y")).collect()
                                 if r["y"] is not None)
     assert got == dict(years)
+
+
+def test_links_and_frontier_on_tables_against_brute_force(spark, sf001):
+    import pyarrow.parquet as pq
+
+    from tidewater.operators.html_fields import extract_fields
+    from tidewater.plans import web
+
+    pages = pq.read_table(f"{sf001}/web_pages.parquet", columns=["page_id", "url", "html"]).to_pylist()
+    links = {(p["page_id"], h) for p in pages for h in extract_fields(p["html"])["links"]}
+    got = {(r["page_id"], r["href"]) for r in web.page_links(spark, sf001).collect()}
+    assert got == links
+    urls = {p["url"] for p in pages}
+    frontier = collections.Counter(h for _, h in links if h.startswith("http") and h not in urls)
+    got = {r["href"]: r["n_pages"] for r in web.link_frontier(spark, sf001).collect()}
+    assert got == dict(frontier)
