@@ -143,3 +143,28 @@ def test_links_and_frontier_on_tables_against_brute_force(spark, sf001):
     frontier = collections.Counter(h for _, h in links if h.startswith("http") and h not in urls)
     got = {r["href"]: r["n_pages"] for r in web.link_frontier(spark, sf001).collect()}
     assert got == dict(frontier)
+
+
+def test_articles_and_upsert_on_tables_against_brute_force(spark, sf001):
+    import pyarrow.parquet as pq
+
+    from tidewater.operators.html_fields import extract_fields
+    from tidewater.plans import web
+
+    pages = pq.read_table(f"{sf001}/web_pages.parquet").to_pylist()
+    expected = {}
+    for p in pages:
+        f = extract_fields(p["html"])
+        if p["url"].startswith("http") and f["title"] is not None and f["title"] != "Example Domain":
+            expected[p["page_id"]] = (f["title"], f["text"], f["img_count"], tuple(f["categories"]), f["date"],
+                                      f["comments_num"], p["url"], p["fetched_at"])
+    got = {r["page_id"]: (r["title"], r["text"], r["img_count"], tuple(r["categories"]), r["date"],
+                          r["comments_num"], r["link"]) for r in web.pages_to_articles(spark, sf001).collect()}
+    assert got == {k: v[:7] for k, v in expected.items()}
+    latest = {}
+    for pid, v in expected.items():
+        link, ts = v[6], v[7]
+        if link not in latest or (ts, pid) > latest[link]:
+            latest[link] = (ts, pid)
+    merged = {r["link"]: r["page_id"] for r in web.upsert_articles_by_link(spark, sf001).collect()}
+    assert merged == {link: pid for link, (_, pid) in latest.items()}
