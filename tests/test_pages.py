@@ -168,3 +168,16 @@ def test_articles_and_upsert_on_tables_against_brute_force(spark, sf001):
             latest[link] = (ts, pid)
     merged = {r["link"]: r["page_id"] for r in web.upsert_articles_by_link(spark, sf001).collect()}
     assert merged == {link: pid for link, (_, pid) in latest.items()}
+
+
+def test_crawl_on_tables_against_brute_force(spark, sf001):
+    import pyarrow.parquet as pq
+
+    from tidewater.plans import web
+
+    rows = [(p["page_id"], p["url"], p["fetched_at"], p["html"])
+            for p in pq.read_table(f"{sf001}/web_pages.parquet").to_pylist()]
+    seeds = sorted({r[1] for r in rows})[:20]
+    expected = brute_bfs(rows, seeds, 3, 150000)
+    got = {r["url"]: (r["page_id"], r["depth"]) for r in web.reachable_pages(spark, sf001).collect()}
+    assert got == expected
