@@ -122,3 +122,21 @@ def test_match_falls_back_to_a_join_beyond_the_id_limit(g, monkeypatch):
     joined = match()
     assert not filters_edges_by_id(joined)
     assert rows(joined) == rows(narrow) == [(1, 100, "Film A"), (1, 101, "Film A"), (3, 103, "Film B")]
+
+
+def test_graph_update_jobs_on_tables(spark, sf001):
+    from tidewater.plans import graph as plans
+    nodes = spark.read.parquet(f"{sf001}/graph_nodes.parquet")
+    edges = spark.read.parquet(f"{sf001}/graph_edges.parquet")
+    persons = {r["node_id"] for r in nodes.filter("name = 'Oskar Venhold' and array_contains(labels, 'Person')")
+               .collect()}
+    created = plans.create_linked_movie(spark, sf001).collect()
+    assert {r["person_id"] for r in created} == persons
+    existing = {r[0] for r in nodes.select("node_id").collect()} | {r[0] for r in edges.select("edge_id").collect()}
+    new_ids = [r["movie_id"] for r in created]
+    assert len(set(new_ids)) == len(new_ids) and not set(new_ids) & existing
+    merged = plans.merge_nodes(spark, sf001).collect()
+    matched = {r["node_id"] for r in merged if not r["created"]}
+    assert persons <= matched
+    films = nodes.filter("title = 'Paper Harbour' and array_contains(labels, 'Movie')").count()
+    assert sum(1 for r in merged if r["created"]) == (0 if films else 1)
