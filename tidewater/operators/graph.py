@@ -255,18 +255,21 @@ def merge_nodes(g: Graph, rows: list[tuple[str, str, str]]) -> tuple[Graph, Data
     spark = g.nodes.sparkSession
     wanted = spark.createDataFrame(sorted(set(rows)), "label string, key string, value string")
     matched_parts = []
+    node_types = dict(g.nodes.dtypes)
     for key in sorted({k for _, k, _ in rows}):
-        # The parameter list is small and bounded, so broadcasting it is safe.
+        values = sorted({v for _, k, v in rows if k == key})
+        prop = F.col(key) if node_types[key] == "string" else F.col(key).cast("string")
+        # The parameter list is small and bounded, so broadcasting it is safe;
+        # the value filter reaches the scan for string properties.
         side = F.broadcast(wanted.filter(F.col("key") == key))
-        hit = g.nodes.join(side, (F.col(key).cast("string") == F.col("value"))
-                           & F.expr("array_contains(labels, label)"))
+        hit = g.nodes.filter(prop.isin(values)).join(
+            side, (prop == F.col("value")) & F.expr("array_contains(labels, label)"))
         matched_parts.append(hit.select(*g.nodes.columns, "label", "key", "value"))
     matched = matched_parts[0]
     for part in matched_parts[1:]:
         matched = matched.unionByName(part)
     missing = wanted.join(matched.select("label", "key", "value").distinct(), ["label", "key", "value"],
                           "left_anti")
-    node_types = dict(g.nodes.dtypes)
     new_cols = []
     for c, t in g.nodes.dtypes:
         if c == "node_id":
