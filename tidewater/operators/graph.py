@@ -298,10 +298,11 @@ def merge_edge_counter(g: Graph, pairs: list[tuple[str, str]], edge_type: str =
     spark = g.nodes.sparkSession
     listed = (spark.createDataFrame(pairs, "src_value string, dst_value string")
                    .groupBy("src_value", "dst_value").agg(F.count(F.lit(1)).alias("_n")))
-    srcs = with_label(g.nodes, src_label).select(F.col("node_id").alias("src"),
-                                                 F.col(src_key).alias("src_value"))
-    dsts = with_label(g.nodes, dst_label).select(F.col("node_id").alias("dst"),
-                                                 F.col(dst_key).alias("dst_value"))
+    # Filtering by the listed values lets the node scans skip everything else.
+    srcs = (with_label(g.nodes, src_label).filter(F.col(src_key).isin(sorted({a for a, _ in pairs})))
+            .select(F.col("node_id").alias("src"), F.col(src_key).alias("src_value")))
+    dsts = (with_label(g.nodes, dst_label).filter(F.col(dst_key).isin(sorted({b for _, b in pairs})))
+            .select(F.col("node_id").alias("dst"), F.col(dst_key).alias("dst_value")))
     wanted = (F.broadcast(listed).join(srcs, "src_value").join(dsts, "dst_value")
                                  .groupBy("src", "dst").agg(F.sum("_n").alias("_n")))
     typed = F.col("type") == edge_type
