@@ -47,3 +47,21 @@ def test_cumulative_ends_at_dated_rows(spark, odd):
     dated = art.normalize_articles(art.dedup_first(load_table(spark, odd, "articles"))) \
         .filter(F.col("published").isNotNull()).count()
     assert got[-1]["cumulative"] == dated
+
+
+def test_results_do_not_depend_on_partitioning(spark, odd):
+    from tidewater.operators import corpus
+    from tidewater.operators import graph as gr
+    from tidewater.operators import splits
+    lines = load_table(spark, odd, "text_lines")
+    ratings = load_table(spark, odd, "movie_ratings")
+    adjacency = load_table(spark, odd, "appearance_lines")
+    jobs = [
+        (lambda d: corpus.top_words(d, "value", 20), lines),
+        (lambda d: corpus.initial_counts(d, "value"), lines),
+        (lambda d: splits.kfold(d, ["user_id", "movie_id", "rated_at", "rating"], 5), ratings),
+        (lambda d: gr.node_degrees(d), adjacency),
+    ]
+    for job, df in jobs:
+        base = sorted(tuple(r) for r in job(df).collect())
+        assert sorted(tuple(r) for r in job(df.repartition(7)).collect()) == base
