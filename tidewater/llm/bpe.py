@@ -27,7 +27,9 @@ PIECE = 4096
 #: Tokens in a row on which a window and a side have to agree.
 AGREE = 8
 WINDOW = 128
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 300_000
+#: Words encoded at once; the library's result for a word takes about a kilobyte.
+CHUNK = 4096
 
 #: (id, start, end): a token and its characters.
 Token = tuple[int, int, int]
@@ -96,8 +98,10 @@ class Encoder:
             self.known.clear()
         new = [(w, w.decode()) for w in set().union(*words).difference(self.known)]
         short = [w for w in new if len(w[1]) <= self.piece]
-        for (word, _), ids in zip(short, self._ids([w for _, w in short])):
-            self.known[word] = np.array(ids, "<u4").tobytes()
+        for at in range(0, len(short), CHUNK):
+            chunk = short[at:at + CHUNK]
+            for (word, _), ids in zip(chunk, self._ids([w for _, w in chunk])):
+                self.known[word] = np.array(ids, "<u4").tobytes()
         # Long words are not kept beyond the batch: they seldom come again.
         long = {w: np.array(self.encode_long(t), "<u4").tobytes() for w, t in new if len(t) > self.piece}
         known = self.known | long if long else self.known
