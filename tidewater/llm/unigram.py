@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from tidewater.session import limit_arrow_batches
 
 WORD_START = "▁"
-#: Nodes after which a task starts a new trie.
-MAX_NODES = 1_000_000
+#: Nodes and words after which a task starts anew.
+MAX_NODES = 500_000
+MAX_WORDS = 500_000
 #: Longer words are scored without storing their prefixes.
 MAX_DEPTH = 64
 
@@ -52,25 +53,31 @@ class TokenCounter:
         self.costs = costs
         self.longest = max(map(len, costs), default=0)
         self.byte_cost = math.log(len(costs) + 2)
+        # Lengths of the pieces by their last two characters, so that few ends are looked up in vain.
+        sizes: dict[str, set[int]] = {}
+        for piece in costs:
+            sizes.setdefault(piece[-2:], set()).add(len(piece))
+        self.sizes = {end: sorted(found) for end, found in sizes.items()}
+        self.counts: dict[bytes, int] = {}
         self.clear()
 
     def clear(self) -> None:
         # A node: (least cost of the prefix, pieces, next nodes by character).
         self.root: tuple = (0.0, 0, {})
         self.nodes = 0
-        self.counts: dict[bytes, int] = {}
 
     def _score(self, word: str, end: int, path: list[tuple]) -> tuple:
         """The node of word[:end] from the nodes of shorter prefixes, ``path[-1]`` the last."""
         before = path[-1]
         octets = len(word[end - 1].encode("utf-8", "surrogatepass"))
-        best = (before[0] + octets * self.byte_cost, before[1] + octets)
-        for size in range(1, min(end, self.longest) + 1):
-            cost = self.costs.get(word[end - size:end])
-            if cost is not None:
+        least, pieces = before[0] + octets * self.byte_cost, before[1] + octets
+        for size in (*self.sizes.get(word[end - 1], ()), *self.sizes.get(word[max(end - 2, 0):end], ())):
+            if size <= end and (cost := self.costs.get(word[end - size:end])) is not None:
                 node = path[-size]
-                best = min(best, (node[0] + cost, node[1] + 1))
-        return (*best, {})
+                total = node[0] + cost
+                if total < least or total == least and node[1] + 1 < pieces:
+                    least, pieces = total, node[1] + 1
+        return least, pieces, {}
 
     def count(self, word: str) -> int:
         """Number of pieces of the cheapest split; among equal costs, the fewest."""
@@ -92,6 +99,8 @@ class TokenCounter:
         """Words and tokens of each text."""
         if self.nodes > MAX_NODES:
             self.clear()
+        if len(self.counts) > MAX_WORDS:
+            self.counts.clear()
         words = [(t or "").encode("utf-8", "surrogatepass").split() for t in texts]
         for word in set().union(*words).difference(self.counts):
             self.counts[word] = self.count(word.decode("utf-8", "surrogatepass"))
