@@ -53,3 +53,8 @@ def test_malformed_comment_count():
 
 def test_none_page():
     assert extract_fields(None)["title"] is None
+
+
+def test_category_links_inside_each_other():
+    page = "<a class='b'>X<a class='b'>Y</a><a class='b'>Z</a>"
+    assert extract_fields(page)["categories"] == ["XYZ", "Y", "Z"]

@@ -93,6 +93,20 @@ def test_crawl_resumes_from_state(spark, pages, scratch):
     assert {r["url"]: (r["page_id"], r["depth"]) for r in resumed.collect()} == expected
 
 
+def test_stopped_crawl_continues_with_a_larger_budget(spark, pages, scratch):
+    current, edges = pg.link_graph(pages)
+    rows = [tuple(r) for r in pages.collect()]
+
+    def crawl(seed, budget):
+        seeds = spark.createDataFrame([(seed,)], "url string")
+        found = pg.reachable_pages(current, edges, seeds, scratch + "/state", 10, budget).collect()
+        assert {r["url"]: (r["page_id"], r["depth"]) for r in found} == brute_bfs(rows, [seed], 10, budget)
+
+    crawl("https://n.test/a", 2)
+    crawl("https://n.test/a", 150000)
+    crawl("https://n.test/d", 150000)
+
+
 def test_upsert_is_idempotent_and_order_free(pages):
     arts = pg.extract_articles(pages, keep=["fetched_at"])
     early = arts.filter(F.col("fetched_at") < T0 + dt.timedelta(hours=1))

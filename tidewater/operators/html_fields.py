@@ -71,7 +71,8 @@ class PageFieldParser(HTMLParser):
         self.para_cap: _Capture | None = None
         self.paragraphs: list[str] = []
         self.img_count = 0
-        self.cat_cap: _Capture | None = None
+        # Open category links with the place of each one's text, in order of appearance.
+        self.cat_caps: list[tuple[int, _Capture]] = []
         self.categories: list[str] = []
         self.date: str | None = "NULL"
         self.date_seen = False
@@ -95,9 +96,9 @@ class PageFieldParser(HTMLParser):
         if self.title_cap is not None and self.title_cap.depth >= depth:
             self.title = self.title_cap.text()
             self.title_cap = None
-        if self.cat_cap is not None and self.cat_cap.depth >= depth:
-            self.categories.append(self.cat_cap.text())
-            self.cat_cap = None
+        while self.cat_caps and self.cat_caps[-1][1].depth >= depth:
+            place, cap = self.cat_caps.pop()
+            self.categories[place] = cap.text()
         if self.span_cap is not None and self.span_cap.depth >= depth:
             self._finish_comments(self.span_cap.text())
         if self.li_depth is not None and self.li_depth >= depth:
@@ -138,8 +139,9 @@ class PageFieldParser(HTMLParser):
         elif tag == "h1" and self.title is None and self.title_cap is None:
             self.title_cap = _Capture(depth)
         elif tag == "a":
-            if "b" in classes and self.cat_cap is None:
-                self.cat_cap = _Capture(depth)
+            if "b" in classes:
+                self.cat_caps.append((len(self.categories), _Capture(depth)))
+                self.categories.append("")
             if "art-link" in classes:
                 present, href = _attr(attrs, "href")
                 if present and href is not None and href not in self._link_set:
@@ -165,7 +167,7 @@ class PageFieldParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.raw_depth > 0:
             return
-        for cap in (self.title_cap, self.para_cap, self.cat_cap, self.span_cap):
+        for cap in (self.title_cap, self.para_cap, self.span_cap, *[cap for _, cap in self.cat_caps]):
             if cap is not None:
                 cap.parts.append(data)
 

@@ -34,24 +34,26 @@ ARTICLE_COLUMNS = ["page_id", "title", "text", "img_count", "categories", "date"
                    "comments_num", "link"]
 
 
-def _extractor(carry: list[str]):
-    names = [name for name, _ in FIELD_TYPES]
+def _extractor(carry: list[str], names: list[str]):
+    dtypes = {"img_count": "int32", "comments_num": "Int32"}
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [extract_fields(h) for h in batch["html"]]
             out = batch[carry].reset_index(drop=True)
             for name in names:
-                out[name] = [r[name] for r in rows]
-            out["img_count"] = out["img_count"].astype("int32")
-            out["comments_num"] = pd.array(out["comments_num"].tolist(), dtype="Int32")
+                values = [r[name] for r in rows]
+                out[name] = pd.array(values, dtype=dtypes[name]) if name in dtypes else values
             yield out
     return run
 
 
-def page_fields(pages: DataFrame, carry: list[str] | None = None, html_col: str = "html") -> DataFrame:
+def page_fields(pages: DataFrame, carry: list[str] | None = None, html_col: str = "html",
+                fields: list[str] | None = None) -> DataFrame:
     """Parse every page's HTML into article fields and art-link hrefs (one Python pass).
 
+    Only the ``fields`` named (default all) come back from Python.
+
     ``carry`` columns (default ``page_id``) pass through unchanged, so callers
     need no join back to the page table; the parse runs where the pages are
     read, and only the parsed fields, never the HTML, reach any shuffle.
@@ -59,8 +61,9 @@ def page_fields(pages: DataFrame, carry: list[str] | None = None, html_col: str
     carry = list(carry or ["page_id"])
     src = pages.select(*carry, F.col(html_col).alias("html"))
     schema = T.StructType([src.schema[c] for c in carry]
-                          + [T.StructField(name, dtype) for name, dtype in FIELD_TYPES])
-    return src.mapInPandas(_extractor(carry), schema)
+                          + [T.StructField(name, dtype) for name, dtype in FIELD_TYPES
+                             if fields is None or name in fields])
+    return src.mapInPandas(_extractor(carry, schema.names[len(carry):]), schema)
 
 
 def is_crawlable(url: Column | str) -> Column:
@@ -90,7 +93,7 @@ def extract_articles(pages: DataFrame, keep: list[str] | None = None) -> DataFra
 
 def page_links(pages: DataFrame) -> DataFrame:
     """Distinct art-link hrefs per page, for every page (valid or not)."""
-    return page_fields(pages).select("page_id", F.explode("links").alias("href"))
+    return page_fields(pages, fields=["links"]).select("page_id", F.explode("links").alias("href"))
 
 
 def link_frontier(links: DataFrame, pages: DataFrame) -> DataFrame:
@@ -138,7 +141,7 @@ def link_edges(pages: DataFrame, current: DataFrame) -> DataFrame:
     the small parsed result is joined to the current page ids, so no HTML is
     shuffled.
     """
-    parsed = (page_fields(pages.select("page_id", "html"))
+    parsed = (page_fields(pages.filter(is_crawlable("url")).select("page_id", "html"), fields=["title", "links"])
               .filter(valid_title("title")).select("page_id", "links"))
     expandable = current.filter(is_crawlable("url")).join(parsed, "page_id")
     stored = current.select(F.col("url").alias("target"))
@@ -161,10 +164,11 @@ def reachable_pages(current: DataFrame, edges: DataFrame, seeds: DataFrame, stat
     ``seeds(url)`` start at depth 0 when stored.  Round d joins the pages reached
     at depth d to their edges; targets not reached before get depth d + 1.  The
     crawl stops when a round finds nothing, at ``max_depth``, or when ``budget``
-    urls are reached (a round that crosses the budget keeps its first urls by
-    url order).  Every round is written below ``state_dir`` with a marker naming
-    it once complete; rerunning with the same folder resumes after the last
-    complete round, which also cuts the plan's lineage at every round.  Round sizes
+    urls are reached (of a round that crosses the budget, the first urls by url
+    order are returned).  Every round is written whole below ``state_dir`` with a
+    marker naming it once complete.  Another call with the same folder and seeds
+    goes on after the last complete round, whatever its budget; other seeds have
+    rounds of their own.  This also cuts the plan's lineage at every round.  Round sizes
     are fetched to the driver to steer the loop; no url list ever is.
     """
     spark = current.sparkSession
@@ -172,26 +176,25 @@ def reachable_pages(current: DataFrame, edges: DataFrame, seeds: DataFrame, stat
     log = CommitLog(spark, state_dir)
     rounds: list[str] = []
 
-    def run_round(d: int, found: DataFrame, room: int) -> str:
-        done = log.committed(f"round_{d}")
+    start = seeds.select("url").distinct()
+    mark = start.agg(F.count("*").alias("n"), F.coalesce(
+        F.sum(F.xxhash64("url").cast("decimal(20)")), F.lit(0)).alias("total")).first()
+
+    def run_round(d: int, found: DataFrame) -> str:
+        name = f"seeds_{mark['n']}_{mark['total']}_round_{d}"
+        done = log.committed(name)
         if done is not None:
             return done
-        path = log.new_folder(f"round_{d}")
+        path = log.new_folder(name)
         found.write.parquet(path)
-        if spark.read.parquet(path).count() > room:
-            # The budget ends inside this round: keep its first urls in url order.
-            trimmed = path + "-within-budget"
-            spark.read.parquet(path).orderBy("url").limit(room).write.parquet(trimmed)
-            path = trimmed
-        return log.commit(f"round_{d}", path)
+        return log.commit(name, path)
 
     def read_reached() -> DataFrame:
         return spark.read.schema(schema).parquet(*rounds)
 
-    level0 = (seeds.select("url").distinct()
-                   .join(current, "url")
+    level0 = (start.join(current, "url")
                    .select("url", "page_id", F.lit(0).alias("depth")))
-    rounds.append(run_round(0, level0, budget))
+    rounds.append(run_round(0, level0))
     depth = 0
     total = new_count = spark.read.parquet(rounds[-1]).count()
     while depth < max_depth and new_count > 0 and total < budget:
@@ -202,8 +205,12 @@ def reachable_pages(current: DataFrame, edges: DataFrame, seeds: DataFrame, stat
                          .join(read_reached().select("url"), "url", "left_anti")
                          .join(current, "url")
                          .select("url", "page_id", F.lit(nxt).alias("depth")))
-        rounds.append(run_round(nxt, found, budget - total))
+        rounds.append(run_round(nxt, found))
         new_count = spark.read.parquet(rounds[-1]).count()
         total += new_count
         depth = nxt
-    return read_reached()
+    if total <= budget:
+        return read_reached()
+    last = spark.read.schema(schema).parquet(rounds.pop())
+    within = last.orderBy("url").limit(max(0, budget - (total - new_count)))
+    return read_reached().unionByName(within) if rounds else within
