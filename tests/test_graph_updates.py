@@ -106,22 +106,36 @@ def test_fresh_ids_skip_taken_ones(spark):
     assert second["Y"] == first["Y"] and second["X"] != first["X"] and second["X"] >= 0
 
 
-def test_match_falls_back_to_a_join_beyond_the_id_limit(g, monkeypatch):
-    def match():
-        return gr.match_edges(g, "ACTED_IN", "Person", "Movie", src_where=F.col("name") == "Ann")
-
-    def rows(m):
-        return sorted((r["src_node_id"], r["edge_id"], r["dst_title"]) for r in m.collect())
-
-    def filters_edges_by_id(m):
-        return " IN (" in m._jdf.queryExecution().optimizedPlan().toString()
-
-    narrow = match()
-    assert filters_edges_by_id(narrow)
-    monkeypatch.setattr(gr, "KEY_LIST_LIMIT", 1)
-    joined = match()
-    assert not filters_edges_by_id(joined)
-    assert rows(joined) == rows(narrow) == [(1, 100, "Film A"), (1, 101, "Film A"), (3, 103, "Film B")]
+def test_match_by_source(g):
+    found = gr.match_edges(g, "ACTED_IN", "Person", "Movie", src_where=F.col("name") == "Ann")
+    assert sorted((r["src_node_id"], r["edge_id"], r["dst_title"]) for r in found.collect()) == [
+        (1, 100, "Film A"), (1, 101, "Film A"), (3, 103, "Film B")]
+
+
+def test_linked_nodes_of_merged_people(g):
+    names = [f"New {i}" for i in range(8)]
+    merged, _ = gr.merge_nodes(g, [("Person", "name", n) for n in names])
+    linked, created = gr.create_linked(merged, "Person", F.col("name").isin(names), "Movie", {"title": "T"}, "ACTED_IN")
+    assert len({r["movie_id"] for r in created.collect()}) == 8
+    assert linked.nodes.select("node_id").distinct().count() == linked.nodes.count() == 21
+
+
+def test_new_row_without_a_free_id_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(gr, "ID_SALTS", 1)
+    rows = spark.createDataFrame([("a",)], "part string")
+    taken = rows.select(gr.derived_id(F.col("part")).alias("id"))
+    with pytest.raises(Exception, match="no free id"):
+        gr.with_fresh_ids(rows, ["part"], taken, "id", "new_id").collect()
+
+
+def test_two_hop_paths_repeat_for_parallel_edges(spark, g, scratch):
+    from tidewater.plans import graph as plans
+    # A contact with two parallel credits for one film, and a contact born too early.
+    more = spark.createDataFrame([(200, 3, 1, "HAS_CONTACT", None, None), (201, 3, 2, "HAS_CONTACT", None, None)], EDGES)
+    g.nodes.write.parquet(scratch + "/graph_nodes.parquet")
+    g.edges.union(more).write.parquet(scratch + "/graph_edges.parquet")
+    found = plans.contact_film_paths(spark, scratch, "Ann", min_earnings=30).collect()
+    assert [tuple(r) for r in found] == [(3, "Ann", 1980, 1, "Ann", 1970, 10, "Film A", 2000)] * 2
 
 
 def test_graph_update_jobs_on_tables(spark, sf001):

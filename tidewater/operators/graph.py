@@ -12,6 +12,7 @@ all edges to all nodes rely on adaptive skew handling for hot nodes.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -40,49 +41,20 @@ def _side(nodes: DataFrame, label: str | None, where: Column | None, prefix: str
     return picked.select(*[F.col(c).alias(f"{prefix}{c}") for c in nodes.columns])
 
 
-# Most predicates pick a handful of nodes (a name, a title).  Up to this many
-# matched ids are fetched and turned into an edge filter that reaches the scan;
-# beyond it the match falls back to a plain distributed join.
-KEY_LIST_LIMIT = 10000
-
-
-def bounded_ids(df: DataFrame, col: str, limit: int | None = None) -> list | None:
-    """The values of ``col`` when there are at most ``limit`` rows (default
-    ``KEY_LIST_LIMIT``), else None.  At most ``limit + 1`` values reach the driver.
-    """
-    limit = KEY_LIST_LIMIT if limit is None else limit
-    values = [r[0] for r in df.select(col).limit(limit + 1).collect()]
-    return values if len(values) <= limit else None
-
-
-def _narrow_edges(edges: DataFrame, side: DataFrame, side_id: str, edge_col: str) -> tuple[DataFrame, DataFrame]:
-    """Restrict edges to the ids of a small filtered node side, and mark that side
-    for broadcast; leave both as they are when the side is not small."""
-    ids = bounded_ids(side, side_id)
-    if ids is None:
-        return edges, side
-    # ``side`` holds at most KEY_LIST_LIMIT rows here, so broadcasting it is bounded.
-    return edges.filter(F.col(edge_col).isin(ids)), F.broadcast(side)
-
-
 def match_edges(g: Graph, edge_type: str, src_label: str | None = None, dst_label: str | None = None,
                 src_where: Column | None = None, dst_where: Column | None = None,
                 edge_where: Column | None = None) -> DataFrame:
     """Rows of (src node, edge, dst node) for edges of ``edge_type``.
 
     Node columns come back prefixed ``src_`` and ``dst_``; predicates are written
-    on the unprefixed node columns.  When a predicate selects few nodes, their
-    ids filter the edges in the scan and no edge is shuffled for that join.
+    on the unprefixed node columns.  Joins start at a filtered side; adaptive
+    execution broadcasts it when it turns out small.
     """
     edges = g.edges.filter(F.col("type") == edge_type)
     if edge_where is not None:
         edges = edges.filter(edge_where)
     src = _side(g.nodes, src_label, src_where, "src_")
     dst = _side(g.nodes, dst_label, dst_where, "dst_")
-    if src_where is not None:
-        edges, src = _narrow_edges(edges, src, "src_node_id", "src")
-    elif dst_where is not None:
-        edges, dst = _narrow_edges(edges, dst, "dst_node_id", "dst")
     if src_where is not None or dst_where is None:
         joined = src.join(edges, src["src_node_id"] == edges["src"]).join(dst, edges["dst"] == dst["dst_node_id"])
     else:
@@ -121,7 +93,7 @@ def match_two_hop(g: Graph, start_label: str, start_where: Column, first_type: s
     start = _side(g.nodes, start_label, start_where, "start_")
     mid = _side(g.nodes, mid_label, mid_where, "mid_")
     end = _side(g.nodes, end_label, None, "end_")
-    first_edges, start = _narrow_edges(g.edges.filter(F.col("type") == first_type), start, "start_node_id", "src")
+    first_edges = g.edges.filter(F.col("type") == first_type)
     e1 = first_edges.select(*[F.col(c).alias(f"e1_{c}") for c in g.edges.columns])
     e2 = g.edges.filter(F.col("type") == second_type)
     if second_where is not None:
@@ -133,30 +105,22 @@ def match_two_hop(g: Graph, start_label: str, start_where: Column, first_type: s
                  .join(end, F.col("e2_dst") == F.col("end_node_id")))
 
 
-def _id_bounds(df: DataFrame, col: str, prefix: str) -> DataFrame:
-    return df.agg(F.min(col).alias(f"{prefix}_min"), F.max(col).alias(f"{prefix}_max"))
-
-
 def create_linked(g: Graph, src_label: str, src_where: Column, label: str, props: dict,
                   edge_type: str, edge_props: dict | None = None) -> tuple[Graph, DataFrame]:
     """For every matched source node, create a new node and an edge to it.
 
-    Node and edge ids share one id space: new ids come after the largest
-    existing node or edge id, offset by the source's id (odd for the node, even
-    for the edge), so they are unique, collide with nothing and need no global
-    numbering.  Not idempotent: every run creates further copies.  Returns the
-    new graph and ``(person_id, movie_id, <props>)`` for the created pairs.
+    New ids are hashes of the source's id and a value new to each call, checked
+    against all node and edge ids.  Not idempotent: every call creates further
+    copies.  Returns the new graph and ``(person_id, movie_id, <props>)`` for the
+    created pairs.
     """
-    sources = with_label(g.nodes, src_label).filter(src_where).select(F.col("node_id").alias("person_id"))
-    bounds = (_id_bounds(g.nodes, "node_id", "n").crossJoin(_id_bounds(g.edges, "edge_id", "e"))
-              .select("n_min", F.greatest("n_max", "e_max").alias("top")))
-    offset = F.col("person_id") - F.col("n_min") + 1
-    # ``bounds`` is a single aggregate row.
-    created = (sources.crossJoin(F.broadcast(bounds))
-                      .select("person_id",
-                              (F.col("top") + 2 * offset - 1).alias("movie_id"),
-                              (F.col("top") + 2 * offset).alias("edge_id"),
-                              *[F.lit(v).alias(k) for k, v in props.items()]))
+    run = uuid.uuid4().hex
+    sources = (with_label(g.nodes, src_label).filter(src_where)
+               .select(F.col("node_id").alias("person_id"), F.lit(run).alias("_run"), F.lit("edge").alias("_kind")))
+    taken = g.nodes.select("node_id").union(g.edges.select("edge_id"))
+    created = (with_fresh_ids(with_fresh_ids(sources, ["person_id", "_run"], taken, "node_id", "movie_id"),
+                              ["person_id", "_run", "_kind"], taken, "node_id", "edge_id")
+               .select("person_id", "movie_id", "edge_id", *[F.lit(v).alias(k) for k, v in props.items()]))
     node_cols = {c: F.lit(None).cast(t) for c, t in g.nodes.dtypes}
     node_cols.update({"node_id": F.col("movie_id"), "labels": F.array(F.lit(label))})
     for k in props:
@@ -223,24 +187,23 @@ ID_SALTS = 4
 
 
 def with_fresh_ids(rows: DataFrame, parts: list[str], existing: DataFrame, id_col: str, out: str) -> DataFrame:
-    """Give each of a small set of ``rows`` an id derived from ``parts`` that is not in
+    """Give each of ``rows`` an id derived from ``parts`` that is not in
     ``existing.<id_col>``.
 
     The id is the hash of the parts; should it be taken, the hash of the parts
     with a salt 1, 2, ... is used instead, so ids stay stable across reruns and
-    never collide.  Only the candidate ids (a few per row) are broadcast; the
-    existing ids are filtered against them where they are read.
+    never collide.  If all of a row's candidates are taken, the job stops with an
+    error.
     """
     salts = F.array(*[F.lit(i) for i in range(ID_SALTS)])
     candidates = rows.select(*parts, F.explode(salts).alias("_salt")).select(
         *parts, "_salt", F.when(F.col("_salt") == 0, derived_id(*[F.col(p) for p in parts]))
                           .otherwise(derived_id(*[F.col(p) for p in parts], F.col("_salt"))).alias("_id"))
-    # The candidates are a few per parameter row, so broadcasting them is bounded.
-    taken = (existing.select(F.col(id_col).alias("_id"))
-             .join(F.broadcast(candidates.select("_id").distinct()), "_id", "left_semi"))
-    free = candidates.join(taken, "_id", "left_anti")
+    free = candidates.join(existing.select(F.col(id_col).alias("_id")), "_id", "left_anti")
     chosen = free.groupBy(*parts).agg(F.min_by("_id", "_salt").alias(out))
-    return rows.join(chosen, parts, "left")
+    numbered = rows.join(chosen, parts, "left")
+    checked = F.coalesce(F.col(out), F.raise_error(F.lit("no free id for a new row")).cast("long"))
+    return numbered.withColumn(out, checked)
 
 
 def merge_nodes(g: Graph, rows: list[tuple[str, str, str]]) -> tuple[Graph, DataFrame]:
@@ -353,12 +316,9 @@ def node_degrees(lines: DataFrame, value: str = "value") -> DataFrame:
 def most_connected(degrees: DataFrame, nodes: DataFrame, name: str = "name") -> DataFrame:
     """The id with the largest degree (ties to the smaller id) and its name, if any."""
     top = degrees.orderBy(F.col("degree").desc(), F.col("node_id").asc()).limit(1)
-    # Fetch the one id and look its node up with a filter that reaches the scan;
-    # the node table is neither shuffled nor broadcast for a single row.
-    ids = bounded_ids(top, "node_id", 1) or []
-    named = nodes.filter(F.col("node_id").isin(ids)).select("node_id", name)
-    # ``named`` holds at most one row per id, one id here.
-    return top.join(F.broadcast(named), "node_id", "left").select("node_id", name, "degree")
+    # A right join keeps the one row and lets it be the broadcast side.
+    return (nodes.select("node_id", name).join(F.broadcast(top), "node_id", "right")
+                 .select("node_id", name, "degree"))
 
 
 def least_connected(degrees: DataFrame, nodes: DataFrame, name: str = "name") -> DataFrame:
@@ -366,9 +326,4 @@ def least_connected(degrees: DataFrame, nodes: DataFrame, name: str = "name") ->
     positive = degrees.filter(F.col("degree") > 0)
     lowest = positive.agg(F.min("degree").alias("degree"))
     at_min = positive.join(F.broadcast(lowest), "degree", "left_semi")
-    named = nodes.select("node_id", name)
-    ids = bounded_ids(at_min, "node_id")
-    if ids is not None:
-        # Few ids: filter the node table in the scan and broadcast the matches.
-        named = F.broadcast(named.filter(F.col("node_id").isin(ids)))
-    return at_min.join(named, "node_id").select("node_id", name, "degree")
+    return at_min.join(nodes.select("node_id", name), "node_id").select("node_id", name, "degree")

@@ -156,6 +156,32 @@ ORDER BY e2.earnings DESC
 """
 
 
+def contact_film_paths(spark: SparkSession, base: str, start: str = HOT_PERSON,
+                       min_born: int = 1960, min_earnings: int = 10000000) -> DataFrame:
+    """A person, their contacts born in or after 1960, and the films of those contacts' well-paid roles."""
+    paths = gr.match_two_hop(_graph(spark, base), "Person", F.col("name") == start, "HAS_CONTACT", "Person",
+                             "ACTED_IN", "Movie", mid_where=F.col("born") >= min_born,
+                             second_where=F.col("earnings") >= min_earnings)
+    columns = {"start_node_id": "person_id", "start_name": "person_name", "start_born": "person_born",
+               "mid_node_id": "contact_id", "mid_name": "contact_name", "mid_born": "contact_born",
+               "end_node_id": "movie_id", "end_title": "movie_title", "end_released": "movie_released"}
+    return paths.select(*[F.col(c).alias(name) for c, name in columns.items()])
+
+
+CONTACT_FILM_PATHS_SQL = f"""
+SELECT s.node_id AS person_id, s.name AS person_name, s.born AS person_born, c.node_id AS contact_id,
+       c.name AS contact_name, c.born AS contact_born, m.node_id AS movie_id, m.title AS movie_title,
+       m.released AS movie_released
+FROM graph_nodes s
+JOIN graph_edges e1 ON e1.src = s.node_id AND e1.type = 'HAS_CONTACT'
+JOIN graph_nodes c ON c.node_id = e1.dst
+JOIN graph_edges e2 ON e2.src = c.node_id AND e2.type = 'ACTED_IN'
+JOIN graph_nodes m ON m.node_id = e2.dst
+WHERE s.name = '{HOT_PERSON}' AND list_contains(s.labels, 'Person') AND list_contains(c.labels, 'Person')
+  AND list_contains(m.labels, 'Movie') AND c.born >= 1960 AND e2.earnings >= 10000000
+"""
+
+
 def create_linked_movie(spark: SparkSession, base: str, name: str = HOT_PERSON,
                         title: str = "Lantern Road") -> DataFrame:
     """A new film and an acting credit to it for every person with the name; writes the graph."""
