@@ -2,25 +2,15 @@
 
 * ``approx_quantiles``: Spark's ``percentile_approx`` (Greenwald-Khanna
   summaries merged across tasks).
-* ``frequent_items``: heavy hitters with a guaranteed error bound, using
-  Misra-Gries summaries.  Each task folds its rows into a summary of at most
-  ``capacity`` counters (an exact local count pruned by subtracting the
-  (capacity+1)-th largest count); summaries are summed per item with a tiny
-  shuffle.  By the mergeability of these summaries
-  (Agarwal et al., "Mergeable Summaries", PODS 2012), every estimate
-  undercounts by at most N / (capacity + 1), where N is the number of items.
+* ``frequent_items``: heavy hitters by Spark's ``approx_top_k``.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def approx_quantiles(df: DataFrame, col: str, probs: list[float], accuracy: int = 10000,
@@ -38,50 +28,16 @@ def approx_quantiles(df: DataFrame, col: str, probs: list[float], accuracy: int
              .select(F.col("_p.q").alias("q"), F.col("_p.v").cast(value_type).alias(col)))
 
 
-def _prune(counts: Counter, capacity: int) -> Counter:
-    """Misra-Gries reduction: subtract the (capacity+1)-th largest count, keep positives."""
-    if len(counts) <= capacity:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[capacity]
-    return Counter({k: v - cut for k, v in counts.items() if v > cut})
+def frequent_items(items: DataFrame, col: str, support: float, out: str = "item") -> DataFrame:
+    """Items whose count is at least ``support * N``, with estimated counts ``n``.
 
-
-def _summaries(capacity: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary: Counter = Counter()
-        seen = 0
-        for batch in batches:
-            items = batch["item"].dropna()
-            seen += len(items)
-            summary.update(items.value_counts().to_dict())
-            summary = _prune(summary, capacity)
-        rows = pd.DataFrame({"item": list(summary.keys()), "n": list(summary.values()),
-                             "seen": [0] * len(summary)})
-        total = pd.DataFrame({"item": [None], "n": [0], "seen": [seen]})
-        yield pd.concat([rows, total], ignore_index=True).astype({"n": "int64", "seen": "int64"})
-    return run
-
-
-def frequent_items(items: DataFrame, col: str, support: float, epsilon: float | None = None,
-                   out: str = "item") -> DataFrame:
-    """Items whose count is at least ``support * N``, with counts within ``epsilon * N``.
-
-    ``epsilon`` defaults to ``support / 10``.  The result holds every item with
-    exact count >= support * N and none with exact count below
-    (support - epsilon) * N; ``n`` is the Misra-Gries estimate, which
-    undercounts by less than epsilon * N.  One pass over the data.
+    One aggregate: Spark's ``approx_top_k`` sketch, with room for 60 times as
+    many items as can reach the support, and the number N of non-null items.
     """
-    eps = epsilon if epsilon is not None else support / 10.0
-    capacity = int(math.ceil(1.0 / eps))
-    schema = T.StructType([T.StructField("item", T.StringType()), T.StructField("n", T.LongType()),
-                           T.StructField("seen", T.LongType())])
-    local = items.select(F.col(col).cast("string").alias("item")).mapInPandas(_summaries(capacity), schema)
-    merged = local.groupBy("item").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"))
-    # The grand total N is one row; broadcasting it is bounded.
-    total = merged.filter(F.col("item").isNull()).select(F.col("seen").alias("_N"))
-    counters = merged.filter(F.col("item").isNotNull()).select("item", "n")
-    threshold = (support - eps) * F.col("_N")
-    return (counters.crossJoin(F.broadcast(total))
-                    .select(F.col("item").alias(out), F.col("n"), threshold.alias("_t"))
-                    .filter((F.col("n") > 0) & (F.col("n") >= F.col("_t")))
-                    .drop("_t"))
+    most = math.ceil(1 / (0.9 * support))
+    item = F.col(col).cast("string")
+    top = items.filter(item.isNotNull()).agg(
+        F.call_function("approx_top_k", item, F.lit(most), F.lit(min(60 * most, 1_000_000))).alias("_top"),
+        F.count("*").alias("_all"))
+    return (top.select(F.inline("_top"), "_all").filter(F.col("count") >= support * F.col("_all"))
+               .select(F.col("item").alias(out), F.col("count").alias("n")))

@@ -6,7 +6,10 @@ repeat rows; ``movie_titles(movie_id, title, release_date)``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.operators import ratings as rt
 from tidewater.operators import splits
@@ -80,24 +83,25 @@ FROM movie_ratings
 def kfold_split(spark: SparkSession, base: str, k: int = 5, out: str | None = None) -> DataFrame:
     """Ratings in user, movie order cut into k contiguous folds.
 
-    Writes the labelled rows partitioned by fold below ``out`` (by default a
-    new folder below the shared checkpoint folder): fold i's test set is
-    partition i and its training set the other partitions, so every fold's pair
-    of sets is read with partition pruning (``fold_sets``) instead of being
-    copied k times.
+    Writes below ``out`` (by default a new folder below the shared checkpoint
+    folder) the labelled rows, and a training and a test set for every fold
+    (``sets/for_fold=I/part=train`` and ``part=test``); ``fold_sets`` reads them.
     """
     ratings = load_table(spark, base, "movie_ratings")
     labelled = splits.kfold(ratings, KFOLD_ORDER, k)
     out = out or work_path(spark, f"kfold_{k}")
-    labelled.write.partitionBy("fold").parquet(out)
-    return (spark.read.parquet(out)
-                 .select("user_id", "movie_id", "rating", "rated_at", "fold"))
+    labelled.write.partitionBy("fold").parquet(os.path.join(out, "rows"))
+    rows = spark.read.parquet(os.path.join(out, "rows")).select("user_id", "movie_id", "rating", "rated_at", "fold")
+    part = F.when(F.col("fold") == F.col("for_fold"), "test").otherwise("train")
+    (rows.withColumn("for_fold", F.explode(F.sequence(F.lit(1), F.lit(k)))).withColumn("part", part)
+         .write.partitionBy("for_fold", "part").parquet(os.path.join(out, "sets")))
+    return rows
 
 
 def fold_sets(spark: SparkSession, folder: str, fold: int) -> tuple[DataFrame, DataFrame]:
     """(training, test) sets of one fold from a folder written by ``kfold_split``."""
-    rows = spark.read.parquet(folder)
-    return rows.filter(rows.fold != fold), rows.filter(rows.fold == fold)
+    own = spark.read.parquet(os.path.join(folder, "sets")).filter(F.col("for_fold") == fold).drop("for_fold")
+    return own.filter("part = 'train'").drop("part"), own.filter("part = 'test'").drop("part")
 
 
 KFOLD_SPLIT_SQL = """
