@@ -62,6 +62,7 @@ def test_initials(spark):
 
 @pytest.mark.parametrize("text,expected", [
     ("2020-04-09T08:38:27+02:00", dt.datetime(2020, 4, 9, 6, 38, 27)),
+    ("2021-03-04T10:11:12+01", dt.datetime(2021, 3, 4, 9, 11, 12)),
     ("2019-04-09T13:44:30Z", dt.datetime(2019, 4, 9, 13, 44, 30)),
     ("2021-11-21T18:25CET", dt.datetime(2021, 11, 21, 17, 25)),
     ("2021-07-21T18:25CEST", dt.datetime(2021, 7, 21, 16, 25)),

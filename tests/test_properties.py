@@ -42,6 +42,13 @@ def test_histogram_edge_values(spark):
     assert [r["n"] for r in rows] == [1, 2]
 
 
+def test_histogram_value_on_a_rounded_edge(spark):
+    df = spark.createDataFrame([(float(i),) for i in (0, 9, 18)], "v double")
+    rows = equal_width_histogram(df, "v", bins=14).filter("n > 0").orderBy("bin").collect()
+    assert [r["bin"] for r in rows] == [1, 8, 14]
+    assert all(r["bin_lo"] <= v for r, v in zip(rows, (0, 9, 18)))
+
+
 def test_cumulative_ends_at_dated_rows(spark, odd):
     got = articles.articles_by_month_cumulative(spark, odd).orderBy("month").collect()
     dated = art.normalize_articles(art.dedup_first(load_table(spark, odd, "articles"))) \

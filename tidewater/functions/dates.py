@@ -28,6 +28,8 @@ def parse_article_date(c: Column | str) -> Column:
     s = F.regexp_replace(s, r"[zZ]$", "+00:00")
     # An offset written without a colon gets one.
     s = F.regexp_replace(s, r"(T[0-9:.]+[+-]\d{2})(\d{2})$", "$1:$2")
+    # An offset of hours only gets minutes.
+    s = F.regexp_replace(s, r"(T[0-9:.]+[+-]\d{2})$", "$1:00")
     # Minutes without seconds get ':00'.
     s = F.regexp_replace(s, r"(T\d{2}:\d{2})([+-]\d{2}:\d{2})?$", "$1:00$2")
     # No offset means UTC.

@@ -32,7 +32,12 @@ def equal_width_histogram(df: DataFrame, col: str, bins: int | None = None,
     if lo == hi:
         lo, hi = lo - 0.5, hi + 0.5
     width = (hi - lo) / n_bins
-    index = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)) + 1, F.lit(n_bins)).cast("int")
+    # The quotient can fall on the other side of an edge by rounding, so it is
+    # compared with the edges as they are returned.
+    near = F.floor((F.col("v") - F.lit(lo)) / F.lit(width)) + 1
+    index = (near + F.when(F.col("v") >= F.lit(lo) + near * F.lit(width), 1)
+                     .when(F.col("v") < F.lit(lo) + (near - 1) * F.lit(width), -1).otherwise(0))
+    index = F.greatest(F.least(index, F.lit(n_bins)), F.lit(1)).cast("int")
     counts = values.groupBy(index.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     all_bins = spark.range(1, n_bins + 1).select(F.col("id").cast("int").alias("bin"))
     return (all_bins.join(counts, "bin", "left")
