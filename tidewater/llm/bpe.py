@@ -1,6 +1,6 @@
 """BPE encoding of whole corpora and decoding, equal to a tokenizer file's own.
 
-Words (between ASCII white space) are encoded once per task and remembered.  A
+Words (between ASCII white space) are encoded once per worker and remembered.  A
 long text without white space cannot be split like that.  It is cut into halves
 again and again; the pieces are encoded in parallel and concatenated as a tree:
 around every join a growing window is encoded anew, until its tokens agree with
@@ -13,7 +13,10 @@ when the file is loaded.  Null and blank texts have no tokens.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +38,21 @@ CHUNK = 4096
 Token = tuple[int, int, int]
 
 
+@contextmanager
+def _threads(on: bool) -> Iterator[None]:
+    """Let the tokenizers library use threads or not; each thread keeps memory of its own."""
+    name = "TOKENIZERS_PARALLELISM"
+    before = os.environ.get(name)
+    os.environ[name] = "true" if on else "false"
+    try:
+        yield
+    finally:
+        if before is None:
+            del os.environ[name]
+        else:
+            os.environ[name] = before
+
+
 def _run_in_common(a: list[Token], b: list[Token], last: bool) -> tuple[int, int] | None:
     """Where ``AGREE`` tokens in a row are the same in both: their places in ``a`` and ``b``."""
     places = {t: i for i, t in enumerate(b)}
@@ -61,10 +79,12 @@ class Encoder:
         self.known: dict[bytes, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        with _threads(False):
+            return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _tokens(self, texts: list[str], starts: list[int]) -> list[list[Token]]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
+        with _threads(len(texts) > 1):
+            found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
         return [[(i, a + at, b + at) for i, (a, b) in zip(e.ids, e.offsets)] for e, at in zip(found, starts)]
 
     def _join(self, text: str, left: list[Token], right: list[Token], low: int, cut: int, high: int) -> list[Token]:
@@ -125,13 +145,18 @@ class Decoder:
         return [" ".join(map(self.tokens.__getitem__, row)) for row in ids]
 
 
+# A worker process runs many tasks; it loads a tokenizer and learns words once.
+_encoder = lru_cache(maxsize=1)(Encoder)
+_decoder = lru_cache(maxsize=1)(Decoder)
+
+
 def encode(docs: DataFrame, tokenizer: str, text: str = "text", piece: int = PIECE) -> DataFrame:
     """Replace ``text`` by ``ids``, a binary column of little-endian unsigned 32-bit token ids."""
     limit_arrow_batches(docs.sparkSession)
     others = [c for c in docs.columns if c != text]
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer, piece)
+        encoder = _encoder(tokenizer, piece)
         for batch in batches:
             ids = pa.array(encoder.encode(batch.column(len(others)).to_pylist()), pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids], [*others, "ids"])
@@ -145,7 +170,7 @@ def decode(docs: DataFrame, tokenizer: str, ids: str = "ids") -> DataFrame:
     names = docs.columns
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = Decoder(tokenizer)
+        decoder = _decoder(tokenizer)
         for batch in batches:
             texts = pa.array(decoder.decode(batch.column(names.index(ids)).to_pylist()), pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*names, "decoded"])

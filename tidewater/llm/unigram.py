@@ -2,10 +2,10 @@
 
 A unigram tokenizer splits a word into the pieces whose costs add up to the least.
 The least cost of a word's beginning is the same for every word that starts so.
-Each task puts the distinct words it meets into a trie; a node holds the least cost
+Each worker puts the distinct words it meets into a trie; a node holds the least cost
 and the number of pieces of its prefix, computed from the nodes above it, and a
 word's count is read at its last node.  A document's count is the sum over its
-words.  Only counts per task are remembered, so nothing is shuffled.
+words.  Workers share nothing, so nothing is shuffled.
 
 Characters outside the vocabulary count one token per UTF-8 byte.  Null and blank
 texts have no tokens.
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -107,13 +108,19 @@ class TokenCounter:
         return [(len(row), sum(map(self.counts.__getitem__, row))) for row in words]
 
 
+@lru_cache(maxsize=1)
+def _counter(model: str) -> TokenCounter:
+    """The counter of a worker process, kept from task to task."""
+    return TokenCounter(piece_costs(model))
+
+
 def token_counts(docs: DataFrame, model: str, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """``keep``, ``n_words`` and ``n_tokens`` of every document; ``model`` is a SentencePiece file."""
     limit_arrow_batches(docs.sparkSession)
     source = docs.select(*keep, F.col(text).alias("_text"))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TokenCounter(piece_costs(model))
+        counter = _counter(model)
         for batch in batches:
             totals = counter.totals(batch.column(len(keep)).to_pylist())
             yield pa.RecordBatch.from_arrays(
