@@ -146,8 +146,14 @@ class Decoder:
 
 
 # A worker process runs many tasks; it loads a tokenizer and learns words once.
-_encoder = lru_cache(maxsize=1)(Encoder)
-_decoder = lru_cache(maxsize=1)(Decoder)
+@lru_cache(maxsize=1)
+def _encoder(path: str, piece: int) -> Encoder:
+    return Encoder(path, piece)
+
+
+@lru_cache(maxsize=1)
+def _decoder(path: str) -> Decoder:
+    return Decoder(path)
 
 
 def encode(docs: DataFrame, tokenizer: str, text: str = "text", piece: int = PIECE) -> DataFrame:
