@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import ws_tokens
+from tidewater.session import checkpointed
 
 LONG_MAX = 9223372036854775807
 
@@ -118,9 +119,10 @@ def create_linked(g: Graph, src_label: str, src_where: Column, label: str, props
     sources = (with_label(g.nodes, src_label).filter(src_where)
                .select(F.col("node_id").alias("person_id"), F.lit(run).alias("_run"), F.lit("edge").alias("_kind")))
     taken = g.nodes.select("node_id").union(g.edges.select("edge_id"))
-    created = (with_fresh_ids(with_fresh_ids(sources, ["person_id", "_run"], taken, "node_id", "movie_id"),
-                              ["person_id", "_run", "_kind"], taken, "node_id", "edge_id")
-               .select("person_id", "movie_id", "edge_id", *[F.lit(v).alias(k) for k, v in props.items()]))
+    created = checkpointed(
+        with_fresh_ids(with_fresh_ids(sources, ["person_id", "_run"], taken, "node_id", "movie_id"),
+                       ["person_id", "_run", "_kind"], taken, "node_id", "edge_id")
+        .select("person_id", "movie_id", "edge_id", *[F.lit(v).alias(k) for k, v in props.items()]))
     node_cols = {c: F.lit(None).cast(t) for c, t in g.nodes.dtypes}
     node_cols.update({"node_id": F.col("movie_id"), "labels": F.array(F.lit(label))})
     for k in props:
@@ -164,11 +166,11 @@ def label_by_total(g: Graph, edge_type: str, prop: str, minimum: int, label: str
     edges = g.edges.filter(F.col("type") == edge_type).select("src", "dst", prop)
     src_ids = with_label(g.nodes, src_label).select(F.col("node_id").alias("src"))
     dst_ids = with_label(g.nodes, dst_label).select(F.col("node_id").alias("dst"))
-    totals = (edges.join(dst_ids, "dst", "left_semi")
-                   .groupBy("src").agg(F.sum(prop).alias(total_name))
-                   .join(src_ids, "src", "left_semi")
-                   .filter(F.col(total_name) >= minimum)
-                   .select(F.col("src").alias("node_id"), total_name))
+    totals = checkpointed(edges.join(dst_ids, "dst", "left_semi")
+                               .groupBy("src").agg(F.sum(prop).alias(total_name))
+                               .join(src_ids, "src", "left_semi")
+                               .filter(F.col(total_name) >= minimum)
+                               .select(F.col("src").alias("node_id"), total_name))
     marked = g.nodes.join(totals.select("node_id", F.lit(True).alias("_hit")), "node_id", "left")
     new_nodes = marked.select(*[
         F.when(F.col("_hit"), add_label(F.col("labels"), label)).otherwise(F.col("labels")).alias("labels")
@@ -231,6 +233,7 @@ def merge_nodes(g: Graph, rows: list[tuple[str, str, str]]) -> tuple[Graph, Data
     matched = matched_parts[0]
     for part in matched_parts[1:]:
         matched = matched.unionByName(part)
+    matched = checkpointed(matched)
     missing = wanted.join(matched.select("label", "key", "value").distinct(), ["label", "key", "value"],
                           "left_anti")
     new_cols = []
@@ -242,7 +245,8 @@ def merge_nodes(g: Graph, rows: list[tuple[str, str, str]]) -> tuple[Graph, Data
         else:
             new_cols.append(F.when(F.col("key") == c, F.col("value").cast(node_types[c]))
                              .otherwise(F.lit(None).cast(t)).alias(c))
-    created = with_fresh_ids(missing, ["label", "key", "value"], g.nodes, "node_id", "_new_id").select(*new_cols)
+    created = checkpointed(
+        with_fresh_ids(missing, ["label", "key", "value"], g.nodes, "node_id", "_new_id").select(*new_cols))
     result = (matched.select(*g.nodes.columns, F.lit(False).alias("created"))
                      .unionByName(created.select(*g.nodes.columns, F.lit(True).alias("created"))))
     return Graph(g.nodes.unionByName(created), g.edges), result
@@ -266,8 +270,8 @@ def merge_edge_counter(g: Graph, pairs: list[tuple[str, str]], edge_type: str =
             .select(F.col("node_id").alias("src"), F.col(src_key).alias("src_value")))
     dsts = (with_label(g.nodes, dst_label).filter(F.col(dst_key).isin(sorted({b for _, b in pairs})))
             .select(F.col("node_id").alias("dst"), F.col(dst_key).alias("dst_value")))
-    wanted = (F.broadcast(listed).join(srcs, "src_value").join(dsts, "dst_value")
-                                 .groupBy("src", "dst").agg(F.sum("_n").alias("_n")))
+    wanted = checkpointed(F.broadcast(listed).join(srcs, "src_value").join(dsts, "dst_value")
+                                             .groupBy("src", "dst").agg(F.sum("_n").alias("_n")))
     typed = F.col("type") == edge_type
     keyed = g.edges.join(wanted, ["src", "dst"], "left")
     hit = typed & F.col("_n").isNotNull()
@@ -291,7 +295,7 @@ def merge_edge_counter(g: Graph, pairs: list[tuple[str, str]], edge_type: str =
             new_cols.append(F.col("_n").cast(edge_types[c]).alias(c))
         else:
             new_cols.append(F.lit(None).cast(t).alias(c))
-    created = missing.select(*new_cols)
+    created = checkpointed(missing.select(*new_cols))
     new_edges = updated.drop("_hit").unionByName(created)
     report = (updated.filter("_hit").select("src", "dst", counter, F.lit(False).alias("created"))
               .unionByName(created.select("src", "dst", counter, F.lit(True).alias("created"))))

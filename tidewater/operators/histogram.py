@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.session import checkpoint_root
+from tidewater.session import checkpointed
 
 
 def equal_width_histogram(df: DataFrame, col: str, bins: int | None = None,
@@ -19,10 +19,9 @@ def equal_width_histogram(df: DataFrame, col: str, bins: int | None = None,
     distributed ``range`` joined to the counts, so bins without values get 0.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     # The values feed two passes (bounds, then counts); checkpointing them keeps
     # the work that produced them (text scans, dedup) from running twice.
-    values = df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull()).checkpoint()
+    values = checkpointed(df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull()))
     stats = values.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
     schema = "bin int, bin_lo double, bin_hi double, n bigint"
     if stats is None or stats["n"] == 0:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.session import checkpoint_root
+from tidewater.session import checkpointed
 
 EXPAND_CHUNK = 4096
 
@@ -55,14 +55,17 @@ def holdout_per_key(df: DataFrame, key: str, order: list[str], start: int, stop:
     """
     cols = df.columns
     ordering = [F.col(c).asc() for c in order] + [F.col(c).asc() for c in cols if c not in order and c != key]
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_a"))
+    # Structs with nulls in the same fields are equal, so a plain join on the whole
+    # row keeps nulls and finds the log partitioned as the aggregate left it.
+    counted = (df.select(F.struct(*cols).alias("_row")).groupBy("_row").agg(F.count(F.lit(1)).alias("_a"))
+                 .select("_row", "_row.*", "_a"))
     by_key = Window.partitionBy(key).orderBy(*ordering)
     head = counted.withColumn("_rn", F.row_number().over(by_key)).filter(F.col("_rn") <= stop)
     before = F.coalesce(F.sum("_a").over(by_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     placed = head.withColumn("_before", before)
     first = F.greatest(F.col("_before") + 1, F.lit(start))
     last = F.least(F.col("_before") + F.col("_a"), F.lit(stop))
-    test = (placed.select(*cols, (last - first + 1).alias("_t"))
+    test = (placed.select("_row", *cols, (last - first + 1).alias("_t"))
                   .filter(F.col("_t") > 0))
     if max_test > 0:
         overall = [F.col(c).asc() for c in (global_order or order)] + [F.col(c).asc() for c in cols]
@@ -71,13 +74,11 @@ def holdout_per_key(df: DataFrame, key: str, order: list[str], start: int, stop:
         ahead = F.coalesce(F.sum("_t").over(Window.orderBy(*overall).rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0))
         test = (leading.withColumn("_ahead", ahead)
-                       .select(*cols, F.least(F.col("_t"), F.greatest(F.lit(max_test) - F.col("_ahead"), F.lit(0)))
+                       .select("_row", F.least(F.col("_t"), F.greatest(F.lit(max_test) - F.col("_ahead"), F.lit(0)))
                                .alias("_t"))
                        .filter(F.col("_t") > 0))
-    a, t = counted.alias("a"), test.alias("t")
-    same = [F.col(f"a.{c}").eqNullSafe(F.col(f"t.{c}")) for c in cols]
-    both = a.join(t, same, "left").select(
-        *[F.col(f"a.{c}").alias(c) for c in cols], F.coalesce(F.col("t._t"), F.lit(0)).alias("_t"), "a._a")
+    both = counted.select("_row", "_a").join(test.select("_row", "_t"), "_row", "left").select(
+        "_row.*", F.coalesce("_t", F.lit(0)).alias("_t"), "_a")
     tagged = both.select(*cols, F.explode(F.array(
         F.struct(F.lit("test").alias("s"), F.col("_t").alias("c")),
         F.struct(F.lit("base").alias("s"), (F.col("_a") - F.col("_t")).alias("c")),
@@ -96,14 +97,12 @@ def positions(df: DataFrame, order: list[str], partitions: int | None = None) ->
     broadcast.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
     ordering = [F.col(c).asc() for c in order]
     distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
-    ranged = (distinct.repartitionByRange(n_parts, *ordering)
-                      .withColumn("_part", F.spark_partition_id())
-                      .checkpoint())
+    ranged = checkpointed(distinct.repartitionByRange(n_parts, *ordering)
+                                  .withColumn("_part", F.spark_partition_id()))
     in_part = Window.partitionBy("_part").orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.coalesce(F.sum("_c").over(in_part), F.lit(0)))
     totals = ranged.groupBy("_part").agg(F.sum("_c").alias("_size"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.text import WHITESPACE_CLASS
 from tidewater.operators import feeds
-from tidewater.session import work_path
+from tidewater.session import checkpointed, work_path
 from tidewater.sources import load_table
 
 
@@ -68,7 +68,7 @@ def max_temperature_by_station(spark: SparkSession, base: str, report: bool = Tr
 
     Unparseable lines are written to a quarantine table.
     """
-    result = feeds.max_reading(_weather(spark, base)[0], "station", "TMAX", 0.1)
+    result = checkpointed(feeds.max_reading(_weather(spark, base)[0], "station", "TMAX", 0.1))
     if report:
         print_station_maxima(result)
     return result
