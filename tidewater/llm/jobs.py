@@ -86,4 +86,5 @@ def plan_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     taken = F.aggregate("copies", F.lit(0).cast("long"), lambda total, c: total + c["words"])
     return (mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"),
                          F.get("copies", F.lit(0))["position"].alias("position"))
-                 .orderBy(F.col("position").asc_nulls_last()))
+                 # Documents left out have no position; their ids spread them over the sort's tasks.
+                 .orderBy(F.col("position").asc_nulls_last(), "doc_id"))
