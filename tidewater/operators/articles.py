@@ -268,3 +268,21 @@ def corpus_records(df: DataFrame, order: str = "article_id") -> DataFrame:
     record = F.concat(F.lit('"'), F.coalesce("title", F.lit("")), F.lit('"\n'),
                       F.coalesce("text", F.lit("")), F.lit("\n\n\n"))
     return df.select(order, record.alias("record"))
+
+
+def keywords(df: DataFrame, k: int = 5, key: str = "article_id", body: str = "text") -> DataFrame:
+    """The ``k`` words per article that are frequent in it and rare in the others.
+
+    A word's score is its count times the logarithm of the share of articles
+    without it, ``ln((N + 1) / (d + 1))``; ties go to the first word by code point.
+    """
+    counts = (df.select(key, F.explode(text.words(body)).alias("word"))
+                .groupBy(key, "word").agg(F.count("*").alias("n")))
+    spread = counts.groupBy("word").agg(F.count("*").alias("d"))
+    total = df.agg(F.count("*").alias("total"))
+    score = F.round(F.col("n") * F.log((F.col("total") + 1) / (F.col("d") + 1)), 6)
+    best = Window.partitionBy(key).orderBy(F.desc("score"), "word")
+    return (counts.join(spread, "word").crossJoin(F.broadcast(total))
+                  .select(key, "word", "n", score.alias("score"))
+                  .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+                  .select(key, "rank", "word", "n", "score"))

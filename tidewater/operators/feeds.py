@@ -126,3 +126,19 @@ def average_by_key(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
 def format_readings(df: DataFrame, key: str, value: str, digits: int = 2) -> DataFrame:
     """Printable lines ``'<key>\t<value with digits decimals>C'``."""
     return df.select(F.format_string(f"%s\t%.{digits}fC", F.col(key), F.col(value)).alias("line"))
+
+
+def monthly_climate(readings: DataFrame) -> DataFrame:
+    """Mean high and low in degrees and total precipitation in millimetres per station and month.
+
+    ``month`` is its first day.  Readings are in tenths; a measure without
+    readings in a month is null, and months without any get no row.
+    """
+    def tenths(kind: str) -> Column:
+        return F.when(F.col("entry_type").contains(kind), F.col("value"))
+
+    return (readings.filter(F.coalesce(*map(tenths, ("TMAX", "TMIN", "PRCP"))).isNotNull())
+                    .groupBy("station", F.trunc("obs_date", "month").alias("month"))
+                    .agg((F.avg(tenths("TMAX")) / 10).alias("mean_high"),
+                         (F.avg(tenths("TMIN")) / 10).alias("mean_low"),
+                         (F.sum(tenths("PRCP")) / 10).alias("precipitation")))

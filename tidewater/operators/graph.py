@@ -12,6 +12,7 @@ all edges to all nodes rely on adaptive skew handling for hot nodes.
 
 from __future__ import annotations
 
+import os
 import uuid
 from dataclasses import dataclass
 
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import ws_tokens
-from tidewater.session import checkpointed
+from tidewater.session import checkpointed, work_path
 
 LONG_MAX = 9223372036854775807
 
@@ -331,3 +332,58 @@ def least_connected(degrees: DataFrame, nodes: DataFrame, name: str = "name") ->
     lowest = positive.agg(F.min("degree").alias("degree"))
     at_min = positive.join(F.broadcast(lowest), "degree", "left_semi")
     return at_min.join(nodes.select("node_id", name), "node_id").select("node_id", name, "degree")
+
+
+def co_appearances(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Distinct links ``(src, dst)`` in both directions between a line's first id and the others."""
+    pair = (lines.select(F.explode(F.array(ws_tokens(value))).alias("_p"))
+                 .select(F.get("_p", F.lit(0)).cast("long").alias("a"), F.explode("_p").alias("b"))
+                 .select("a", F.col("b").cast("long").alias("b")).filter("a != b"))
+    return pair.union(pair.select("b", "a")).toDF("src", "dst").distinct()
+
+
+def steps_from(links: DataFrame, start: DataFrame) -> DataFrame:
+    """``(id, steps)``: the fewest links from any ``start`` id to every id that can be reached.
+
+    ``links`` holds ``(src, dst)`` and is read in every round, so it should be
+    stored; ``start`` holds ``id``.  A round follows the links of the ids found
+    last and is written to shared storage; rounds end when nothing new is found.
+    """
+    spark = links.sparkSession
+    out = work_path(spark, "steps")
+    found = start.select("id").distinct()
+    schema = f"id {found.schema['id'].dataType.simpleString()}, steps int"
+    steps = 0
+    while True:
+        found.write.parquet(os.path.join(out, f"steps={steps}"))
+        reached = spark.read.schema(schema).parquet(out)
+        last = reached.filter(F.col("steps") == steps).select(F.col("id").alias("src"))
+        if last.isEmpty():
+            return reached
+        found = (links.join(last, "src").select(F.col("dst").alias("id")).distinct()
+                      .join(reached.select("id"), "id", "left_anti"))
+        steps += 1
+
+
+def link_importance(ids: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
+    """``(id, importance)``, where an id passes its importance on to those it links to in equal parts.
+
+    ``ids`` holds distinct ``id`` values and ``links`` distinct ``(src, dst)``
+    among them.  What ids without links hold is shared by all, and the mean is
+    one.  Rounds end when no value changes by more than ``tolerance`` of itself.
+    """
+    fanout = links.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("fanout"))
+    state = checkpointed(ids.select("id").join(fanout, "id", "left")
+                            .select("id", "fanout", F.lit(1.0).alias("importance")))
+    unlinked = F.avg(F.when(F.col("fanout").isNull(), F.col("importance")).otherwise(0.0))
+    shared = state.agg(unlinked).first()[0]
+    while shared is not None:
+        passed = (links.join(state, links["src"] == state["id"])
+                       .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("importance") / F.col("fanout")).alias("passed")))
+        value = 1 - damping + damping * (F.coalesce("passed", F.lit(0.0)) + shared)
+        state = checkpointed(state.join(passed, "id", "left").select(
+            "id", "fanout", value.alias("importance"), F.abs(value / F.col("importance") - 1).alias("change")))
+        change, shared = state.agg(F.max("change"), unlinked).first()
+        if change <= tolerance:
+            break
+    return state.select("id", "importance")

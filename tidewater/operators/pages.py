@@ -214,3 +214,44 @@ def reachable_pages(current: DataFrame, edges: DataFrame, seeds: DataFrame, stat
     last = spark.read.schema(schema).parquet(rounds.pop())
     within = last.orderBy("url").limit(max(0, budget - (total - new_count)))
     return read_reached().unionByName(within) if rounds else within
+
+
+def quality_by_host(pages: DataFrame) -> DataFrame:
+    """Per host, how many pages there are and how many lack a heading, a date or a comment count.
+
+    The host of a url without ``://`` is null.  Dates and comments are counted
+    over valid articles only.
+    """
+    host = F.when(F.contains("url", F.lit("://")), F.lower(F.regexp_extract("url", r"(?s)^.*?://([^/?#]*)", 1)))
+    fields = page_fields(pages, carry=["url", "fetched_at"], fields=["title", "date", "comments_num"])
+    valid = F.coalesce(is_crawlable("url"), F.lit(False)) & valid_title("title")
+    return fields.groupBy(host.alias("host")).agg(
+        F.count("*").alias("n_pages"),
+        F.count_if(F.col("title").isNull()).alias("n_no_heading"),
+        F.count_if(valid).alias("n_articles"),
+        F.count_if(valid & (F.col("date").isNull() | (F.col("date") == "NULL"))).alias("n_no_date"),
+        F.count_if(valid & F.col("comments_num").isNull()).alias("n_bad_comments"),
+        F.max("fetched_at").alias("last_fetched"))
+
+
+def article_versions(articles: DataFrame) -> DataFrame:
+    """Runs of equal fetches per link, each with the time span in which it was current.
+
+    ``articles`` holds one row per fetch with ``fetched_at`` and is read twice:
+    runs are found on digests of the content, and texts join the first page of
+    each run, so no sort carries texts.
+    """
+    content = ["title", "text", "img_count", "categories", "date", "comments_num"]
+    fetches = articles.select("link", "page_id", "fetched_at",
+                              F.sha2(F.to_json(F.struct(*content)), 256).alias("digest"))
+    by_time = Window.partitionBy("link").orderBy("fetched_at", "page_id")
+    changed = F.coalesce(F.lag("digest").over(by_time) != F.col("digest"), F.lit(True))
+    runs = (fetches.withColumn("changed", changed.cast("int"))
+                   .withColumn("version", F.sum("changed").over(by_time).cast("int"))
+                   .groupBy("link", "version")
+                   .agg(F.min(F.struct("fetched_at", "page_id")).alias("first"), F.count("*").alias("n_fetches")))
+    spans = runs.select("link", "version", F.col("first.page_id").alias("page_id"),
+                        F.col("first.fetched_at").alias("valid_from"),
+                        F.lead("first.fetched_at").over(Window.partitionBy("link").orderBy("version")).alias("valid_to"),
+                        "n_fetches")
+    return spans.join(articles.select("page_id", *content), "page_id").select(*spans.columns, *content)

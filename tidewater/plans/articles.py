@@ -17,7 +17,7 @@ from tidewater.operators import corpus
 from tidewater.operators.histogram import equal_width_histogram
 from tidewater.operators.sketches import approx_quantiles
 from tidewater.plans import sqltext as q
-from tidewater.session import use_utc, work_path
+from tidewater.session import checkpointed, use_utc, work_path
 from tidewater.sources import export_corpus, load_table
 
 COVID_PATTERN = "covid-?19"
@@ -520,3 +520,21 @@ SELECT (SELECT count(*) FROM articles)::BIGINT AS n_articles,
        (SELECT count(DISTINCT c) FROM (SELECT unnest(categories) AS c FROM dedup))::BIGINT AS n_categories,
        (SELECT coalesce(sum({q.n_words('text')}), 0) FROM dedup)::BIGINT AS total_words
 """
+
+
+def article_keywords(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """The ``k`` words that set each deduplicated article apart from the rest."""
+    first = art.dedup_first(_articles(spark, base).select("article_id", "title", "text"))
+    return art.keywords(checkpointed(first.select("article_id", "text")), k)
+
+
+ARTICLE_KEYWORDS_SQL = f"""
+WITH {q.DEDUP_ARTICLES},
+counts AS (SELECT article_id, word, count(*) AS n
+           FROM (SELECT article_id, unnest({q.words('text')}) AS word FROM dedup) GROUP BY ALL),
+scored AS (SELECT article_id, word, n,
+                  round(n * ln(((SELECT count(*) FROM dedup) + 1) / (count(*) OVER (PARTITION BY word) + 1)), 6) AS score
+           FROM counts)
+SELECT article_id, row_number() OVER (PARTITION BY article_id ORDER BY score DESC, word) AS rank, word, n, score
+FROM scored QUALIFY rank <= 5
+"""

@@ -164,3 +164,18 @@ SELECT line_no, value, reason FROM (
   FROM f)
 WHERE reason IS NOT NULL
 """
+
+
+def station_monthly_climate(spark: SparkSession, base: str) -> DataFrame:
+    """Mean highs, mean lows and precipitation per station and month."""
+    return feeds.monthly_climate(feeds.parse_weather(load_table(spark, base, "weather_lines"))[0])
+
+
+STATION_MONTHLY_CLIMATE_SQL = f"""
+WITH {_WEATHER_FIELDS}
+SELECT station, date_trunc('month', obs_date)::DATE AS month,
+       avg(value) FILTER (WHERE contains(entry_type, 'TMAX')) / 10 AS mean_high,
+       avg(value) FILTER (WHERE contains(entry_type, 'TMIN')) / 10 AS mean_low,
+       sum(value) FILTER (WHERE contains(entry_type, 'PRCP'))::DOUBLE / 10 AS precipitation
+FROM valid WHERE regexp_matches(entry_type, 'TMAX|TMIN|PRCP') GROUP BY ALL
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.text import WHITESPACE_CLASS
 from tidewater.operators import graph as gr
-from tidewater.session import work_path
+from tidewater.session import checkpointed, work_path
 from tidewater.sources import load_table
 
 HOT_PERSON = "Oskar Venhold"
@@ -256,3 +256,29 @@ UNION ALL
 SELECT p.src, p.dst, p.n::BIGINT AS view_count, true AS created FROM p
 WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.src = p.src AND e.dst = p.dst)
 """
+
+
+def degrees_of_separation(spark: SparkSession, base: str, start: int | None = None) -> DataFrame:
+    """Fewest co-appearances between everyone and ``start`` (default: the best-connected person)."""
+    lines, nodes = load_table(spark, base, "appearance_lines"), load_table(spark, base, "graph_nodes")
+    if start is None:
+        first = gr.most_connected(gr.node_degrees(lines), nodes).select(F.col("node_id").alias("id"))
+    else:
+        first = spark.createDataFrame([(start,)], "id long")
+    reached = gr.steps_from(checkpointed(gr.co_appearances(lines)), first)
+    return (reached.withColumnRenamed("id", "node_id").join(nodes.select("node_id", "name"), "node_id", "left")
+                   .select("node_id", "name", "steps"))
+
+
+DEGREES_OF_SEPARATION_SQL = f"""
+WITH RECURSIVE {_DEGREES},
+pairs AS (SELECT p[1]::BIGINT AS a, unnest(p)::BIGINT AS b
+          FROM (SELECT regexp_extract_all(value, '[^{WHITESPACE_CLASS}]+') AS p FROM appearance_lines) WHERE len(p) > 0),
+links AS (SELECT a, b FROM pairs UNION SELECT b, a FROM pairs),
+walk(node_id, steps) USING KEY (node_id) AS (
+    (SELECT node_id, 0 FROM deg ORDER BY degree DESC, node_id LIMIT 1)
+    UNION
+    (SELECT l.b, min(w.steps) + 1 FROM walk w JOIN links l ON l.a = w.node_id
+     WHERE l.b NOT IN (SELECT node_id FROM recurring.walk) GROUP BY l.b))
+SELECT w.node_id, n.name, w.steps FROM walk w LEFT JOIN graph_nodes n ON n.node_id = w.node_id
+"""

@@ -6,12 +6,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import articles as art
+from tidewater.operators import graph as gr
 from tidewater.operators import pages as pg
-from tidewater.session import limit_arrow_batches, use_utc, work_path
+from tidewater.session import checkpointed, limit_arrow_batches, use_utc, work_path
 from tidewater.sources import load_table, write_articles_json
 from tidewater.sources.files import read_articles_json
 from tidewater.sources.commits import CommitLog
@@ -102,3 +103,42 @@ def upsert_articles_by_link(spark: SparkSession, base: str, cutoff: str = UPSERT
     merged.write.parquet(os.path.join(out, "v2"))
     return spark.read.parquet(os.path.join(out, "v2")).select(
         "link", "page_id", "fetched_at", "title", "text", "img_count", "categories", "date", "comments_num")
+
+
+def crawl_quality_by_host(spark: SparkSession, base: str) -> DataFrame:
+    """Per host, how many stored pages yield a usable article."""
+    return pg.quality_by_host(_pages(spark, base))
+
+
+def article_versions(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of each article with the time span in which it was current, written as a table."""
+    out = work_path(spark, "article_history")
+    pg.extract_articles(_pages(spark, base), keep=["fetched_at"]).write.parquet(os.path.join(out, "fetches"))
+    versions = pg.article_versions(spark.read.parquet(os.path.join(out, "fetches")))
+    versions.write.parquet(os.path.join(out, "versions"))
+    return spark.read.parquet(os.path.join(out, "versions"))
+
+
+def _stored_links(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """Current pages, and the links ``(src, dst)`` between their urls but for links to themselves."""
+    current, edges = pg.link_graph(_pages(spark, base))
+    return current, checkpointed(edges.filter("url != target").selectExpr("url AS src", "target AS dst"))
+
+
+def reachable_pages_from_hub(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    """Pages that each crawl round reaches from the ``k`` stored pages that most others link to."""
+    links = _stored_links(spark, base)[1]
+    hubs = (links.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("n"))
+                 .orderBy(F.desc("n"), "id").limit(k).select("id"))
+    per_depth = gr.steps_from(links, hubs).groupBy(F.col("steps").alias("depth")).agg(F.count("*").alias("n_pages"))
+    # One row per depth.
+    return per_depth.withColumn("n_total", F.sum("n_pages").over(Window.orderBy("depth")))
+
+
+def rank_pages_by_links(spark: SparkSession, base: str, damping: float = 0.85) -> DataFrame:
+    """Importance of every stored page by the links from others, one on average."""
+    current, links = _stored_links(spark, base)
+    ranked = gr.link_importance(current.select(F.col("url").alias("id")), links, damping)
+    linking = links.groupBy(F.col("dst").alias("url")).agg(F.count("*").alias("n_linking"))
+    return (current.join(ranked.withColumnRenamed("id", "url"), "url").join(linking, "url", "left")
+                   .select("url", "page_id", F.coalesce("n_linking", F.lit(0).cast("long")).alias("n_linking"), "importance"))
