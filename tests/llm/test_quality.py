@@ -50,6 +50,19 @@ def test_verdict_follows_labels(spark, sf001):
     assert kept[0] < 0.3
 
 
+def test_copied_junk_does_not_become_the_usual_text(spark, sf001):
+    """Good documents stay when copies of one made-up junk text hold a third of the rows."""
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").filter("lang = 'en'").select("doc_id", "text", "lang")
+    good = docs.join(spark.read.parquet(f"{sf001}/labels.parquet").filter("quality = 1"), "doc_id").select(docs.columns)
+    junk = " ".join(f"WORD{i} SHOUTED{i}!!" for i in range(200))
+    copies = spark.range(docs.count() // 2).select((-1 - F.col("id")).alias("doc_id"), F.lit(junk).alias("text"),
+                                                   F.lit("en").alias("lang"))
+    judged = quality.quality(docs.unionByName(copies)).filter("NOT base_failed").cache()
+    assert judged.filter("doc_id < 0 AND kept").count() == 0
+    kept = judged.join(good, "doc_id").agg(F.avg(F.col("kept").cast("int"))).first()[0]
+    assert kept > 0.99
+
+
 def test_js_distance(spark):
     row = spark.range(1).select(quality.js_distance(
         F.array(F.lit(0.5), F.lit(0.5), F.lit(0.0)), F.array(F.lit(0.5), F.lit(0.0), F.lit(0.5))).alias("d")).first()

@@ -3,12 +3,14 @@
 A document fails the plain rules when it is short or repeats itself.  The others
 are compared with their language: the histogram of their character classes and
 that of the corpus's most common words are held against the average histogram
-of all documents in the same language, by Jensen-Shannon distance (0: equal, 1:
-disjoint).  Each comparison has a least number of words, since histograms of
-short texts stray by chance.
+of the language, by Jensen-Shannon distance (0: equal, 1: disjoint).  The average
+is over documents that pass the plain rules, each distinct text counted once.
+Each comparison has a least number of words, since histograms of short texts
+stray by chance.
 
 Everything runs in Spark SQL functions.  Null and blank texts have no words and
-fail; documents without a language are compared with each other.
+fail; documents without a language are compared with each other.  Distances are
+null in a language where no document passes the plain rules.
 """
 
 from __future__ import annotations
@@ -79,9 +81,19 @@ def word_rules(docs: DataFrame, text: str = "text", min_words: int = 50, max_rep
         | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words")))
 
 
-def common_words(docs: DataFrame, text: str = "text", count: int = 64) -> list[str]:
-    """The corpus's ``count`` most frequent words, most frequent first."""
-    words = docs.select(F.explode(words_of(F.coalesce(text, F.lit("")))).alias("word"))
+def reference_rows(measured: DataFrame) -> DataFrame:
+    """``_row`` of the documents that show a language's usual text.
+
+    They pass the plain rules, and copies of one text count once, so that a text
+    copied very often does not become the usual one.
+    """
+    return (measured.filter("NOT base_failed").groupBy("_language", "_text_hash")
+                    .agg(F.min("_row").alias("_row")).select("_row"))
+
+
+def common_words(texts: DataFrame, count: int = 64) -> list[str]:
+    """The ``count`` most frequent of all ``_words``, most frequent first."""
+    words = texts.select(F.explode("_words").alias("word"))
     top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(count)
     return [row["word"] for row in top.collect()]
 
@@ -104,9 +116,18 @@ def quality(docs: DataFrame, text: str = "text", language: str = "lang", keep: t
             max_class_distance: float = 0.3, min_class_words: int = 50,
             max_word_distance: float = 0.5, min_word_words: int = 100) -> DataFrame:
     """One row per document: ``keep``, the plain counts, both distances and ``kept``."""
-    common = common_words(docs, text)
-    frequent = F.array(*[F.lit(w) for w in common]).cast("array<string>")
     classes = [_chars_of(F.col(text), pattern) for pattern in CLASSES]
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    measured = stored(
+        word_rules(docs.select(*keep, text, F.coalesce(language, F.lit("")).alias("_language")), text)
+        .select(*keep, F.monotonically_increasing_id().alias("_row"), "_language", *counts,
+                F.xxhash64(text).alias("_text_hash"),
+                F.array(F.col("n_symbols").cast("int"), *classes).alias("_classes"),
+                F.col("words").alias("_words")), "quality")
+    # Stored, its size is known, and a small one is sent to the words instead of moving them.
+    reference = stored(reference_rows(measured), "quality-reference")
+    common = common_words(measured.join(reference, "_row", "left_semi"))
+    frequent = F.array(*[F.lit(w) for w in common]).cast("array<string>")
 
     def word_counts(words: Column) -> Column:
         known = F.filter(words, lambda w: w.isin(common)) if common else F.slice(words, 1, 0)
@@ -114,17 +135,13 @@ def quality(docs: DataFrame, text: str = "text", language: str = "lang", keep: t
             F.transform(frequent, lambda w: F.size(k) - F.size(F.array_remove(k, w))),
             F.array(F.size(words) - F.size(k))))
 
-    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    measured = stored(
-        word_rules(docs.select(*keep, text, F.coalesce(language, F.lit("")).alias("_language")), text)
-        .select(*keep, "_language", *counts, F.array(F.col("n_symbols").cast("int"), *classes).alias("_classes"),
-                let(F.col("words"), word_counts).alias("_words")), "quality")
     left = F.col("word_chars").cast("int") - F.aggregate("_classes", F.lit(0), lambda a, b: a + b)
-    shares = measured.withColumns({
-        "_classes": _shares(F.concat("_classes", F.array(F.greatest(left, F.lit(0))))),
-        "_words": _shares(F.col("_words"))})
+    shares = stored(measured.select(
+        *keep, "_row", "_language", *counts,
+        _shares(F.concat("_classes", F.array(F.greatest(left, F.lit(0))))).alias("_classes"),
+        _shares(let(F.col("_words"), word_counts)).alias("_words")), "quality-shares")
     sizes = {"_classes": len(CLASSES) + 2, "_words": len(common) + 1}
-    usual = (shares.filter("n_words > 0").groupBy("_language").agg(*[
+    usual = (shares.join(reference, "_row", "left_semi").groupBy("_language").agg(*[
         F.array(*[F.avg(F.get(name, F.lit(i))) for i in range(size)]).alias(f"_usual{name}")
         for name, size in sizes.items()]))
     judged = shares.join(usual, "_language", "left").withColumns({
