@@ -1,6 +1,7 @@
 """Quality rules against plain Python counts."""
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -63,6 +64,20 @@ def test_copied_junk_does_not_become_the_usual_text(spark, sf001):
     assert kept > 0.99
 
 
+def test_texts_without_common_words_are_dropped(spark, sf001):
+    """Made-up gibberish in plain letters fails in every language, also in a rare one."""
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    rare = docs.filter("lang = 'es'").limit(40).select(
+        (F.col("doc_id") + 1_000_000).alias("doc_id"), F.translate("text", "aeiou", "àèìòù").alias("text"),
+        F.lit("rare").alias("lang"))
+    draw = random.Random(5)
+    text = " ".join("".join(draw.choices("abcdefghijklmnop", k=draw.randint(4, 9))) for _ in range(300))
+    made = spark.createDataFrame([(-1 - i, text, lang) for i, lang in enumerate(("en", "fr", "de", "es", "rare"))],
+                                 docs.schema)
+    judged = quality.quality(docs.unionByName(rare).unionByName(made))
+    assert judged.filter("doc_id < 0 AND kept").count() == 0
+
+
 def test_js_distance(spark):
     row = spark.range(1).select(quality.js_distance(
         F.array(F.lit(0.5), F.lit(0.5), F.lit(0.0)), F.array(F.lit(0.5), F.lit(0.0), F.lit(0.5))).alias("d")).first()

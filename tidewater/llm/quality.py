@@ -2,11 +2,13 @@
 
 A document fails the plain rules when it is short or repeats itself.  The others
 are compared with their language: the histogram of their character classes and
-that of the corpus's most common words are held against the average histogram
+that of the language's most common words are held against the average histogram
 of the language, by Jensen-Shannon distance (0: equal, 1: disjoint).  The average
 is over documents that pass the plain rules, each distinct text counted once.
 Each comparison has a least number of words, since histograms of short texts
-stray by chance.
+stray by chance.  Common words consist of letters.  How far a text without any of
+them lies from the average depends on the language, so the limit is a share of
+that distance.
 
 Everything runs in Spark SQL functions.  Null and blank texts have no words and
 fail; documents without a language are compared with each other.  Distances are
@@ -15,7 +17,7 @@ null in a language where no document passes the plain rules.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.common import WORD, let, stored
@@ -25,6 +27,11 @@ SYMBOLS = r"[#*$%&|<>]+"
 #: lower-case letters for the most part, is the last class.
 CLASSES = ("[A-Z]+", "[0-9]+", r"[^\x00-\x7F]+", r"""[.,;:!?'"()-]+""")
 
+#: Words of letters only, between white space.
+LETTERS = r"(?<![^\x20\x09-\x0D])[\p{L}\p{M}]++(?![^\x20\x09-\x0D])"
+#: Words without letters and digits, such as the bars of a table.
+MARKS = r"(?<![^\x20\x09-\x0D])[^\p{L}\p{M}\p{N}\x20\x09-\x0D]++(?![^\x20\x09-\x0D])"
+
 
 def _chars_of(text: Column, pattern: str) -> Column:
     return F.char_length(text) - F.char_length(F.regexp_replace(text, pattern, ""))
@@ -91,11 +98,15 @@ def reference_rows(measured: DataFrame) -> DataFrame:
                     .agg(F.min("_row").alias("_row")).select("_row"))
 
 
-def common_words(texts: DataFrame, count: int = 64) -> list[str]:
-    """The ``count`` most frequent of all ``_words``, most frequent first."""
-    words = texts.select(F.explode("_words").alias("word"))
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(count)
-    return [row["word"] for row in top.collect()]
+def common_words(texts: DataFrame, count: int = 64) -> dict[str, list[str]]:
+    """The ``count`` most frequent of all ``_words`` in each language, most frequent first."""
+    words = texts.select("_language", F.explode("_words").alias("word")).groupBy("_language", "word").count()
+    order = Window.partitionBy("_language").orderBy(F.desc("count"), "word")
+    top: dict[str, list[str]] = {}
+    for row in words.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= count).orderBy(
+            "_language", "place").collect():
+        top.setdefault(row["_language"], []).append(row["word"])
+    return top
 
 
 def _shares(counts: Column) -> Column:
@@ -114,8 +125,12 @@ def js_distance(p: Column, q: Column) -> Column:
 
 def quality(docs: DataFrame, text: str = "text", language: str = "lang", keep: tuple[str, ...] = ("doc_id",),
             max_class_distance: float = 0.3, min_class_words: int = 50,
-            max_word_distance: float = 0.5, min_word_words: int = 100) -> DataFrame:
-    """One row per document: ``keep``, the plain counts, both distances and ``kept``."""
+            max_word_share: float = 0.9, min_word_words: int = 100) -> DataFrame:
+    """One row per document: ``keep``, the plain counts, both distances and ``kept``.
+
+    ``max_word_share`` times the distance of a text without common words is the
+    limit of ``word_distance``.
+    """
     classes = [_chars_of(F.col(text), pattern) for pattern in CLASSES]
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     measured = stored(
@@ -123,31 +138,38 @@ def quality(docs: DataFrame, text: str = "text", language: str = "lang", keep: t
         .select(*keep, F.monotonically_increasing_id().alias("_row"), "_language", *counts,
                 F.xxhash64(text).alias("_text_hash"),
                 F.array(F.col("n_symbols").cast("int"), *classes).alias("_classes"),
-                F.col("words").alias("_words")), "quality")
+                F.regexp_extract_all(text, F.lit(LETTERS), F.lit(0)).alias("_words"),
+                F.regexp_count(text, F.lit(MARKS)).alias("_marks")), "quality")
     # Stored, its size is known, and a small one is sent to the words instead of moving them.
     reference = stored(reference_rows(measured), "quality-reference")
     common = common_words(measured.join(reference, "_row", "left_semi"))
-    frequent = F.array(*[F.lit(w) for w in common]).cast("array<string>")
+    every = sorted({word for words in common.values() for word in words})
+    lists = docs.sparkSession.createDataFrame(list(common.items()), "_language string, _common array<string>")
 
     def word_counts(words: Column) -> Column:
-        known = F.filter(words, lambda w: w.isin(common)) if common else F.slice(words, 1, 0)
-        return let(known, lambda k: F.concat(
-            F.transform(frequent, lambda w: F.size(k) - F.size(F.array_remove(k, w))),
-            F.array(F.size(words) - F.size(k))))
+        """Other words, words without letters and digits, then each common word of the language."""
+        known = F.filter(words, lambda w: w.isin(every)) if every else F.slice(words, 1, 0)
+        each = let(known, lambda k: F.transform(
+            F.coalesce("_common", F.array().cast("array<string>")), lambda w: F.size(k) - F.size(F.array_remove(k, w))))
+        return let(each, lambda e: F.concat(
+            F.array(F.col("n_words").cast("int") - F.col("_marks") - F.aggregate(e, F.lit(0), lambda a, b: a + b),
+                    F.col("_marks")), e))
 
     left = F.col("word_chars").cast("int") - F.aggregate("_classes", F.lit(0), lambda a, b: a + b)
-    shares = stored(measured.select(
+    shares = stored(measured.join(F.broadcast(lists), "_language", "left").select(
         *keep, "_row", "_language", *counts,
         _shares(F.concat("_classes", F.array(F.greatest(left, F.lit(0))))).alias("_classes"),
-        _shares(let(F.col("_words"), word_counts)).alias("_words")), "quality-shares")
-    sizes = {"_classes": len(CLASSES) + 2, "_words": len(common) + 1}
+        _shares(word_counts(F.col("_words"))).alias("_words")), "quality-shares")
+    sizes = {"_classes": len(CLASSES) + 2, "_words": max(map(len, common.values()), default=0) + 2}
     usual = (shares.join(reference, "_row", "left_semi").groupBy("_language").agg(*[
-        F.array(*[F.avg(F.get(name, F.lit(i))) for i in range(size)]).alias(f"_usual{name}")
+        F.array(*[F.coalesce(F.avg(F.get(name, F.lit(i))), F.lit(0.0)) for i in range(size)]).alias(f"_usual{name}")
         for name, size in sizes.items()]))
-    judged = shares.join(usual, "_language", "left").withColumns({
+    no_common = F.transform("_usual_words", lambda _, i: F.when(i == 0, 1.0).otherwise(0.0))
+    usual = usual.withColumn("_word_limit", max_word_share * js_distance(no_common, F.col("_usual_words")))
+    judged = shares.join(F.broadcast(usual), "_language", "left").withColumns({
         "class_distance": js_distance(F.col("_classes"), F.col("_usual_classes")),
         "word_distance": js_distance(F.col("_words"), F.col("_usual_words"))})
     strays = (((F.col("n_words") >= min_class_words) & (F.col("class_distance") > max_class_distance))
-              | ((F.col("n_words") >= min_word_words) & (F.col("word_distance") > max_word_distance)))
+              | ((F.col("n_words") >= min_word_words) & (F.col("word_distance") > F.col("_word_limit"))))
     return judged.select(*keep, *counts, "class_distance", "word_distance",
                          (~F.col("base_failed") & ~F.coalesce(strays, F.lit(False))).alias("kept"))
