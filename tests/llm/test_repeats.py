@@ -38,6 +38,16 @@ def test_passages_cut_and_joined_at_random(spark):
     check(spark.createDataFrame(texts, "doc_id long, text string").repartition(5))
 
 
+def test_surroundings_that_differ_stay(spark):
+    """Made-up texts that share six words; the hashes of what surrounds these agree in 32 bits."""
+    texts = ["w805 w439 w568 w201 w192 w873 w523 w230 w730 w961 "
+             "w554 w711 w364 w110 w603 w440 w87 w686 w270 w169",
+             "w139 w525 w708 w259 w108 w408 w432 w230 w730 w961 "
+             "w554 w711 w364 w582 w438 w747 w98 w532 w745 w727"]
+    rows = check(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r["n_removed"] for r in rows] == [0, 0]
+
+
 def test_odd_documents(odd_documents, no_documents):
     assert len(check(odd_documents)) == odd_documents.count()
     assert check(no_documents) == []

@@ -72,11 +72,10 @@ class Sequences:
         start = np.arange(self.size - LENGTH + 1)
         return self.hash(start, start + LENGTH).view(np.int64)
 
-    def anchors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start and end of each anchor's surroundings, and its key.
+    def anchors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Start and end of each anchor's surroundings, their key, and the anchor's hash.
 
-        A key's high half is the anchor's hash, its low half that of the
-        surroundings.
+        The key hashes all words of the surroundings and the anchor's place in them.
         """
         start = np.arange(self.size - SEED_WORDS + 1)
         grams = self.hash(start, start + SEED_WORDS)
@@ -86,8 +85,7 @@ class Sequences:
         at = np.flatnonzero(chosen)
         left, right = np.maximum(at - REACH, 0), np.minimum(at + LENGTH, self.size)
         around = self.hash(left, right) + (at - left).astype(np.uint64) * _BASE
-        key = grams[at] & np.uint64(0xFFFFFFFF00000000) | around >> np.uint64(32)
-        return left, right, key.view(np.int64)
+        return left, right, around.view(np.int64), grams[at].view(np.int64)
 
 
 def _documents(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[tuple[pa.RecordBatch, int, list[bytes], Sequences | None]]:
@@ -99,19 +97,22 @@ def _documents(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[tuple[p
             yield batch, row, words, Sequences(known.of(words)) if len(words) >= LENGTH else None
 
 
-def _pairs(columns: tuple[str, str], values: Callable[[pa.RecordBatch, int, Sequences], np.ndarray], text: int):
-    """Rows (value, document) for the distinct ``values`` of each document, in batches of bounded size."""
-    def out(held: list[tuple[np.ndarray, int]]) -> pa.RecordBatch:
-        ids = np.repeat(np.array([i for _, i in held], np.int64), [len(v) for v, _ in held])
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate([v for v, _ in held])), pa.array(ids)], columns)
+def _rows(columns: tuple[str, ...], values: Callable[[pa.RecordBatch, int, Sequences], tuple[np.ndarray, ...]],
+          text: int):
+    """Rows (values, document), one per distinct first value of each document, in batches of bounded size."""
+    def out(held: list[tuple[list[np.ndarray], int]]) -> pa.RecordBatch:
+        ids = np.repeat(np.array([i for _, i in held], np.int64), [len(v[0]) for v, _ in held])
+        found = [pa.array(np.concatenate(parts)) for parts in zip(*[v for v, _ in held])]
+        return pa.RecordBatch.from_arrays([*found, pa.array(ids)], columns)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch, row, _, sequences in _documents(batches, text):
             if sequences is not None:
-                found = np.unique(values(batch, row, sequences))
-                held.append((found, batch.column(0)[row].as_py()))
-                size += len(found)
+                found = values(batch, row, sequences)
+                _, once = np.unique(found[0], return_index=True)
+                held.append(([v[once] for v in found], batch.column(0)[row].as_py()))
+                size += len(once)
                 if size > 100_000:
                     yield out(held)
                     held, size = [], 0
@@ -122,28 +123,28 @@ def _pairs(columns: tuple[str, str], values: Callable[[pa.RecordBatch, int, Sequ
 
 
 def compare_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Read (key, document) sorted, and return what each document has to know.
+    """Read (anchor, key, document) sorted, and return what each document has to know.
 
     ``repeated`` keys occur in an earlier document.  The others return if their
     anchor occurs with other surroundings, for a closer look.  Only the first
     document of the current key, and of the current anchor, are remembered.
     """
-    key_now = first_now = waiting = None
+    anchor_now = key_now = first_now = waiting = None
     several = False
     for batch in batches:
-        keys, docs = (c.to_numpy() for c in batch.columns)
+        anchors, keys, docs = (c.to_numpy() for c in batch.columns)
         if not len(keys):
             continue
-        new = np.concatenate(([keys[0] != key_now], keys[1:] != keys[:-1]))
+        new = np.concatenate(([anchors[0] != anchor_now or keys[0] != key_now],
+                              (anchors[1:] != anchors[:-1]) | (keys[1:] != keys[:-1])))
         group = np.cumsum(new)
         firsts = np.concatenate(([0 if first_now is None else first_now], docs[new]))
         repeated = ~new & (docs > firsts[group])
         # First documents of keys, with the one that waits for a second key of its anchor.
-        k, d = keys[new], docs[new]
-        same_as_before = bool(len(k)) and key_now is not None and k[0] >> 32 == key_now >> 32
+        anchor, k, d = anchors[new], keys[new], docs[new]
+        same_as_before = bool(len(k)) and anchor_now is not None and anchor[0] == anchor_now
         if waiting is not None and len(k):
-            k, d = np.append(waiting[0], k), np.append(waiting[1], d)
-        anchor = k >> 32
+            anchor, k, d = (np.append(held, now) for held, now in zip(waiting, (anchor, k, d)))
         mate = np.zeros(len(k), bool)
         mate[1:] = anchor[1:] == anchor[:-1]
         mate[:-1] |= mate[1:]
@@ -151,8 +152,8 @@ def compare_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             mate |= anchor == anchor[0]
         if len(k):
             several = bool(mate[-1])
-            waiting = None if several else (k[-1], d[-1])
-        key_now, first_now = keys[-1], firsts[group[-1]]
+            waiting = None if several else (anchor[-1], k[-1], d[-1])
+        anchor_now, key_now, first_now = anchors[-1], keys[-1], firsts[group[-1]]
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.append(docs[repeated], d[mate])), pa.array(np.append(keys[repeated], k[mate])),
              pa.array(np.arange(repeated.sum() + mate.sum()) < repeated.sum())], ["_id", "key", "repeated"])
@@ -167,12 +168,12 @@ def _array(batch: pa.RecordBatch, column: int, row: int) -> np.ndarray:
     return value.values.to_numpy() if value.is_valid else np.zeros(0, np.int64)
 
 
-def _open_passages(batch: pa.RecordBatch, row: int, sequences: Sequences) -> np.ndarray:
+def _open_passages(batch: pa.RecordBatch, row: int, sequences: Sequences) -> tuple[np.ndarray]:
     """Passages around the anchors that need a closer look."""
-    left, right, keys = sequences.anchors()
+    left, right, keys, _ = sequences.anchors()
     look = np.isin(keys, _array(batch, 2, row))
     starts = left[look, None] + np.arange(REACH + 1)
-    return sequences.passages()[np.unique(starts[starts + LENGTH <= right[look, None]])]
+    return (sequences.passages()[np.unique(starts[starts + LENGTH <= right[look, None]])],)
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,7 +193,7 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if sequences is None or not len(keys) + len(passages):
             rows.append((len(words), 0, b" ".join(words).decode("utf-8", "surrogatepass")))
             continue
-        left, right, own = sequences.anchors()
+        left, right, own, _ = sequences.anchors()
         hit = np.isin(own, keys)
         starts = np.flatnonzero(np.isin(sequences.passages(), passages))
         edges = np.zeros(len(words) + 1, np.int64)
@@ -214,14 +215,15 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id",
     limit_arrow_batches(docs.sparkSession)
     texts = docs.select(F.col(key).cast("long").alias("_id"), F.col(text).alias("_text"))
     known = texts.filter("_id IS NOT NULL")
-    seeds = known.mapInArrow(_pairs(("key", "_id"), lambda _b, _r, s: s.anchors()[2], 1), "key long, _id long")
-    # Hashing the anchor keeps all its surroundings together.
-    met = (seeds.repartition(F.shiftright("key", 32)).sortWithinPartitions("key", "_id")
+    seeds = (known.mapInArrow(_rows(("key", "anchor", "_id"), lambda _b, _r, s: s.anchors()[2:], 1),
+                              "key long, anchor long, _id long").select("anchor", "key", "_id"))
+    # Dealing by the anchor keeps all its surroundings together.
+    met = (seeds.repartition("anchor").sortWithinPartitions("anchor", "key", "_id")
                 .mapInArrow(compare_anchors, "_id long, key long, repeated boolean"))
     met = stored(met, "shared-anchors")
     look = _listed(met.filter("NOT repeated"), "key", "_keys")
     passages = (known.join(look, "_id").select("_id", "_text", "_keys")
-                     .mapInArrow(_pairs(("passage", "_id"), _open_passages, 1), "passage long, _id long"))
+                     .mapInArrow(_rows(("passage", "_id"), _open_passages, 1), "passage long, _id long"))
     passages = stored(passages, "open-passages")
     first = passages.groupBy("passage").agg(F.min("_id").alias("first"), F.max("_id").alias("last"))
     again = passages.join(first.filter("first < last"), "passage").filter("_id > first")
