@@ -32,7 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials in the texts by a mask, but for random-looking strings that several sources share."""
+    """Replace credentials in the texts by a mask, but for random-looking strings that many sources share."""
     found = credentials.credentials(docs, owner="source", repository="doc_id").filter(F.size("live") > 0)
     live = found.groupBy("doc_id").agg(F.flatten(F.collect_list("live")).alias("live"))
     text = credentials.masked(F.col("_row.text"), F.coalesce("live", F.array().cast(live.schema["live"].dataType)))

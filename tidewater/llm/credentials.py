@@ -3,8 +3,9 @@
 Assignments to secret-like names, cloud access keys and long hexadecimal
 strings are found by their form.  Long random-looking strings are candidates
 besides: their hashes are counted over the whole corpus by distinct repository
-and distinct owner.  A string that several owners share is a copied example; one
-that a single owner uses looks live and is reported as well.
+and distinct owner, copies of one text once.  A string that many owners and many
+repositories hold is a copied example; any other looks live and is reported as
+well, since a live key may reach a few places with the text around it.
 
 Everything runs in Spark SQL functions.  Nulls count as empty texts; a null
 owner or repository counts as one of its own; texts without finds keep a row.
@@ -48,28 +49,28 @@ def by_position(spans: Column) -> Column:
 
 
 def credentials(docs: DataFrame, text: str = "text", owner: str = "source", repository: str = "source",
-                keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """One row per document: ``keep``, ``fixed`` spans, and ``live`` and ``copied`` random-looking strings.
+                keep: tuple[str, ...] = ("doc_id",), min_owners: int = 5, min_repositories: int = 10) -> DataFrame:
+    """One row per document: ``keep``, ``fixed`` spans, and ``live`` and copied (``examples``) random-looking strings.
 
-    ``n_copied`` of the fixed spans hold a value that several owners use.
+    A value is copied when at least ``min_owners`` and ``min_repositories`` use it;
+    ``n_copied`` of the fixed spans hold such a value.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     spans = docs.select(*keep, F.col(owner).alias("_owner"), F.col(repository).alias("_repo"),
                         body.alias("_text")).select(
-        *keep, F.monotonically_increasing_id().alias("_row"), "_owner", "_repo",
+        *keep, F.monotonically_increasing_id().alias("_row"), "_owner", "_repo", F.xxhash64("_text").alias("_text_hash"),
         fixed_form(F.col("_text")).alias("fixed"), labelled(find(F.col("_text"), OPAQUE), 3, "opaque").alias("loose"))
     found = stored(spans, "credentials")
     span = F.col("_s")
     value = F.when(span["kind"] == "assign", F.regexp_extract(span["value"], ASSIGN, 1)).otherwise(span["value"])
-    mentions = (found.select("_row", "_owner", "_repo", F.explode(F.concat("fixed", "loose")).alias("_s"))
-                     .select("_row", "_owner", "_repo", span.alias("span"), F.xxhash64(value).alias("hash")))
-    # Copies within one repository meet before the shuffle, so a value that
-    # fills the corpus costs a row per owner and repository.
-    uses = (mentions.groupBy("hash", "_owner", "_repo").agg(F.lit(1).alias("_one"))
-                    .groupBy("hash").agg(F.count_distinct(F.struct("_owner")).alias("owners"),
-                                         F.count_distinct(F.struct("_owner", "_repo")).alias("repositories")))
+    mentions = (found.select("_row", "_owner", "_repo", "_text_hash", F.explode(F.concat("fixed", "loose")).alias("_s"))
+                     .select("_row", "_owner", "_repo", "_text_hash", span.alias("span"), F.xxhash64(value).alias("hash")))
+    # Copies of a text meet before the shuffle and count for one of their owners.
+    uses = (mentions.groupBy("hash", "_text_hash").agg(F.min(F.struct("_owner", "_repo")).alias("_use"))
+                    .groupBy("hash").agg(F.count_distinct(F.struct("_use._owner")).alias("owners"),
+                                         F.count_distinct("_use").alias("repositories")))
     judged = mentions.join(stored(uses, "credential-owners"), "hash").select(
-        "_row", "span", (F.col("owners") > 1).alias("copied"))
+        "_row", "span", ((F.col("owners") >= min_owners) & (F.col("repositories") >= min_repositories)).alias("copied"))
     opaque = F.col("span")["kind"] == "opaque"
     per_text = judged.groupBy("_row").agg(
         F.collect_list(F.when(opaque & ~F.col("copied"), F.col("span"))).alias("live"),
