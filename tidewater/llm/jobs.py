@@ -10,9 +10,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import (bpe, credentials, mixing, personal_data, quality, repeats, sharding, simhash, unigram,
-                           vantage)
-from tidewater.llm.common import documents
+from tidewater.llm import (bpe, credentials, dialogue, mixing, personal_data, pieces, prefix_tree, quality, repeats,
+                           sharding, simhash, unigram, vantage)
+from tidewater.llm.common import documents, stored
+from tidewater.llm.digests import joined_sha256
 from tidewater.sources.tables import table_path
 
 #: Source weights at the start and the end of training; they average 3, 1 and 2.
@@ -88,3 +89,41 @@ def plan_mix(spark: SparkSession, base_dir: str) -> DataFrame:
                          F.get("copies", F.lit(0))["position"].alias("position"))
                  # Documents left out have no position; their ids spread them over the sort's tasks.
                  .orderBy(F.col("position").asc_nulls_last(), "doc_id"))
+
+
+def encode_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SentencePiece tokens of every document and the text they decode to, as digests."""
+    path = tokenizer_file("piece_bpe_32k.model")
+    ids = pieces.encode(documents(spark, base_dir).select("doc_id", "text"), path)
+    return pieces.decode(ids, path).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def repair_conversations(turns: DataFrame, ids: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and repaired text, as a digest, of every conversation in ``ids``.
+
+    Conversations without turns have no edits and an empty text.
+    """
+    rows = dialogue.number_turns(turns)
+    edits = stored(dialogue.plan_edits(rows), "edits")
+    lines = dialogue.repaired(rows, edits).select("conv_id", "step", F.concat_ws(":", "role", "text").alias("line"))
+    found = (dialogue.report(rows, edits)
+             .join(joined_sha256(lines, "conv_id", "step", "line", "\n", "repaired_sha256"), "conv_id", "left"))
+    counts = [F.coalesce(name, F.lit(0)).cast("long").alias(name)
+              for name in ("gaps", *dialogue.FAULTS, "illegal", "cost")]
+    return ids.select("conv_id").join(found, "conv_id", "left").select(
+        "conv_id", *counts, F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
+
+
+def tree_of_conversations(turns: DataFrame, ids: DataFrame) -> DataFrame:
+    """Every distinct beginning of the conversations in ``ids``, what sharing it saves, and who ends there, as a digest."""
+    beginnings = stored(prefix_tree.prefixes(turns, ids), "beginnings")
+    nodes = prefix_tree.nodes_of(beginnings)
+    members = prefix_tree.ends(beginnings, nodes).withColumn("name", F.col("member").cast("string"))
+    digests = joined_sha256(members, "node", "member", "name", ",", "ends_sha256")
+    return prefix_tree.prefix_tree(nodes).join(digests, "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        F.col("saved").alias("saved_tokens"), F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
