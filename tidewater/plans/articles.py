@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import text
 from tidewater.operators import articles as art
-from tidewater.operators import corpus
+from tidewater.operators import corpus, search, similarity
 from tidewater.operators.histogram import equal_width_histogram
 from tidewater.operators.sketches import approx_quantiles
 from tidewater.plans import sqltext as q
@@ -538,3 +538,60 @@ scored AS (SELECT article_id, word, n,
 SELECT article_id, row_number() OVER (PARTITION BY article_id ORDER BY score DESC, word) AS rank, word, n, score
 FROM scored QUALIFY rank <= 5
 """
+
+
+# -- search and comparison --------------------------------------------------------
+
+SEARCHES = ["koronavirus", "covid-19", "vakcína covid-19"]
+
+
+def search_articles(spark: SparkSession, base: str, queries: list[str] | None = None, k: int = 10,
+                    index: str | None = None) -> DataFrame:
+    """The ten best articles for each query of words and phrases.
+
+    Writes an index of all texts to a new folder, or answers from the folder
+    ``index`` of an earlier one without reading the articles.
+    """
+    if index is None:
+        index = work_path(spark, "article-index")
+        search.write_index(_articles(spark, base), index, "article_id", "title", "text")
+    return search.search(spark, index, queries or SEARCHES, k).withColumnRenamed("doc", "article_id")
+
+
+SEARCH_ARTICLES_SQL = f"""
+WITH a AS (SELECT article_id, title, {q.words('text')} AS w FROM articles),
+l AS (SELECT article_id, title, len(w) AS l, ' ' || array_to_string(w, '  ') || ' ' AS t FROM a),
+s AS (SELECT count(*) AS n_all, avg(l) AS mean FROM l),
+p(query, phrase, words) AS (VALUES ('koronavirus', 0, ' koronavirus '), ('covid-19', 0, ' covid  19 '),
+                                   ('vakcína covid-19', 0, ' vakcína '), ('vakcína covid-19', 1, ' covid  19 ')),
+f AS (SELECT query, phrase, article_id, title, l,
+             (length(t) - length(replace(t, words, ''))) / length(words) AS n FROM l, p WHERE contains(t, words)),
+d AS (SELECT *, count(*) OVER (PARTITION BY query, phrase) AS d FROM f),
+r AS (SELECT query, article_id, title, round(sum(ln(1 + (n_all - d + 0.5) / (d + 0.5)) * 2.2 * n
+                                               / (n + 1.2 * (0.25 + 0.75 * l / mean))), 6) AS score
+      FROM d, s GROUP BY ALL HAVING count(*) = CASE query WHEN 'vakcína covid-19' THEN 2 ELSE 1 END)
+SELECT query, row_number() OVER (PARTITION BY query ORDER BY score DESC, article_id)::INTEGER AS rank,
+       article_id, title, score
+FROM r QUALIFY rank <= 10
+"""
+
+
+def similar_titles(spark: SparkSession, base: str, min_similarity: float = 0.6) -> DataFrame:
+    """Pairs of articles whose titles share at least 60% of their words, one article per exact title."""
+    titles = checkpointed(_dedup_narrow(spark, base))
+    pairs = similarity.similar_rows(titles, "article_id", text.words("title"), min_similarity)
+    others = titles.select(F.col("article_id").alias("other"), F.col("title").alias("other_title"))
+    return pairs.join(titles, "article_id").join(others, "other").select(
+        "article_id", F.col("other").alias("other_id"), "title", "other_title", "similarity")
+
+
+SIMILAR_TITLES_SQL = f"""
+WITH t AS (SELECT min(article_id) AS id, title,
+                  list_distinct({q.words('title')}) AS w
+           FROM articles GROUP BY title),
+p AS (SELECT a.id AS article_id, b.id AS other_id, a.title, b.title AS other_title,
+             len(list_intersect(a.w, b.w)) AS shared, len(a.w) + len(b.w) AS total
+      FROM t a JOIN t b ON a.id < b.id AND len(a.w) > 0 AND len(b.w) > 0)
+SELECT article_id, other_id, title, other_title, shared / (total - shared) AS similarity
+FROM p WHERE shared / (total - shared) >= 0.6
+"""

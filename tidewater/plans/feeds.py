@@ -21,8 +21,10 @@ def _write_checked(spark: SparkSession, name: str, checked: DataFrame,
     ``status=quarantine``; return both parts read back with their own columns."""
     out = work_path(spark, name)
     status = F.when(F.col("reason").isNull(), F.lit("parsed")).otherwise(F.lit("quarantine"))
-    checked.withColumn("status", status).write.partitionBy("status").parquet(out)
-    stored = spark.read.parquet(out)
+    labelled = checked.withColumn("status", status)
+    labelled.write.partitionBy("status").parquet(out)
+    # Without rows no file is written, so the schema has to be given.
+    stored = spark.read.schema(labelled.schema).parquet(out)
     parsed = stored.filter(F.col("status") == "parsed").select(*valid_cols)
     quarantine = stored.filter(F.col("status") == "quarantine").select(*feeds.QUARANTINE_COLUMNS)
     return parsed, quarantine

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import ratings as rt
-from tidewater.operators import splits
-from tidewater.session import work_path
+from tidewater.operators import recommend, splits
+from tidewater.session import checkpointed, work_path
 from tidewater.sources import load_table, register_tables
 
 RATING_ORDER = ["rated_at", "movie_id", "rating"]
@@ -68,8 +68,7 @@ def holdout_split(spark: SparkSession, base: str, start: int = 1, stop: int = 10
                                       global_order=["rated_at", "user_id", "movie_id"], max_test=max_test)
     out = out or work_path(spark, f"holdout_{start}_{stop}")
     labelled.write.partitionBy("split").parquet(out)
-    return (spark.read.parquet(out)
-                 .select("user_id", "movie_id", "rating", "rated_at", "split"))
+    return spark.read.schema(labelled.schema).parquet(out).select("user_id", "movie_id", "rating", "rated_at", "split")
 
 
 HOLDOUT_SPLIT_SQL = """
@@ -80,6 +79,29 @@ FROM movie_ratings
 """
 
 
+def recommend_movies(spark: SparkSession, base: str, k: int = 10, report: bool = True) -> DataFrame:
+    """For every user, the ``k`` titled movies of highest predicted rating that they have not rated.
+
+    With ``report``, prints the error on each user's first ten ratings, held out
+    from learning, beside that of predicting the mean.
+    """
+    tables = register_tables(spark, base, ["movie_ratings", "movie_titles"])
+    ratings, titles = tables["movie_ratings"], tables["movie_titles"].select("movie_id", "title")
+    if report:
+        print_held_out_error(ratings)
+    pairs = ratings.select("user_id", "movie_id").distinct()
+    best = recommend.best_unrated(recommend.learn_tastes(ratings), pairs, titles.select("movie_id"), k)
+    return best.join(titles, "movie_id").select("user_id", "rank", "movie_id", "title", "prediction")
+
+
+def print_held_out_error(ratings: DataFrame) -> None:
+    labelled = splits.holdout_per_key(ratings, "user_id", RATING_ORDER, 1, 10)
+    labelled = checkpointed(labelled)
+    error = recommend.held_out_error(labelled.filter("split = 'base'"), labelled.filter("split = 'test'")).first()
+    if error["rmse"] is not None:
+        print(f"held-out RMSE: {error['rmse']:.4f}, of the training mean: {error['baseline_rmse']:.4f}")
+
+
 def kfold_split(spark: SparkSession, base: str, k: int = 5, out: str | None = None) -> DataFrame:
     """Ratings in user, movie order cut into k contiguous folds.
 
@@ -91,7 +113,7 @@ def kfold_split(spark: SparkSession, base: str, k: int = 5, out: str | None = No
     labelled = splits.kfold(ratings, KFOLD_ORDER, k)
     out = out or work_path(spark, f"kfold_{k}")
     labelled.write.partitionBy("fold").parquet(os.path.join(out, "rows"))
-    rows = spark.read.parquet(os.path.join(out, "rows")).select("user_id", "movie_id", "rating", "rated_at", "fold")
+    rows = spark.read.schema(labelled.schema).parquet(os.path.join(out, "rows")).select("user_id", "movie_id", "rating", "rated_at", "fold")
     part = F.when(F.col("fold") == F.col("for_fold"), "test").otherwise("train")
     (rows.withColumn("for_fold", F.explode(F.sequence(F.lit(1), F.lit(k)))).withColumn("part", part)
          .write.partitionBy("for_fold", "part").parquet(os.path.join(out, "sets")))
@@ -100,7 +122,9 @@ def kfold_split(spark: SparkSession, base: str, k: int = 5, out: str | None = No
 
 def fold_sets(spark: SparkSession, folder: str, fold: int) -> tuple[DataFrame, DataFrame]:
     """(training, test) sets of one fold from a folder written by ``kfold_split``."""
-    own = spark.read.parquet(os.path.join(folder, "sets")).filter(F.col("for_fold") == fold).drop("for_fold")
+    schema = "user_id long, movie_id long, rating int, rated_at long, fold int, for_fold int, part string"
+    sets = spark.read.schema(schema).parquet(os.path.join(folder, "sets"))
+    own = sets.filter(F.col("for_fold") == fold).drop("for_fold")
     return own.filter("part = 'train'").drop("part"), own.filter("part = 'test'").drop("part")
 
 

@@ -11,7 +11,7 @@ from tidewater.streaming.wordcount import (
     running_word_counts,
     windowed_word_counts,
 )
-from tidewater.streaming.sinks import SnapshotSink, latest_snapshot, merged_updates, to_callback, to_console
+from tidewater.streaming.sinks import SnapshotSink, latest_snapshot, merged_updates, print_rows, to_callback, to_console
 
 __all__ = [
     "file_lines",
@@ -24,6 +24,7 @@ __all__ = [
     "SnapshotSink",
     "latest_snapshot",
     "merged_updates",
+    "print_rows",
     "to_callback",
     "to_console",
 ]
