@@ -78,6 +78,52 @@ def test_texts_without_common_words_are_dropped(spark, sf001):
     assert judged.filter("doc_id < 0 AND kept").count() == 0
 
 
+def test_very_long_text(spark):
+    """A made-up text of two million words of which one window comes again, and nothing else."""
+    text = " ".join(map(str, range(2_000_000))) + " 5 6 7"
+    row = quality.word_rules(spark.createDataFrame([(1, text)], "doc_id long, text string")).select(
+        "n_words", "n_repeat_words").first()
+    assert tuple(row) == (2_000_003, 6)
+
+
+def plain_distance(p, q):
+    """Jensen-Shannon distance of two histograms."""
+    def share(a, b):
+        return a * math.log2(2 * a / (a + b)) if a else 0
+
+    return math.sqrt(max(sum(share(a, b) + share(b, a) for a, b in zip(p, q)) / 2, 0))
+
+
+def test_distances_and_verdicts(spark, sf001):
+    """Recompute distances to the language's average, and the verdict, in plain Python."""
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").filter("lang = 'en'")
+    rows, texts = quality.quality(docs).collect(), {r["doc_id"]: r["text"] for r in docs.collect()}
+    passed = {texts[r["doc_id"]] for r in rows if not r["base_failed"]}
+    holding = Counter(w for t in set(texts.values()) if len(words := re.findall(r"[^ \t-\r]+", t)) >= 100
+                      for w in set(words) if all(c.isalpha() for c in w))
+    common = [w for w, _ in sorted(holding.items(), key=lambda x: (-x[1], x[0]))[:64]]
+
+    def histograms(text):
+        words = re.findall(r"[^ \t-\r]+", text)
+        counts = Counter(words)
+        marks = sum(not re.search(r"[^\W_]", w) for w in words)
+        known = [counts[w] for w in common]
+        chars = "".join(words)
+        classes = [len("".join(re.findall(c, chars))) for c in (r"[#*$%&|<>]", *quality.CLASSES)]
+        both = [*classes, max(len(chars) - sum(classes), 0)], [len(words) - marks - sum(known), marks, *known]
+        return [[n / max(sum(h), 1) for n in h] for h in both]
+
+    usual = [[sum(column) / len(passed) for column in zip(*h)] for h in zip(*map(histograms, passed))]
+    none = [1.0] + [0.0] * 65
+    for r in rows:
+        distances = [plain_distance(*pair) for pair in zip(histograms(texts[r["doc_id"]]), usual)]
+        assert math.isclose(r["class_distance"], distances[0], abs_tol=1e-6)
+        assert math.isclose(r["word_distance"], distances[1], abs_tol=1e-6)
+        strays = (r["n_words"] >= 50 and distances[0] > 0.3) or (
+            r["n_words"] >= 100 and distances[1] > 0.9 * plain_distance(none, usual[1]))
+        assert r["kept"] == (not r["base_failed"] and not strays)
+
+
 def test_js_distance(spark):
     row = spark.range(1).select(quality.js_distance(
         F.array(F.lit(0.5), F.lit(0.5), F.lit(0.0)), F.array(F.lit(0.5), F.lit(0.0), F.lit(0.5))).alias("d")).first()

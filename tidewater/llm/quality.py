@@ -6,10 +6,14 @@ that of the language's most common words are held against the average histogram
 of the language, by Jensen-Shannon distance (0: equal, 1: disjoint).  The average
 is over documents that pass the plain rules, each distinct text counted once.
 Each comparison has a least number of words, since histograms of short texts
-stray by chance.  Common words consist of letters.  How far a text without any of
+stray by chance.  Common words are those of letters only that most documents hold.  How far a text without any of
 them lies from the average depends on the language, so the limit is a share of
 that distance.
 
+Texts are read three times, to count their copies, to find the common words, and
+to measure them; they are never shuffled or stored, only counts are.  Languages
+held by less than one document in 10,000 are compared as one.
+
 Everything runs in Spark SQL functions.  Null and blank texts have no words and
 fail; documents without a language are compared with each other.  Distances are
 null in a language where no document passes the plain rules.
@@ -27,10 +31,10 @@ SYMBOLS = r"[#*$%&|<>]+"
 #: lower-case letters for the most part, is the last class.
 CLASSES = ("[A-Z]+", "[0-9]+", r"[^\x00-\x7F]+", r"""[.,;:!?'"()-]+""")
 
-#: Words of letters only, between white space.
-LETTERS = r"(?<![^\x20\x09-\x0D])[\p{L}\p{M}]++(?![^\x20\x09-\x0D])"
-#: Words without letters and digits, such as the bars of a table.
-MARKS = r"(?<![^\x20\x09-\x0D])[^\p{L}\p{M}\p{N}\x20\x09-\x0D]++(?![^\x20\x09-\x0D])"
+#: A word without letters and digits, such as the bars of a table.
+MARK = r"(?<![^\x20\x09-\x0D])[^\p{L}\p{M}\p{N}\x20\x09-\x0D]++(?![^\x20\x09-\x0D])"
+#: Texts and languages with more than this share of the documents are told apart; there are few of them.
+SHARE = 1e-4
 
 
 def _chars_of(text: Column, pattern: str) -> Column:
@@ -46,31 +50,20 @@ def words_of(text: Column) -> Column:
 def with_repeated_windows(df: DataFrame, words: str, name: str, window: int = 3) -> DataFrame:
     """Count the words inside windows of ``window`` words that occur twice or more in the text.
 
-    Each window becomes one number, its hash in the high bits and its position
-    in the low ones; once sorted, equal windows are neighbours.  The hash keeps
-    64 bits less those that count the words, so texts of 20,000 words are
-    miscounted about once in ten million.
+    The windows' hashes are sorted beside their positions, so equal ones are
+    neighbours.
     """
-    low = F.length(F.bin(F.size(words)))
-    packed = let(F.col(words), lambda w: let(low, lambda n: F.transform(
-        F.sequence(F.lit(0), F.size(w) - window),
-        lambda i: F.call_function("shiftleft", F.call_function("shiftright", F.xxhash64(
-            *[F.get(w, i + k) for k in range(window)]), n), n).bitwiseOR(i.cast("long")))))
-    none = F.array().cast("array<bigint>")
-    sorted_windows = df.withColumn("_low", low).withColumn(
-        "_windows", F.sort_array(F.when(F.size(words) > window, packed).otherwise(none)))
-
-    def pair(a: Column, b: Column) -> Column:
-        # Two numbers with one hash differ in the low bits only.
-        return F.when(F.call_function("shiftright", a.bitwiseXOR(b), F.col("_low")) == 0, F.array(a, b))
-
-    equal = F.array_compact(F.zip_with("_windows", F.slice("_windows", F.lit(2), F.size("_windows")), pair))
-    starts = F.sort_array(F.transform(F.array_distinct(F.flatten(equal)), lambda x: x.bitwiseAND(
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_low")) - 1)))
-    covered = let(starts, lambda s: F.aggregate(F.transform(s, lambda p, i: F.least(
-        F.lit(window).cast("long"), F.coalesce(F.get(s, i + 1) - p, F.lit(window).cast("long")))),
-        F.lit(0).cast("long"), lambda a, b: a + b))
-    return sorted_windows.withColumn(name, covered).drop("_low", "_windows")
+    hashed = let(F.col(words), lambda w: F.transform(F.sequence(F.lit(0), F.size(w) - window), lambda i: F.struct(
+        F.xxhash64(*[F.get(w, i + k) for k in range(window)]).alias("hash"), i.alias("at"))))
+    none = F.array().cast("array<struct<hash:bigint,at:int>>")
+    sorted_windows = df.withColumn("_windows", F.sort_array(F.when(F.size(words) > window, hashed).otherwise(none)))
+    equal = F.array_compact(F.zip_with("_windows", F.slice("_windows", F.lit(2), F.size("_windows")),
+                                       lambda a, b: F.when(a["hash"] == b["hash"], F.array(a["at"], b["at"]))))
+    starts = F.sort_array(F.array_distinct(F.flatten(equal)))
+    covered = let(starts, lambda s: F.aggregate(
+        F.transform(s, lambda p, i: F.least(F.lit(window), F.coalesce(F.get(s, i + 1) - p, F.lit(window)))),
+        F.lit(0), lambda a, b: a + b))
+    return sorted_windows.withColumn(name, covered.cast("long")).drop("_windows")
 
 
 def word_rules(docs: DataFrame, text: str = "text", min_words: int = 50, max_repeated: int = 50) -> DataFrame:
@@ -98,12 +91,32 @@ def reference_rows(measured: DataFrame) -> DataFrame:
                     .agg(F.min("_row").alias("_row")).select("_row"))
 
 
-def common_words(texts: DataFrame, count: int = 64) -> dict[str, list[str]]:
-    """The ``count`` most frequent of all ``_words`` in each language, most frequent first."""
-    words = texts.select("_language", F.explode("_words").alias("word")).groupBy("_language", "word").count()
-    order = Window.partitionBy("_language").orderBy(F.desc("count"), "word")
+def frequent(values: DataFrame, share: float = SHARE) -> DataFrame:
+    """Values (one column) with more than ``share`` of all rows, fewer than one over ``share``, and their ``count``."""
+    total = values.agg((F.count("*") * share).alias("_least"))  # One row.
+    return (values.groupBy(*values.columns).count().crossJoin(F.broadcast(total))
+                  .filter("count > _least").drop("_least"))
+
+
+def common_words(docs: DataFrame, text: str, min_words: int, count: int = 64) -> dict[str, list[str]]:
+    """The ``count`` words of letters that most texts of each ``_language`` hold, most common first.
+
+    Texts of fewer than ``min_words`` words are left out.  A text that many
+    documents copy counts once.
+    """
+    hashed = docs.withColumn("_text_hash", F.xxhash64(text))
+    copied = frequent(hashed.select("_text_hash")).filter("count > 1")
+    words = words_of(F.coalesce(text, F.lit("")))
+    held = (hashed.join(F.broadcast(copied), "_text_hash", "left")
+                  .select("_language", (1 / F.coalesce("count", F.lit(1))).alias("_weight"), words.alias("_words"))
+                  .filter(F.size("_words") >= min_words)
+                  .select("_language", "_weight", F.explode(F.array_distinct("_words")).alias("word")))
+    # Rounded, since sums of fractions depend on their order.
+    counted = (held.groupBy("_language", "word").agg(F.round(F.sum("_weight"), 3).alias("texts"))
+                   .filter(F.col("word").rlike(r"^[\p{L}\p{M}]+$")))
+    order = Window.partitionBy("_language").orderBy(F.desc("texts"), "word")
     top: dict[str, list[str]] = {}
-    for row in words.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= count).orderBy(
+    for row in counted.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= count).orderBy(
             "_language", "place").collect():
         top.setdefault(row["_language"], []).append(row["word"])
     return top
@@ -131,19 +144,12 @@ def quality(docs: DataFrame, text: str = "text", language: str = "lang", keep: t
     ``max_word_share`` times the distance of a text without common words is the
     limit of ``word_distance``.
     """
-    classes = [_chars_of(F.col(text), pattern) for pattern in CLASSES]
-    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    measured = stored(
-        word_rules(docs.select(*keep, text, F.coalesce(language, F.lit("")).alias("_language")), text)
-        .select(*keep, F.monotonically_increasing_id().alias("_row"), "_language", *counts,
-                F.xxhash64(text).alias("_text_hash"),
-                F.array(F.col("n_symbols").cast("int"), *classes).alias("_classes"),
-                F.regexp_extract_all(text, F.lit(LETTERS), F.lit(0)).alias("_words"),
-                F.regexp_count(text, F.lit(MARKS)).alias("_marks")), "quality")
-    # Stored, its size is known, and a small one is sent to the words instead of moving them.
-    reference = stored(reference_rows(measured), "quality-reference")
-    common = common_words(measured.join(reference, "_row", "left_semi"))
+    named = docs.select(*keep, text, F.coalesce(language, F.lit("")).alias("_language"))
+    languages = [r["_language"] for r in frequent(named.select("_language")).collect()]
+    named = named.withColumn("_language", F.when(F.col("_language").isin(languages), F.col("_language")).otherwise(""))
+    common = common_words(named, text, min_word_words)
     every = sorted({word for words in common.values() for word in words})
+    # One row for each of the frequent languages.
     lists = docs.sparkSession.createDataFrame(list(common.items()), "_language string, _common array<string>")
 
     def word_counts(words: Column) -> Column:
@@ -151,15 +157,22 @@ def quality(docs: DataFrame, text: str = "text", language: str = "lang", keep: t
         known = F.filter(words, lambda w: w.isin(every)) if every else F.slice(words, 1, 0)
         each = let(known, lambda k: F.transform(
             F.coalesce("_common", F.array().cast("array<string>")), lambda w: F.size(k) - F.size(F.array_remove(k, w))))
-        return let(each, lambda e: F.concat(
-            F.array(F.col("n_words").cast("int") - F.col("_marks") - F.aggregate(e, F.lit(0), lambda a, b: a + b),
-                    F.col("_marks")), e))
+        marks = F.regexp_count(text, F.lit(MARK))
+        return let(marks, lambda m: let(each, lambda e: F.concat(
+            F.array(F.col("n_words").cast("int") - m - F.aggregate(e, F.lit(0), lambda a, b: a + b), m), e)))
 
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    measured = stored(
+        word_rules(named.join(F.broadcast(lists), "_language", "left"), text)
+        .select(*keep, F.monotonically_increasing_id().alias("_row"), "_language", *counts,
+                F.xxhash64(text).alias("_text_hash"),
+                F.array(F.col("n_symbols").cast("int"), *[_chars_of(F.col(text), c) for c in CLASSES]).alias("_classes"),
+                word_counts(F.col("words")).alias("_words")), "quality")
+    reference = stored(reference_rows(measured), "quality-reference")
     left = F.col("word_chars").cast("int") - F.aggregate("_classes", F.lit(0), lambda a, b: a + b)
-    shares = stored(measured.join(F.broadcast(lists), "_language", "left").select(
-        *keep, "_row", "_language", *counts,
-        _shares(F.concat("_classes", F.array(F.greatest(left, F.lit(0))))).alias("_classes"),
-        _shares(word_counts(F.col("_words"))).alias("_words")), "quality-shares")
+    shares = measured.select(*keep, "_row", "_language", *counts,
+                             _shares(F.concat("_classes", F.array(F.greatest(left, F.lit(0))))).alias("_classes"),
+                             _shares(F.col("_words")).alias("_words"))
     sizes = {"_classes": len(CLASSES) + 2, "_words": max(map(len, common.values()), default=0) + 2}
     usual = (shares.join(reference, "_row", "left_semi").groupBy("_language").agg(*[
         F.array(*[F.coalesce(F.avg(F.get(name, F.lit(i))), F.lit(0.0)) for i in range(size)]).alias(f"_usual{name}")
