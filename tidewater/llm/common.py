@@ -37,3 +37,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def keyed(docs: DataFrame, *columns: str) -> DataFrame:
+    """Hashes of ``columns`` as ``_key``, and the whole document as ``_row``, so that no other column's name can clash."""
+    # Nulls would not change a hash; they are told apart from empty texts.
+    content = [c for name in columns for c in (F.col(name), F.col(name).isNull())]
+    key = F.struct(F.xxhash64(*content).alias("a"), F.xxhash64(F.lit(1), *content).alias("b"))
+    return docs.select(key.alias("_key"), F.struct("*").alias("_row"))

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import stored
+from tidewater.llm.common import keyed, stored
 from tidewater.llm.components import components
 from tidewater.session import limit_arrow_batches
 
@@ -177,6 +177,20 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", sh
 
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", **options) -> DataFrame:
-    """The documents that have the smallest key of their component."""
-    found = near_duplicates(docs, text, key, **options)
-    return docs.join(found.filter(F.col(key) != F.col("component")).select(key), key, "left_anti").select(docs.columns)
+    """The document with the smallest key of each component, and one of repeated rows.
+
+    Keys may be null, which comes last, or repeated: rows are told apart by key and text.
+    """
+    rows = keyed(docs, key, text).withColumn("_key", F.col("_key.a"))
+    found = near_duplicates(rows.select("_key", F.col("_row")[text].alias("_text")), "_text", "_key", **options)
+    # Repeated rows meet here, before they are joined.
+    found = found.groupBy("_key").agg(F.min("component").alias("component"), F.count("*").alias("copies"))
+    own = F.col("_row")[key]
+    ids = rows.groupBy("_key").agg(F.min(F.struct(own.isNull().alias("none"), own.alias("id"))).alias("id"))
+    named = stored(found.join(ids, "_key").withColumn("id", F.struct("id", "_key")), "components")
+    first = named.groupBy("component").agg(F.min("id").alias("first"))
+    judged = named.join(first, "component").withColumn("kept", F.col("id") == F.col("first"))
+    others = stored(judged.filter("NOT kept OR copies > 1").select("_key", "kept"), "copies")
+    # Only rows that repeat have to meet.
+    again = rows.join(others.filter("kept").select("_key"), "_key", "left_semi").dropDuplicates(["_key"])
+    return rows.join(others, "_key", "left_anti").union(again).select("_row.*")
