@@ -3,6 +3,10 @@
 Each stage takes the documents its predecessor kept and returns those it keeps;
 the last returns tokens.  Stages are written below ``spark.checkpoint.dir`` and
 read again, so a lost executor costs part of a stage at most.
+
+Stages decide on narrow rows and find the documents again by hashes of their
+contents, since ids may be missing or repeated.  What a decision names is stored
+first: where it is small, Spark sends it to the documents instead of moving them.
 """
 
 from __future__ import annotations
@@ -11,41 +15,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import bpe, credentials, mixing, quality, simhash
-from tidewater.llm.common import documents, stored
+from tidewater.llm.common import documents, keyed, stored
 from tidewater.llm.jobs import SCHEDULE, tokenizer_file
 
 
-def packed(docs: DataFrame, *columns) -> DataFrame:
-    """The given columns and the whole document as one, so that no other column's name can clash."""
-    return docs.select(*columns, F.struct("*").alias("_row"))
-
-
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short, repetitive and garbled documents."""
-    bad = quality.quality(docs).filter("NOT kept").select("doc_id")
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+    """Drop short, repetitive and garbled documents, which depends on text and language alone."""
+    rows = keyed(docs, "text", "lang")
+    judged = quality.quality(rows.select("_key", "_row.text", "_row.lang"), keep=("_key",))
+    bad = stored(judged.filter("NOT kept").select("_key").distinct(), "rejected")
+    return rows.join(bad, "_key", "left_anti").select("_row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that of the smallest id, of each group of near-duplicates."""
+    """Keep one document of each group of near-duplicates, and one of repeated rows."""
     return simhash.drop_near_duplicates(docs, shingle=4, bits=4)
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials in the texts by a mask, but for random-looking strings that many sources share."""
-    found = credentials.credentials(docs, owner="source", repository="doc_id").filter(F.size("live") > 0)
-    live = found.groupBy("doc_id").agg(F.flatten(F.collect_list("live")).alias("live"))
+    rows = keyed(docs, "text")
+    found = credentials.credentials(rows.select("_key", "_row.text", "_row.source", "_row.doc_id"),
+                                    owner="source", repository="doc_id", keep=("_key",))
+    # Equal texts hold the same strings.
+    live = stored(found.filter(F.size("live") > 0).dropDuplicates(["_key"]).select("_key", "live"), "live")
     text = credentials.masked(F.col("_row.text"), F.coalesce("live", F.array().cast(live.schema["live"].dataType)))
-    masked = (packed(docs, "doc_id").join(live, "doc_id", "left")
-              .select(F.col("_row").withField("text", text).alias("_row")))
+    masked = rows.join(live, "_key", "left").select(F.col("_row").withField("text", text).alias("_row"))
     length = F.char_length("_row.text").cast(docs.schema["n_chars"].dataType)
     return masked.select(F.col("_row").withField("n_chars", length).alias("_row")).select("_row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and order documents as the sources' schedules ask; a copy taken in part stays whole."""
-    sized = packed(docs, "doc_id", "source", mixing.word_count("text").alias("size"))
-    return mixing.training_order(mixing.mix(sized, SCHEDULE)).select("_row.*")
+    rows = keyed(docs, "doc_id", "source", "text")
+    # Repeated rows take their turns together.
+    sized = stored(rows.groupBy("_key", F.col("_row.source").alias("source")).agg(
+        F.sum(mixing.word_count("_row.text")).alias("size")), "sizes")
+    turns = mixing.mix(sized, SCHEDULE, key="_key").filter(F.size("copies") > 0)
+    placed = stored(turns.select("_key", F.transform("copies", lambda c: c["position"]).alias("_positions")), "positions")
+    return (rows.join(placed, "_key").select("_row", F.explode("_positions").alias("_position"))
+                .orderBy("_position").select("_row.*"))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
