@@ -91,3 +91,20 @@ def test_mix_of_odd_documents(odd_documents, no_documents):
     assert len(check_mix(docs)) == odd_documents.count()
     assert check_mix(docs.limit(0)) == []
     assert check_mix(docs.withColumn("words", F.lit(0).cast("long"))) is not None
+
+
+def test_whole_documents_come_near_the_targets(spark):
+    """Sources of made-up documents give about what the exact mix takes, and copies keep their order."""
+    rows = [(i, "big" if i % 3 else None if i % 2 else "small", i % 40) for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    schedule = ((4.0, 2.0), (0.5, 1.5), (2.0, 2.0))
+
+    def taken(mixed):
+        copies = mixing.training_order(mixed)
+        assert copies.filter("position < 0 OR position > 1 OR size = 0").count() == 0
+        return {r["source"]: r["words"] for r in copies.groupBy("source").agg(F.sum("taken").alias("words")).collect()}
+
+    exact, near = taken(mixing.mix(docs, schedule)), taken(mixing.mix_whole(docs, schedule))
+    assert exact.keys() == near.keys() == {"big", "small", None}
+    assert all(abs(near[s] - exact[s]) < 0.02 * exact[s] for s in exact)
+    assert mixing.mix_whole(docs.limit(0), schedule).count() == 0

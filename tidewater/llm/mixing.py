@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import WORD
+from tidewater.llm.common import WORD, stored
 from tidewater.llm.ordering import running_total
 
 #: (weight at the start, weight at the end), repeated over the sources.
@@ -88,6 +88,38 @@ def mix(docs: DataFrame, schedule: Schedule, source: str = "source", key: str =
     return joined.select(*docs.columns, "source_size", "target", taken.alias("copies"))
 
 
+def mix_whole(docs: DataFrame, schedule: Schedule, source: str = "source", key: str = "doc_id", size: str = "size",
+              share: float = 1.5, passes: int = 2, bits: int = 8) -> DataFrame:
+    """Add ``copies`` like :func:`mix`, but of whole documents, and without moving any.
+
+    A source's documents fall into 256 buckets by a hash of ``key``.  The buckets'
+    sizes, one small table, place a bucket in the source's order, and the hash places a
+    document in its bucket.  So a source's words miss its target by a small part of
+    a bucket.  Documents with one key take their turns together.
+    """
+    hashed = F.xxhash64(key)
+    name = F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit(""))
+    bucketed = docs.withColumns({"_source": name, "_bucket": F.shiftrightunsigned(hashed, 64 - bits)})
+    sums = stored(bucketed.groupBy("_source", F.col(source).alias("_name"), "_bucket").agg(F.sum(size).alias("_words")),
+                  "bucket-sizes")
+    targets = (source_targets(sums.select("_name", "_words"), "_name", "_words", schedule, share, passes)
+               .withColumn("_source", F.coalesce(F.concat(F.lit("="), F.col("_name")), F.lit(""))).drop("_name"))
+    earlier = Window.partitionBy("_source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    places = stored(sums.drop("_name").withColumn("_ahead", F.coalesce(F.sum("_words").over(earlier), F.lit(0)))
+                        .join(targets, "_source"), "bucket-places")
+    part = hashed.bitwiseAND(F.lit((1 << 32) - 1)) / float(1 << 32)
+    start = F.col("_ahead") + part * F.col("_words")
+
+    def copy(number: int) -> Column:
+        at = start + number * F.col("source_size")
+        return F.when((F.col(size) > 0) & (at < F.col("target")), F.struct(
+            _position(at / F.col("target"), F.col("_line.start"), F.col("_line.end")).alias("position"),
+            F.col(size).alias("words")))
+
+    copies = F.array_compact(F.array(*[copy(i) for i in range(passes)]))
+    return bucketed.join(places, ["_source", "_bucket"]).select(*docs.columns, copies.alias("copies"))
+
+
 def training_order(mixed: DataFrame) -> DataFrame:
     """One row per copy with its ``position``, range-partitioned and sorted by it."""
     others = [c for c in mixed.columns if c != "copies"]
