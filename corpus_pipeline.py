@@ -46,15 +46,10 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and order documents as the sources' schedules ask; a copy taken in part stays whole."""
-    rows = keyed(docs, "doc_id", "source", "text")
-    # Repeated rows take their turns together.
-    sized = stored(rows.groupBy("_key", F.col("_row.source").alias("source")).agg(
-        F.sum(mixing.word_count("_row.text")).alias("size")), "sizes")
-    turns = mixing.mix(sized, SCHEDULE, key="_key").filter(F.size("copies") > 0)
-    placed = stored(turns.select("_key", F.transform("copies", lambda c: c["position"]).alias("_positions")), "positions")
-    return (rows.join(placed, "_key").select("_row", F.explode("_positions").alias("_position"))
-                .orderBy("_position").select("_row.*"))
+    """Repeat and order documents as the sources' schedules ask."""
+    sized = keyed(docs, "doc_id", "text").select(
+        "_key", "_row", "_row.source", mixing.word_count("_row.text").alias("size"))
+    return mixing.training_order(mixing.mix_whole(sized, SCHEDULE, key="_key")).select("_row.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
