@@ -6,6 +6,8 @@ from tidewater.operators import articles as art
 from tidewater.operators import corpus, splits
 from tidewater.operators.histogram import equal_width_histogram
 from tidewater.operators.sketches import approx_quantiles, frequent_items
+from tidewater.plans import articles, feeds, ratings, streams
+from tidewater.sources.tables import SCHEMAS
 
 ARTICLES = ("article_id long, title string, text string, img_count int, categories array<string>, "
             "date string, comments_num int, link string")
@@ -34,3 +36,12 @@ def test_empty_splits(spark):
 def test_empty_sketch(spark):
     df = spark.createDataFrame([], "item string")
     assert frequent_items(df, "item", 0.01).count() == 0
+
+
+def test_jobs_that_write_parts(spark, scratch):
+    for table in ("weather_lines", "purchase_lines", "movie_ratings", "movie_titles", "text_lines", "articles"):
+        spark.createDataFrame([], SCHEMAS[table]).write.parquet(f"{scratch}/{table}.parquet")
+    for job in (feeds.parse_weather_lines, feeds.parse_purchase_lines, feeds.max_temperature_by_station,
+                feeds.total_spent_by_customer, ratings.holdout_split, ratings.kfold_split, ratings.recommend_movies,
+                articles.search_articles, articles.similar_titles, streams.trending_words):
+        assert job(spark, scratch).count() == 0, job.__name__
