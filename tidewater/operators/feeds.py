@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import trim_ws
@@ -142,3 +142,38 @@ def monthly_climate(readings: DataFrame) -> DataFrame:
                     .agg((F.avg(tenths("TMAX")) / 10).alias("mean_high"),
                          (F.avg(tenths("TMIN")) / 10).alias("mean_low"),
                          (F.sum(tenths("PRCP")) / 10).alias("precipitation")))
+
+
+def reading_counts(readings: DataFrame) -> DataFrame:
+    """How often each station reported each value in each month.
+
+    Counts of different months, or of parts of one, add up, and hold all that
+    quartiles need: at most one row per value that a station can report.
+    """
+    return readings.groupBy("station", F.trunc("obs_date", "month").alias("month"), "value").agg(F.count("*").alias("n"))
+
+
+def _season(date: str) -> Column:
+    """0 for December to February, 1 for March to May, and so on."""
+    return F.floor(F.month(date) % 12 / 3).cast("int").alias("season")
+
+
+def seasonal_quartiles(counts: DataFrame) -> DataFrame:
+    """First and third quartile per station and season, all years together, from :func:`reading_counts`."""
+    values = counts.groupBy("station", _season("month"), "value").agg(F.sum("n").alias("n"))
+    group = Window.partitionBy("station", "season")
+    placed = values.select("station", "season", "value", F.sum("n").over(group.orderBy("value")).alias("upto"),
+                           F.sum("n").over(group).alias("all"))
+
+    def quartile(share: float) -> Column:
+        return F.min(F.when(F.col("upto") >= share * F.col("all"), F.col("value")))
+
+    return placed.groupBy("station", "season").agg(quartile(0.25).alias("q1"), quartile(0.75).alias("q3"))
+
+
+def unusual_readings(readings: DataFrame, counts: DataFrame) -> DataFrame:
+    """Readings more than one and a half interquartile ranges outside their station's quartiles of the season."""
+    margin = 1.5 * (F.col("q3") - F.col("q1"))
+    return (readings.withColumn("season", _season("obs_date")).join(seasonal_quartiles(counts), ["station", "season"])
+                    .filter((F.col("value") < F.col("q1") - margin) | (F.col("value") > F.col("q3") + margin))
+                    .select("line_no", "station", "obs_date", "value", "q1", "q3"))

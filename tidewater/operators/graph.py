@@ -387,3 +387,26 @@ def link_importance(ids: DataFrame, links: DataFrame, damping: float = 0.85, tol
         if change <= tolerance:
             break
     return state.select("id", "importance")
+
+
+def closeness(links: DataFrame) -> DataFrame:
+    """How many of the ids linked to an id are linked to each other, for ids with two links or more.
+
+    ``links`` holds distinct ``(src, dst)`` in both directions and should be
+    stored.  Triangles are found from their end with the fewest links: each link
+    is kept at that end only, where even a hub has at most as many as the root
+    of all links, so pairs of links never grow with the square of a hub's.
+    """
+    sizes = links.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("n_links"))
+    ends = (links.join(sizes.toDF("src", "n_src"), "src").join(sizes.toDF("dst", "n_dst"), "dst")
+                 .select(F.struct(F.col("n_src").alias("n"), F.col("src").alias("id")).alias("a"),
+                         F.struct(F.col("n_dst").alias("n"), F.col("dst").alias("id")).alias("b")))
+    upward = checkpointed(ends.filter("a < b"))
+    corners = upward.join(upward.toDF("a", "c"), "a").filter("b < c")
+    closed = corners.join(upward.toDF("b", "c"), ["b", "c"], "left_semi")
+    triangles = (closed.select(F.explode(F.array("a.id", "b.id", "c.id")).alias("id"))
+                       .groupBy("id").agg(F.count("*").alias("n_triangles")))
+    found = F.coalesce("n_triangles", F.lit(0).cast("long"))
+    pairs = F.col("n_links") * (F.col("n_links") - 1) / 2
+    return sizes.filter("n_links > 1").join(triangles, "id", "left").select(
+        "id", "n_links", found.alias("n_triangles"), (found / pairs).alias("closeness"))

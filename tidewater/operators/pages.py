@@ -85,8 +85,12 @@ def extract_articles(pages: DataFrame, keep: list[str] | None = None) -> DataFra
     The url test runs before the Python stage, so it is pushed into the scan.
     """
     keep = list(keep or [])
-    fields = page_fields(pages.filter(is_crawlable("url")), carry=["page_id", "url", *keep])
-    return (fields.filter(valid_title("title"))
+    return valid_articles(page_fields(pages.filter(is_crawlable("url")), carry=["page_id", "url", *keep]), keep)
+
+
+def valid_articles(fields: DataFrame, keep: list[str]) -> DataFrame:
+    """The articles among parsed pages, as :func:`extract_articles` returns them."""
+    return (fields.filter(is_crawlable("url") & valid_title("title"))
                   .withColumnRenamed("url", "link")
                   .select(*ARTICLE_COLUMNS, *keep))
 
@@ -255,3 +259,16 @@ def article_versions(articles: DataFrame) -> DataFrame:
                         F.lead("first.fetched_at").over(Window.partitionBy("link").orderBy("version")).alias("valid_to"),
                         "n_fetches")
     return spans.join(articles.select("page_id", *content), "page_id").select(*spans.columns, *content)
+
+
+def versions_at(links: DataFrame, versions: DataFrame) -> DataFrame:
+    """The version of the page behind each link that was current at the link's ``fetched_at``.
+
+    ``versions`` is as :func:`article_versions` gives it; at most one version of
+    a page is current at a time.  Links without one keep their row.  The join is
+    by address, so Spark splits an address that very many links share.
+    """
+    spans = versions.select(F.col("link").alias("href"), "version", "valid_from", "valid_to", "title")
+    current = (links["href"] == spans["href"]) & (spans["valid_from"] <= links["fetched_at"]) & (
+        spans["valid_to"].isNull() | (links["fetched_at"] < spans["valid_to"]))
+    return links.join(spans, current, "left").select(links["*"], "version", "valid_from", "title")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import text
 from tidewater.operators import corpus
+from tidewater.operators.lateness import lateness_by_hour
 from tidewater.operators.ratings import approx_distinct_per_key
 from tidewater.operators.sketches import frequent_items
 from tidewater.plans import sqltext as q
@@ -88,3 +89,17 @@ def approx_distinct_words_per_hour(spark: SparkSession, base: str) -> DataFrame:
     words = _lines(spark, base).select(F.date_trunc("hour", "arrived_at").alias("hour"),
                                        F.explode(text.words("value")).alias("word"))
     return approx_distinct_per_key(words, "hour", "word", rsd=0.01, out="n_distinct")
+
+
+def stream_lateness(spark: SparkSession, base: str, delay: float = 60.0) -> DataFrame:
+    """Hour by hour how late lines arrive, and how many a watermark delay of ``delay`` seconds might drop."""
+    return lateness_by_hour(_lines(spark, base), delay)
+
+
+STREAM_LATENESS_SQL = """
+WITH l AS (SELECT arrived_at, epoch_us(max(arrived_at) OVER (ORDER BY line_id)) - epoch_us(arrived_at) AS late
+           FROM text_lines)
+SELECT date_trunc('hour', arrived_at) AS hour, count(*) AS n_lines, count(*) FILTER (WHERE late > 0) AS n_late,
+       count(*) FILTER (WHERE late > 60000000) AS n_over_delay, max(late) / 1e6 AS max_lateness
+FROM l GROUP BY hour
+"""

@@ -13,6 +13,7 @@ from tidewater.functions.text import WHITESPACE_CLASS
 from tidewater.operators import feeds
 from tidewater.session import checkpointed, work_path
 from tidewater.sources import load_table
+from tidewater.sources.commits import CommitLog
 
 
 def _write_checked(spark: SparkSession, name: str, checked: DataFrame,
@@ -31,7 +32,11 @@ def _write_checked(spark: SparkSession, name: str, checked: DataFrame,
 
 
 def _weather(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    checked = feeds.check_weather(load_table(spark, base, "weather_lines"))
+    return _parse_weather(spark, load_table(spark, base, "weather_lines"))
+
+
+def _parse_weather(spark: SparkSession, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    checked = feeds.check_weather(lines)
     valid_cols = ["line_no", "station", "obs_date", "entry_type", F.col("value_tenths").alias("value")]
     return _write_checked(spark, "weather", checked, valid_cols)
 
@@ -181,3 +186,40 @@ SELECT station, date_trunc('month', obs_date)::DATE AS month,
        sum(value) FILTER (WHERE contains(entry_type, 'PRCP'))::DOUBLE / 10 AS precipitation
 FROM valid WHERE regexp_matches(entry_type, 'TMAX|TMIN|PRCP') GROUP BY ALL
 """
+
+
+def take_in_readings(spark: SparkSession, lines: DataFrame, summaries: str, delivery: str) -> DataFrame:
+    """Take in new weather lines and return their unusual maximum temperatures.
+
+    The lines' own counts per station and month join those below ``summaries``,
+    so the lines of earlier deliveries are not read again.  A ``delivery`` that is
+    repeated, as after a failure, counts once.  Unparseable lines are quarantined.
+    """
+    readings = _parse_weather(spark, lines)[0].filter(F.contains("entry_type", F.lit("TMAX")))
+    counts = feeds.reading_counts(readings)
+    log = CommitLog(spark, summaries)
+    log.write_once(f"readings-{delivery}", counts)
+    folders = [folder for _, folder in log.committed_names("readings-")]
+    return feeds.unusual_readings(readings, spark.read.schema(counts.schema).parquet(*folders))
+
+
+def unusual_readings(spark: SparkSession, base: str, summaries: str | None = None) -> DataFrame:
+    """Maximum temperatures that are unusual for their station and season.
+
+    Counts per station and month are stored below ``summaries``, where
+    :func:`take_in_readings` adds later months.
+    """
+    return take_in_readings(spark, load_table(spark, base, "weather_lines"),
+                            summaries or work_path(spark, "reading_counts"), "stored")
+
+
+UNUSUAL_READINGS_SQL = f"""
+WITH {_WEATHER_FIELDS},
+r AS (SELECT *, month(obs_date) % 12 // 3 AS season FROM valid WHERE contains(entry_type, 'TMAX')),
+p AS (SELECT station, season, value, row_number() OVER (PARTITION BY station, season ORDER BY value) AS place,
+             count(*) OVER (PARTITION BY station, season) AS n FROM r),
+q AS (SELECT station, season, min(value) FILTER (WHERE place >= 0.25 * n) AS q1,
+             min(value) FILTER (WHERE place >= 0.75 * n) AS q3 FROM p GROUP BY ALL)
+SELECT r.line_no, r.station, r.obs_date, r.value, q.q1, q.q3 FROM r JOIN q USING (station, season)
+WHERE r.value < q.q1 - 1.5 * (q.q3 - q.q1) OR r.value > q.q3 + 1.5 * (q.q3 - q.q1)
+"""

@@ -282,3 +282,24 @@ walk(node_id, steps) USING KEY (node_id) AS (
      WHERE l.b NOT IN (SELECT node_id FROM recurring.walk) GROUP BY l.b))
 SELECT w.node_id, n.name, w.steps FROM walk w LEFT JOIN graph_nodes n ON n.node_id = w.node_id
 """
+
+
+def close_knit_people(spark: SparkSession, base: str) -> DataFrame:
+    """For everyone with two co-stars or more, how many of these also appear with one another."""
+    lines, nodes = load_table(spark, base, "appearance_lines"), load_table(spark, base, "graph_nodes")
+    found = gr.closeness(checkpointed(gr.co_appearances(lines))).withColumnRenamed("id", "node_id")
+    return found.join(nodes.select("node_id", "name"), "node_id", "left").select(
+        "node_id", "name", "n_links", "n_triangles", "closeness")
+
+
+CLOSE_KNIT_PEOPLE_SQL = f"""
+WITH pairs AS (SELECT p[1]::BIGINT AS a, unnest(p)::BIGINT AS b
+               FROM (SELECT regexp_extract_all(value, '[^{WHITESPACE_CLASS}]+') AS p FROM appearance_lines) WHERE len(p) > 0),
+links AS (SELECT a, b FROM pairs WHERE a <> b UNION SELECT b, a FROM pairs WHERE a <> b),
+found AS (SELECT x.a, count(*) AS n FROM links x JOIN links y ON y.a = x.a AND x.b < y.b
+          JOIN links z ON z.a = x.b AND z.b = y.b GROUP BY x.a),
+sizes AS (SELECT a, count(*) AS n FROM links GROUP BY a HAVING count(*) > 1)
+SELECT s.a AS node_id, g.name, s.n AS n_links, coalesce(f.n, 0) AS n_triangles,
+       coalesce(f.n, 0) / (s.n * (s.n - 1) / 2) AS closeness
+FROM sizes s LEFT JOIN found f ON f.a = s.a LEFT JOIN graph_nodes g ON g.node_id = s.a
+"""

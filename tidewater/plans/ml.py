@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import ml
+from tidewater.operators.nearby import nearest_points
 from tidewater.operators.splits import random_split as split_rows
 from tidewater.session import work_path
 from tidewater.sources import load_table
@@ -65,3 +66,26 @@ def house_price_rmse(spark: SparkSession, base: str) -> DataFrame:
     train, test = _train_test(spark, base)
     model = ml.fit_tree(train)
     return ml.rmse_against_mean(train, ml.predict(model, test, "sale_no"))
+
+
+def comparable_sales(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """The ``k`` nearest other sales of every house sale, with both prices."""
+    sales = load_table(spark, base, "house_sales")
+    near = nearest_points(sales.selectExpr("sale_no AS id", "latitude AS lat", "longitude AS lon"), k)
+    prices = sales.select("sale_no", "price_per_area")
+    return (near.toDF("sale_no", "rank", "other_sale_no", "distance").join(prices, "sale_no")
+                .join(prices.toDF("other_sale_no", "other_price"), "other_sale_no")
+                .select("sale_no", "rank", "other_sale_no", "distance", "price_per_area", "other_price"))
+
+
+COMPARABLE_SALES_SQL = """
+WITH s AS (SELECT *, radians(latitude) AS lat, radians(longitude) AS lon FROM house_sales
+           WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+d AS (SELECT a.sale_no, b.sale_no AS other_sale_no, a.price_per_area, b.price_per_area AS other_price,
+             round(2 * 6371008.8 * asin(sqrt(least(1, sin((b.lat - a.lat) / 2) ** 2
+                   + cos(a.lat) * cos(b.lat) * sin((b.lon - a.lon) / 2) ** 2))), 1) AS distance
+      FROM s a JOIN s b ON a.sale_no <> b.sale_no)
+SELECT sale_no, (row_number() OVER (PARTITION BY sale_no ORDER BY distance, other_sale_no))::INTEGER AS rank,
+       other_sale_no, distance, price_per_area, other_price
+FROM d QUALIFY rank <= 5
+"""

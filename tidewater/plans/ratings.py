@@ -134,3 +134,37 @@ SELECT user_id, movie_id, rating, rated_at,
               / count(*) OVER ()) + 1)::INTEGER AS fold
 FROM movie_ratings
 """
+
+
+def rating_sessions(spark: SparkSession, base: str, gap: int = 86400) -> DataFrame:
+    """Each user's rating sessions: runs of ratings at most ``gap`` seconds (a day) apart."""
+    return rt.rating_sessions(load_table(spark, base, "movie_ratings"), gap)
+
+
+RATING_SESSIONS_SQL = """
+WITH s AS (SELECT *, coalesce(rated_at - lag(rated_at) OVER (PARTITION BY user_id ORDER BY rated_at) > 86400, true) AS starts
+           FROM movie_ratings),
+n AS (SELECT *, (sum(starts::INTEGER) OVER (PARTITION BY user_id ORDER BY rated_at))::INTEGER AS session FROM s)
+SELECT user_id, session, min(rated_at) AS started_at, max(rated_at) AS ended_at,
+       count(*)::BIGINT AS n_ratings, count(DISTINCT movie_id)::BIGINT AS n_movies
+FROM n GROUP BY user_id, session
+"""
+
+
+def movie_hype_peaks(spark: SparkSession, base: str, span: int = 30 * 86400) -> DataFrame:
+    """For each movie the ``span`` seconds (30 days) in which it was rated most often."""
+    peaks = rt.busiest_period(load_table(spark, base, "movie_ratings"), span)
+    titles = load_table(spark, base, "movie_titles").select("movie_id", "title")
+    return peaks.join(titles, "movie_id", "left").select(
+        "movie_id", "title", "peak_start", "n_peak", "peak_rating", "n_ratings")
+
+
+MOVIE_HYPE_PEAKS_SQL = """
+WITH p AS (SELECT movie_id, rated_at, count(*) OVER w AS n_peak, avg(rating) OVER w AS peak_rating,
+                  count(*) OVER (PARTITION BY movie_id) AS n_ratings
+           FROM movie_ratings
+           WINDOW w AS (PARTITION BY movie_id ORDER BY rated_at RANGE BETWEEN CURRENT ROW AND 2591999 FOLLOWING)),
+b AS (SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY n_peak DESC, rated_at) = 1)
+SELECT b.movie_id, t.title, b.rated_at AS peak_start, b.n_peak, b.peak_rating, b.n_ratings
+FROM b LEFT JOIN movie_titles t ON t.movie_id = b.movie_id
+"""

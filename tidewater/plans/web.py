@@ -142,3 +142,13 @@ def rank_pages_by_links(spark: SparkSession, base: str, damping: float = 0.85) -
     linking = links.groupBy(F.col("dst").alias("url")).agg(F.count("*").alias("n_linking"))
     return (current.join(ranked.withColumnRenamed("id", "url"), "url").join(linking, "url", "left")
                    .select("url", "page_id", F.coalesce("n_linking", F.lit(0).cast("long")).alias("n_linking"), "importance"))
+
+
+def linked_article_versions(spark: SparkSession, base: str) -> DataFrame:
+    """What each link referred to when it was collected: the version of its article current at that time."""
+    out = work_path(spark, "linked_versions")
+    fields = pg.page_fields(_pages(spark, base), carry=["page_id", "url", "fetched_at"])
+    fields.write.parquet(os.path.join(out, "pages"))
+    parsed = spark.read.schema(fields.schema).parquet(os.path.join(out, "pages"))
+    links = parsed.select("page_id", F.explode("links").alias("href"), "fetched_at")
+    return pg.versions_at(links, pg.article_versions(pg.valid_articles(parsed, ["fetched_at"])))
