@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import text
 from tidewater.operators import articles as art
-from tidewater.operators import corpus, search, similarity
+from tidewater.operators import corpus, search, similarity, suggest
 from tidewater.operators.histogram import equal_width_histogram
 from tidewater.operators.sketches import approx_quantiles
 from tidewater.plans import sqltext as q
 from tidewater.session import checkpointed, use_utc, work_path
-from tidewater.sources import export_corpus, load_table
+from tidewater.sources import export_corpus, load_table, read_lines
 
 COVID_PATTERN = "covid-?19"
 TREND_TERMS = ["koronavirus", "vakcína"]
@@ -595,3 +595,32 @@ p AS (SELECT a.id AS article_id, b.id AS other_id, a.title, b.title AS other_tit
 SELECT article_id, other_id, title, other_title, shared / (total - shared) AS similarity
 FROM p WHERE shared / (total - shared) >= 0.6
 """
+
+
+def suggest_categories(spark: SparkSession, base: str, report: bool = True) -> DataFrame:
+    """A category for every article stored without one, learned from the others.
+
+    With ``report``, prints the accuracy on held-out articles beside that of
+    always suggesting the most frequent category.
+    """
+    rows = _articles(spark, base).select("article_id", "title", "text", suggest.labels("categories").alias("labels"))
+    examples = rows.filter(F.size("labels") > 0)
+    if report:
+        score = suggest.held_out_accuracy(examples).first()
+        if score["accuracy"] is not None:
+            print(f"held-out accuracy: {score['accuracy']:.3f}, of the most frequent category: {score['usual_accuracy']:.3f}")
+    found = suggest.suggest(rows.filter(F.size("labels") == 0), examples)
+    return found.select("article_id", F.col("label").alias("category"))
+
+
+def corpus_file_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """Token counts of the exported corpus, read back from its text files without non-ASCII characters."""
+    out = work_path(spark, "corpus_files")
+    export_corpus(art.corpus_records(_articles(spark, base)), out)
+    return corpus.token_frequencies(read_lines(spark, out).select(text.strip_non_ascii("value").alias("value")), "value")
+
+
+CORPUS_FILE_TOKENS_SQL = rf"""
+WITH t AS (SELECT regexp_replace('"' || title || '"' || chr(10) || text, '[^\x{{00}}-\x{{7F}}]', '', 'g') AS value FROM articles)
+SELECT token, count(*)::BIGINT AS n FROM (SELECT unnest({q.ws_tokens('value')}) AS token FROM t) GROUP BY token
+"""
