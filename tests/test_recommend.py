@@ -2,6 +2,9 @@
 
 import math
 import random
+import tracemalloc
+
+import pyarrow as pa
 
 from tidewater.operators import recommend
 from tidewater.plans import ratings as jobs
@@ -61,3 +64,21 @@ def test_no_ratings(spark):
     none = spark.createDataFrame([], SCHEMA)
     tastes = recommend.learn_tastes(none)
     assert recommend.best_unrated(tastes, none.select("user_id", "movie_id"), none.select("movie_id")).count() == 0
+
+
+def test_memory_does_not_grow_with_the_batch():
+    users, movies = 4000, 2048
+    block = [{"movie_id": m, "offset": m / movies, "factors": [0.5, -0.5]} for m in range(movies)]
+    batch = pa.record_batch({
+        "user_id": pa.array(range(users)), "offset": pa.array([0.0] * users), "norm": pa.array([1.0] * users),
+        "factors": pa.array([[1.0, 1.0]] * users), "seen": pa.array([[movies - 1]] * users, pa.list_(pa.int32())),
+        "movies": pa.array([[]] * users, pa.list_(pa.int64())), "scores": pa.array([[]] * users, pa.list_(pa.float64()))})
+    search = recommend._search_block(block, 2)
+    tracemalloc.start()
+    try:
+        found = [row for part in search(iter([batch])) for row in part.column("movies").to_pylist()]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == [[movies - 2, movies - 3]] * users
+    assert peak < 30e6  # all scores at once take 65 MB

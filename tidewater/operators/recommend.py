@@ -29,6 +29,8 @@ RANK = 8
 #: Ratings that a movie or a user needs for half of their offset to count.
 SHRINK = 10
 BLOCK = 2048
+#: Users scored at a time against a block of movies.
+USERS = 256
 
 
 class Tastes(NamedTuple):
@@ -98,9 +100,10 @@ def _search_block(block: list, k: int):
     factors = np.array([r["factors"] for r in block], np.float64)
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # Few users at a time, so that memory depends neither on Arrow's batches nor on the number of users.
+        for batch in (b.slice(at, USERS) for b in batches for at in range(0, b.num_rows, USERS)):
             own = np.array(batch.column("factors").to_pylist(), np.float64).reshape(batch.num_rows, -1)
-            scores = offsets + own @ factors.T if batch.num_rows else np.empty((0, len(ids)))
+            scores = offsets + own @ factors.T
             names, values = [], []
             rows = zip(scores, *[batch.column(c).to_pylist() for c in ("seen", "movies", "scores")])
             for score, seen, before, their in rows:
