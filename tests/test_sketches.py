@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import words
 from tidewater.operators import articles as art
+from tidewater.operators.ratings import _dealt, approx_distinct_per_key
 from tidewater.operators.sketches import frequent_items
 from tidewater.plans import articles, corpus, ratings
 
@@ -69,3 +70,17 @@ def test_frequent_items_skewed_many_partitions(spark):
     exact = collections.Counter(items)
     assert "hot" in got and abs(got["hot"] - 3000) <= math.ceil(0.001 * len(items))
     assert all(exact[w] >= 0.009 * len(items) for w in got)
+
+
+def test_tasks_hold_sketches_of_few_keys(spark):
+    df = spark.range(40000).selectExpr("id % 2000 AS key", "id % 20000 AS value")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "100")
+    try:
+        held = (_dealt(df, "key", "value").groupBy(F.spark_partition_id()).agg(F.count_distinct("key").alias("n"))
+                .agg(F.max("n")).first()[0])
+        got = {r["key"]: r["n_distinct"] for r in approx_distinct_per_key(df, "key", "value").collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert held < 300
+    assert got == dict.fromkeys(range(2000), 10)

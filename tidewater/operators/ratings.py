@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Tasks over which the rows of one key are spread before their distinct values are estimated.
+KEY_PARTS = 8
+
 
 def top_rated_share(ratings: DataFrame, titles: DataFrame, score: int = 5, k: int = 10,
                     item: str = "movie_id") -> DataFrame:
@@ -32,14 +35,22 @@ def value_counts(df: DataFrame, col: str) -> DataFrame:
     return df.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
 
 
+def _dealt(df: DataFrame, key: str, value: str) -> DataFrame:
+    """``df`` with the rows of each key in at most ``KEY_PARTS`` tasks, and so few keys in each task."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.select(key, value).repartition(parts, key, F.pmod(F.hash(value), F.lit(KEY_PARTS)))
+
+
 def approx_distinct_per_key(df: DataFrame, key: str, value: str, rsd: float = 0.01,
                             out: str = "n_distinct") -> DataFrame:
     """Estimated distinct ``value`` per ``key`` (HyperLogLog++, relative error ``rsd``).
 
-    Sketches merge on the map side, so the exchange carries one sketch per key
-    and task whatever the number of rows or their skew.
+    A sketch takes kilobytes however few values it has seen, so tasks that meet
+    all keys would need memory for a sketch of each.  The rows are dealt first:
+    each task holds sketches of its share of the keys, and a frequent key is
+    still spread over several tasks.
     """
-    return df.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias(out))
+    return _dealt(df, key, value).groupBy(key).agg(F.approx_count_distinct(value, rsd).alias(out))
 
 
 def _span_start(width: int) -> Column:
