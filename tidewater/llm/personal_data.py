@@ -7,7 +7,7 @@ patterns and the identifiers seen behind them form a bipartite graph.  Spark
 scores the graph in rounds:
 
 * a pattern's score is the believed share of its uses, that is of all places
-  where the phrase stands in texts that hold identifiers;
+  where the phrase stands in the texts, with identifiers or without;
 * an identifier without a fixed form (a national phone number, a card number
   that fails its check digit, an address without a domain suffix) is believed
   once a pattern of high score introduces it.
@@ -96,16 +96,20 @@ def _introductions(found: DataFrame) -> DataFrame:
     return edges("fixed", True).unionByName(edges("loose", False))
 
 
-def _uses(found: DataFrame, patterns: DataFrame) -> DataFrame:
-    """How often each of ``patterns`` stands in the texts."""
+def _uses(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+    """How often each of ``patterns`` stands in ``texts``, the column ``_text``."""
+    listed = F.regexp_extract_all(F.lower("_text"), F.lit(WORD), F.lit(0))
     # One small row per word, so a long text never becomes one large row of phrases.
-    words = found.select(F.explode(F.transform("words", lambda word, i: F.struct(
+    words = texts.select(listed.alias("words")).select(F.explode(F.transform("words", lambda word, i: F.struct(
         word.alias("a"), F.get("words", i - 1).alias("b"), F.get("words", i - 2).alias("c")))).alias("w"))
-    return (words.select(F.explode(_phrases(F.col("w.a"), F.col("w.b"), F.col("w.c"))).alias("pattern"))
-                 .join(patterns, "pattern", "left_semi").groupBy("pattern").agg(F.count("*").alias("uses")))
+    ending = patterns.select("pattern", F.substring_index("pattern", " ", -1).alias("last"))
+    # Few words end a pattern; only these are compared as phrases.
+    return (words.select("w.*").join(ending, F.col("a") == F.col("last"))
+                 .filter(F.array_contains(_phrases(F.col("a"), F.col("b"), F.col("c")), F.col("pattern")))
+                 .groupBy("pattern").agg(F.count("*").alias("uses")))
 
 
-def learned_identifiers(found: DataFrame, min_support: int = 3, min_score: float = 0.5) -> DataFrame:
+def learned_identifiers(found: DataFrame, texts: DataFrame, min_support: int = 3, min_score: float = 0.5) -> DataFrame:
     """Identifiers ``(kind, identifier)`` confirmed by the phrases they share with seeds or with one another.
 
     A pattern is trusted once ``min_support`` different identifiers behind it are
@@ -117,7 +121,7 @@ def learned_identifiers(found: DataFrame, min_support: int = 3, min_score: float
         F.count_distinct("identifier").alias("support"), F.sum("n").alias("introduced")).filter(
         F.col("support") >= min_support)
     common = stored(common.drop("support"), "identifier-patterns")
-    uses = _uses(found, common.select("pattern").distinct())
+    uses = _uses(texts, common.select("pattern").distinct())
     # A phrase glued to its identifier, as in "tel:030", is no run of words of its own.
     weighed = common.join(uses, "pattern", "left").select(
         "kind", "pattern", F.greatest("introduced", "uses").alias("uses"))
@@ -145,21 +149,18 @@ def personal_data(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = (
     Both are arrays of ``(order, kind, start, end, value, before)``.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    spans = docs.select(*keep, body.alias("_text")).select(
-        *keep, F.monotonically_increasing_id().alias("_row"), "_text",
-        fixed_form(F.col("_text")).alias("fixed"), loose_form(F.col("_text")).alias("loose"))
-    # Only texts with identifiers are kept in words, to count uses of patterns.
-    holds = F.size("fixed") + F.size("loose") > 0
-    words = F.when(holds, F.regexp_extract_all(F.lower("_text"), F.lit(WORD), F.lit(0)))
-    found = stored(spans.select(*keep, "_row", "fixed", "loose", words.alias("words")), "identifiers")
-    known = learned_identifiers(found)
+    texts = docs.select(*keep, body.alias("_text"))
+    found = stored(texts.select(
+        *keep, F.monotonically_increasing_id().alias("_row"),
+        fixed_form(F.col("_text")).alias("fixed"), loose_form(F.col("_text")).alias("loose")), "identifiers")
+    known = learned_identifiers(found, texts)
     learned = (_mentions(found, "loose").join(known, ["kind", "identifier"], "left_semi")
                .groupBy("_row").agg(F.collect_list("span").alias("learned")))
     # A span that overlaps one found by its form adds nothing.
     new = F.filter(F.col("learned"), lambda s: ~F.exists(
         F.col("fixed"), lambda b: (s["start"] < b["end"]) & (b["start"] < s["end"])))
     none = F.slice(F.col("fixed"), 1, 0)
-    return found.drop("words", "loose").join(learned, "_row", "left").select(
+    return found.drop("loose").join(learned, "_row", "left").select(
         *keep, "fixed", F.when(F.col("learned").isNull(), none).otherwise(new).alias("learned"))
 
 
