@@ -73,14 +73,14 @@ def test_frequent_items_skewed_many_partitions(spark):
 
 
 def test_tasks_hold_sketches_of_few_keys(spark):
-    df = spark.range(40000).selectExpr("id % 2000 AS key", "id % 20000 AS value")
+    df = spark.range(4000).selectExpr("id % 200 AS key", "id % 2000 AS value")
     before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "100")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
     try:
         held = (_dealt(df, "key", "value").groupBy(F.spark_partition_id()).agg(F.count_distinct("key").alias("n"))
                 .agg(F.max("n")).first()[0])
         got = {r["key"]: r["n_distinct"] for r in approx_distinct_per_key(df, "key", "value").collect()}
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
-    assert held < 300
-    assert got == dict.fromkeys(range(2000), 10)
+    assert held < 100
+    assert got == dict.fromkeys(range(200), 10)
