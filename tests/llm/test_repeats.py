@@ -1,6 +1,10 @@
 """Repeated passages against a search of all 13-word windows."""
 
 import random
+import time
+
+import numpy as np
+import pyarrow as pa
 
 from tidewater.llm import repeats
 
@@ -51,3 +55,39 @@ def test_surroundings_that_differ_stay(spark):
 def test_odd_documents(odd_documents, no_documents):
     assert len(check(odd_documents)) == odd_documents.count()
     assert check(no_documents) == []
+
+
+def test_words_of_bytes():
+    """Any white space parts words, and texts; each word has one hash."""
+    texts = ["", None, " a\tb\x0b\r\nc ", "a", "a\x00 \x00a a b", "é x   \x1c ab", "  ", "b a"] * 3
+    column = pa.array(texts).slice(1, 20)
+    found = repeats.Texts(column)
+    words = [(t or "").encode().split() for t in column.to_pylist()]
+    assert found.lengths.tolist() == [len(w) for w in words]
+    flat = sum(words, [])
+    pairs = {*zip(flat, found.hashes().tolist())}
+    assert len(pairs) == len({w for w, _ in pairs}) == len({h for _, h in pairs})
+    stays = np.arange(len(flat)) % 3 > 0
+    left = iter(stays.tolist())
+    assert found.joined(stays).to_pylist() == [b" ".join([w for w in row if next(left)]).decode() for row in words]
+
+
+def test_time_of_texts_with_many_words():
+    """Finding anchors takes little longer than splitting the texts, also if hardly any word comes twice."""
+    random.seed(3)
+    texts = [" ".join(f"w{random.getrandbits(40)}" for _ in range(400)) for _ in range(2000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["_id", "_text"])
+
+    def seconds(work):
+        taken = []
+        for _ in range(3):
+            start = time.process_time()
+            work()
+            taken.append(time.process_time() - start)
+        return min(taken)
+
+    def anchors():
+        for _, _, sequences in repeats._documents(iter([batch]), 1):
+            sequences.anchors()
+
+    assert seconds(anchors) < 8 * seconds(lambda: [t.encode().split() for t in texts])

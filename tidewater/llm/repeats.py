@@ -24,6 +24,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,90 +35,155 @@ from tidewater.session import limit_arrow_batches
 LENGTH = 13
 SEED_WORDS = 6
 REACH = LENGTH - SEED_WORDS
-MEMO_WORDS = 300_000
+#: Bytes of text hashed at once, but for a text or word that is longer.
+SLICE_BYTES = 1 << 18
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
-class _WordHashes(dict):
-    """Hashes of words seen so far, started anew when it has grown large."""
+#: A value for each byte, and whether it is white space.
+_BYTES = np.array([xxhash.xxh64_intdigest(bytes([i])) for i in range(256)], np.uint64)
+_SPACE = np.array([i == 0x20 or 0x09 <= i <= 0x0D for i in range(256)])
 
-    def __missing__(self, word: bytes) -> int:
-        self[word] = value = xxhash.xxh64_intdigest(word)
-        return value
 
-    def of(self, words: list[bytes]) -> np.ndarray:
-        if len(self) > MEMO_WORDS:
-            self.clear()
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+class Runs:
+    """Hashes of runs of values, which do not depend on where a run lies."""
 
-
-class Sequences:
-    """Hashes of runs of words in one document."""
-
-    def __init__(self, hashes: np.ndarray):
-        self.size = len(hashes)
-        powers = np.cumprod(np.full(self.size, _BASE))
-        self.sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * powers)))
-        self.scale = np.cumprod(np.full(self.size + 1, _INVERSE))
+    def __init__(self, values: np.ndarray):
+        self.sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * np.cumprod(np.full(len(values), _BASE)))))
+        self.scale = np.cumprod(np.full(len(values) + 1, _INVERSE))
 
     def hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         value = (self.sums[end] - self.sums[start]) * self.scale[start]
         return (value ^ value >> np.uint64(32)) * _MIX
 
-    def passages(self) -> np.ndarray:
-        """Hash of the passage that starts at each word, as far as a whole one fits."""
-        start = np.arange(self.size - LENGTH + 1)
-        return self.hash(start, start + LENGTH).view(np.int64)
 
-    def anchors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Start and end of each anchor's surroundings, their key, and the anchor's hash.
+class Texts:
+    """The words of several texts: where they start and end in the bytes, and their number in each text."""
+
+    def __init__(self, column: pa.Array):
+        texts = column.fill_null("").cast(pa.large_string())
+        _, offsets, data = texts.buffers()
+        self.bounds = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+        self.data = np.frombuffer(data or b"", np.uint8)[self.bounds[0]:self.bounds[-1]]
+        self.bounds = self.bounds - self.bounds[0]
+        # A place between two bytes is open where white space or another text lies beyond.
+        space = _SPACE[self.data]
+        opens = np.zeros(len(space) + 1, bool)
+        opens[self.bounds] = True
+        self.start = np.flatnonzero(~space & (opens[:-1] | np.append(True, space[:-1])[:len(space)]))
+        self.end = np.flatnonzero(~space & (opens[1:] | np.append(space[1:], True)[:len(space)])) + 1
+        self.lengths = np.diff(np.searchsorted(self.start, self.bounds))
+
+    def hashes(self) -> np.ndarray:
+        """A hash of each word, some bytes at a time, since their values take much more memory."""
+        found = np.empty(len(self.start), np.uint64)
+        cuts = np.unique(np.append(np.searchsorted(self.start, np.arange(0, len(self.data), SLICE_BYTES)), len(found)))
+        for a, b in zip(cuts, cuts[1:]):
+            first, last = self.start[a], self.end[b - 1]
+            found[a:b] = Runs(_BYTES[self.data[first:last]]).hash(self.start[a:b] - first, self.end[a:b] - first)
+        return found
+
+    def joined(self, stays: np.ndarray) -> pa.Array:
+        """The words of each text that stay, joined by one space."""
+        start, end = self.start[stays], self.end[stays]
+        text = np.repeat(np.arange(len(self.lengths)), self.lengths)[stays]
+        edges = np.zeros(len(self.data) + 1, np.int8)
+        edges[start] += 1
+        edges[end] -= 1
+        inside = np.cumsum(edges[:-1], dtype=np.int8).astype(bool)
+        # White space follows every word but a text's last.
+        between = end[:-1][text[1:] == text[:-1]]
+        inside[between] = True
+        data = self.data.copy()
+        data[between] = 0x20
+        bounds = np.concatenate((np.zeros(1, np.int64), np.cumsum(inside)))[self.bounds]
+        return pa.LargeStringArray.from_buffers(
+            len(self.lengths), pa.py_buffer(bounds), pa.py_buffer(data[inside])).cast(pa.string())
+
+
+class Sequences(Runs):
+    """Hashes of runs of words in several documents, whose words follow each other in one array.
+
+    No run crosses from one document into the next.
+    """
+
+    def __init__(self, hashes: np.ndarray, lengths: np.ndarray):
+        super().__init__(hashes)
+        self.ends = np.cumsum(lengths)
+        self.starts = self.ends - lengths
+        self.lengths = lengths
+
+    def runs(self, words: int) -> tuple[np.ndarray, np.ndarray]:
+        """Document and start of every run of ``words`` words."""
+        counts = np.maximum(self.lengths - words + 1, 0)
+        doc = np.repeat(np.arange(len(counts)), counts)
+        return doc, np.arange(len(doc)) + (self.starts - np.cumsum(counts) + counts)[doc]
+
+    def passages(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Document, start and hash of every passage."""
+        doc, start = self.runs(LENGTH)
+        return doc, start, self.hash(start, start + LENGTH).view(np.int64)
+
+    def anchors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Document, start and end of each anchor's surroundings, their key, and the anchor's hash.
 
         The key hashes all words of the surroundings and the anchor's place in them.
         """
-        start = np.arange(self.size - SEED_WORDS + 1)
-        grams = self.hash(start, start + SEED_WORDS)
-        windows = np.lib.stride_tricks.sliding_window_view(grams, REACH + 1)
-        chosen = np.zeros(len(grams), bool)
-        chosen[windows.argmin(axis=1) + np.arange(len(windows))] = True
-        at = np.flatnonzero(chosen)
-        left, right = np.maximum(at - REACH, 0), np.minimum(at + LENGTH, self.size)
+        doc, start = self.runs(LENGTH)
+        at = np.arange(max(len(self.sums) - SEED_WORDS, 0))
+        grams = self.hash(at, at + SEED_WORDS)
+        # The first of the smallest in each passage, by halves: 2, 4 and 8 sequences.
+        least, place = grams, at
+        for step in (1, 2, 4):
+            later = least[step:] < least[:-step]
+            least, place = np.where(later, least[step:], least[:-step]), np.where(later, place[step:], place[:-step])
+        chosen = place[start]
+        new = np.ones(len(chosen), bool)
+        new[1:] = chosen[1:] != chosen[:-1]  # Later passages never choose an earlier place.
+        doc, at = doc[new], chosen[new]
+        left, right = np.maximum(at - REACH, self.starts[doc]), np.minimum(at + LENGTH, self.ends[doc])
         around = self.hash(left, right) + (at - left).astype(np.uint64) * _BASE
-        return left, right, around.view(np.int64), grams[at].view(np.int64)
+        return doc, left, right, around.view(np.int64), grams[at].view(np.int64)
 
 
-def _documents(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[tuple[pa.RecordBatch, int, list[bytes], Sequences | None]]:
-    """Words and sequences of every row; none for texts without a whole passage."""
-    known = _WordHashes()
-    for batch in batches:
-        for row, value in enumerate(batch.column(text)):
-            words = (value.as_py() or "").encode("utf-8", "surrogatepass").split()
-            yield batch, row, words, Sequences(known.of(words)) if len(words) >= LENGTH else None
+def _within(docs: np.ndarray, values: np.ndarray, listed: list[np.ndarray]) -> np.ndarray:
+    """Which values are listed for their own document."""
+    wanted = np.concatenate(listed)
+    if not len(wanted):
+        return np.zeros(len(values), bool)
+    _, code = np.unique(np.concatenate((values, wanted)), return_inverse=True)
+    owner = np.repeat(np.arange(len(listed)), [len(x) for x in listed])
+    pair = code * len(listed) + np.concatenate((docs, owner))
+    return np.isin(pair[:len(values)], pair[len(values):])
+
 
+def _documents(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[tuple[pa.RecordBatch, Texts, Sequences]]:
+    """Slices of the batches with their words and sequences.
+
+    Many short texts are hashed at once, since every step has a fixed cost.
+    """
+    for batch in batches:
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(), dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(sizes // SLICE_BYTES, append=-1)) + 1
+        for first, end in zip([0, *cuts.tolist()], cuts.tolist()):
+            part = batch.slice(first, end - first)
+            texts = Texts(part.column(text))
+            yield part, texts, Sequences(texts.hashes(), texts.lengths)
 
-def _rows(columns: tuple[str, ...], values: Callable[[pa.RecordBatch, int, Sequences], tuple[np.ndarray, ...]],
-          text: int):
-    """Rows (values, document), one per distinct first value of each document, in batches of bounded size."""
-    def out(held: list[tuple[list[np.ndarray], int]]) -> pa.RecordBatch:
-        ids = np.repeat(np.array([i for _, i in held], np.int64), [len(v[0]) for v, _ in held])
-        found = [pa.array(np.concatenate(parts)) for parts in zip(*[v for v, _ in held])]
-        return pa.RecordBatch.from_arrays([*found, pa.array(ids)], columns)
 
+def _rows(columns: tuple[str, ...], values: Callable[[pa.RecordBatch, Sequences], tuple[np.ndarray, ...]], text: int):
+    """Rows (values, document), one per distinct first value of each document; ``values`` begin with the document."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch, row, _, sequences in _documents(batches, text):
-            if sequences is not None:
-                found = values(batch, row, sequences)
-                _, once = np.unique(found[0], return_index=True)
-                held.append(([v[once] for v in found], batch.column(0)[row].as_py()))
-                size += len(once)
-                if size > 100_000:
-                    yield out(held)
-                    held, size = [], 0
-        if held:
-            yield out(held)
+        for batch, _, sequences in _documents(batches, text):
+            doc, *found = values(batch, sequences)
+            order = np.lexsort((found[0], doc))
+            same = (np.diff(doc[order]) == 0) & (np.diff(found[0][order]) == 0)
+            once = order[np.concatenate((np.ones(min(len(order), 1), bool), ~same))]
+            ids = batch.column(0).to_numpy()[doc[once]]
+            yield pa.RecordBatch.from_arrays([*[pa.array(v[once]) for v in found], pa.array(ids, pa.int64())], columns)
 
     return rows
 
@@ -163,47 +229,42 @@ def _listed(df: DataFrame, value: str, name: str) -> DataFrame:
     return df.groupBy("_id").agg(F.collect_list(value).alias(name))
 
 
-def _array(batch: pa.RecordBatch, column: int, row: int) -> np.ndarray:
-    value = batch.column(column)[row]
-    return value.values.to_numpy() if value.is_valid else np.zeros(0, np.int64)
+def _seeds(_: pa.RecordBatch, sequences: Sequences) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    docs, _, _, keys, anchors = sequences.anchors()
+    return docs, keys, anchors
+
+
+def _arrays(batch: pa.RecordBatch, column: int) -> list[np.ndarray]:
+    return [value.values.to_numpy() if value.is_valid else np.zeros(0, np.int64) for value in batch.column(column)]
 
 
-def _open_passages(batch: pa.RecordBatch, row: int, sequences: Sequences) -> tuple[np.ndarray]:
+def _open_passages(batch: pa.RecordBatch, sequences: Sequences) -> tuple[np.ndarray, np.ndarray]:
     """Passages around the anchors that need a closer look."""
-    left, right, keys, _ = sequences.anchors()
-    look = np.isin(keys, _array(batch, 2, row))
-    starts = left[look, None] + np.arange(REACH + 1)
-    return (sequences.passages()[np.unique(starts[starts + LENGTH <= right[look, None]])],)
+    docs, left, right, keys, _ = sequences.anchors()
+    look = _within(docs, keys, _arrays(batch, 2))
+    near = _covered(len(sequences.sums), left[look], right[look] - LENGTH + 1)
+    doc, start, passages = sequences.passages()
+    return doc[near[start]], passages[near[start]]
+
+
+def _covered(size: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Which of ``size`` places lie in any of the ranges."""
+    return np.cumsum(np.bincount(start, minlength=size + 1) - np.bincount(end, minlength=size + 1))[:size] > 0
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Remove covered words; columns are _id, text, repeated keys, repeated passages and those to keep."""
-    def out(batch: pa.RecordBatch, rows: list[tuple[int, int, str]]) -> pa.RecordBatch:
-        counts = [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.string()))]
-        return pa.RecordBatch.from_arrays([*batch.columns[4:], *counts],
-                                          [*batch.schema.names[4:], "n_words", "n_removed", "kept"])
-
-    current, rows = None, []
-    for batch, row, words, sequences in _documents(batches, 1):
-        if current is not None and batch is not current:
-            yield out(current, rows)
-            rows = []
-        current = batch
-        keys, passages = _array(batch, 2, row), _array(batch, 3, row)
-        if sequences is None or not len(keys) + len(passages):
-            rows.append((len(words), 0, b" ".join(words).decode("utf-8", "surrogatepass")))
-            continue
-        left, right, own, _ = sequences.anchors()
-        hit = np.isin(own, keys)
-        starts = np.flatnonzero(np.isin(sequences.passages(), passages))
-        edges = np.zeros(len(words) + 1, np.int64)
-        np.add.at(edges, np.append(left[hit], starts), 1)
-        np.add.at(edges, np.append(right[hit], starts + LENGTH), -1)
-        stays = np.cumsum(edges[:-1]) == 0
-        rest = b" ".join([w for w, s in zip(words, stays.tolist()) if s])
-        rows.append((len(words), int((~stays).sum()), rest.decode("utf-8", "surrogatepass")))
-    if current is not None:
-        yield out(current, rows)
+    for batch, texts, sequences in _documents(batches, 1):
+        docs, left, right, keys, _ = sequences.anchors()
+        hit = _within(docs, keys, _arrays(batch, 2))
+        docs, start, passages = sequences.passages()
+        start = start[_within(docs, passages, _arrays(batch, 3))]
+        gone = _covered(len(texts.start), np.append(left[hit], start), np.append(right[hit], start + LENGTH))
+        before = np.concatenate((np.zeros(1, np.int64), np.cumsum(gone)))
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns[4:], pa.array(texts.lengths, pa.int64()),
+             pa.array(before[sequences.ends] - before[sequences.starts], pa.int64()), texts.joined(~gone)],
+            [*batch.schema.names[4:], "n_words", "n_removed", "kept"])
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id",
@@ -215,7 +276,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id",
     limit_arrow_batches(docs.sparkSession)
     texts = docs.select(F.col(key).cast("long").alias("_id"), F.col(text).alias("_text"))
     known = texts.filter("_id IS NOT NULL")
-    seeds = (known.mapInArrow(_rows(("key", "anchor", "_id"), lambda _b, _r, s: s.anchors()[2:], 1),
+    seeds = (known.mapInArrow(_rows(("key", "anchor", "_id"), _seeds, 1),
                               "key long, anchor long, _id long").select("anchor", "key", "_id"))
     # Dealing by the anchor keeps all its surroundings together.
     met = (seeds.repartition("anchor").sortWithinPartitions("anchor", "key", "_id")
