@@ -1,5 +1,7 @@
 """The corpus pipeline's stages on stored and odd documents."""
 
+import re
+
 import corpus_pipeline
 
 
@@ -56,3 +58,17 @@ def test_missing_and_repeated_ids(spark, sf001):
 
 def test_run(spark, sf001):
     assert corpus_pipeline.run(spark, sf001).count() > 0
+
+
+def test_quality_moves_no_documents(spark, sf001, capsys):
+    """However many documents are dropped, only numbers are shuffled to find them."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        good = corpus_pipeline.keep_good_text(spark, spark.read.parquet(f"{sf001}/documents.parquet"), sf001)
+        good.explain(mode="formatted")
+    finally:
+        spark.conf.set(name, before)
+    shuffled = re.findall(r"\) Exchange\s*\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert shuffled and not any(re.search(r"\b(_document|_key|text)#", columns) for columns in shuffled)

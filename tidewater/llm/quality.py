@@ -142,7 +142,8 @@ def quality(docs: DataFrame, text: str = "text", language: str = "lang", keep: t
     """One row per document: ``keep``, the plain counts, both distances and ``kept``.
 
     ``max_word_share`` times the distance of a text without common words is the
-    limit of ``word_distance``.
+    limit of ``word_distance``.  The columns of ``keep`` are stored once with the
+    counts, and never shuffled.
     """
     named = docs.select(*keep, text, F.coalesce(language, F.lit("")).alias("_language"))
     languages = [r["_language"] for r in frequent(named.select("_language")).collect()]
